@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import governance as G
 from ledgerlens.plans import reports as R
 from ledgerlens.sources import read_approval_log, read_invoices, read_vendor_master
 
@@ -59,3 +60,73 @@ def payment_behaviour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days to pay, terms and early-payment rate per vendor segment."""
     return R.payment_behaviour(read_invoices(spark, tables_dir),
                                read_vendor_master(spark, tables_dir))
+
+
+# Governance checks of the raw sources.
+
+def vendors_without_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor master records missing the required vendor name."""
+    return G.vendors_without_name(read_vendor_master(spark, tables_dir))
+
+
+def duplicate_invoice_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice ids that are NULL or repeated, exact repeats told from conflicts."""
+    return G.duplicate_invoice_keys(read_invoices(spark, tables_dir))
+
+
+def duplicate_vendor_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor ids that are NULL or repeated, with the span of update times."""
+    return G.duplicate_vendor_keys(read_vendor_master(spark, tables_dir))
+
+
+def duplicate_process_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval process ids logged more than once."""
+    return G.duplicate_process_keys(read_approval_log(spark, tables_dir))
+
+
+def orphan_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices naming a vendor absent from the vendor master."""
+    return G.orphan_invoices(read_invoices(spark, tables_dir),
+                             read_vendor_master(spark, tables_dir))
+
+
+def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values outside the allowed code lists in the three source tables."""
+    return G.domain_violations(read_vendor_master(spark, tables_dir),
+                               read_invoices(spark, tables_dir),
+                               read_approval_log(spark, tables_dir))
+
+
+def overlong_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values longer than their declared column lengths."""
+    return G.overlong_values(read_vendor_master(spark, tables_dir),
+                             read_invoices(spark, tables_dir),
+                             read_approval_log(spark, tables_dir))
+
+
+def data_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violated load rules per source table."""
+    return G.data_quality_scorecard(read_vendor_master(spark, tables_dir),
+                                    read_invoices(spark, tables_dir),
+                                    read_approval_log(spark, tables_dir))
+
+
+def invoice_consistency_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose status, dates and amount contradict each other."""
+    return G.invoice_consistency_flags(read_invoices(spark, tables_dir))
+
+
+def invoice_vendor_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose region or platform differs from their vendor's."""
+    return G.invoice_vendor_mismatch(read_invoices(spark, tables_dir),
+                                     read_vendor_master(spark, tables_dir))
+
+
+def approval_duration_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval events whose stored duration disagrees with their dates."""
+    return G.approval_duration_mismatch(read_approval_log(spark, tables_dir))
+
+
+def vendor_master_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor id, its most recently updated record."""
+    return G.vendor_master_latest(read_vendor_master(spark, tables_dir))

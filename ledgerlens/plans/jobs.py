@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import governance as G
+from ledgerlens.plans import insights as I
 from ledgerlens.plans import reports as R
 from ledgerlens.sources import read_approval_log, read_invoices, read_vendor_master
 
@@ -130,3 +131,116 @@ def approval_duration_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
 def vendor_master_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor id, its most recently updated record."""
     return G.vendor_master_latest(read_vendor_master(spark, tables_dir))
+
+
+# Further reports.
+
+def aging_by_vendor_segment(spark: SparkSession, tables_dir: str,
+                            as_of: dt.date | str | None = None) -> DataFrame:
+    """Open exposure in overdue buckets by vendor category and region."""
+    return I.aging_by_vendor_segment(read_invoices(spark, tables_dir),
+                                     read_vendor_master(spark, tables_dir), as_of)
+
+
+def overdue_pending_invoices(spark: SparkSession, tables_dir: str,
+                             as_of: dt.date | str | None = None) -> DataFrame:
+    """Escalation list of pending invoices past their due date."""
+    return I.overdue_pending_invoices(read_invoices(spark, tables_dir), as_of)
+
+
+def missed_early_payment_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per eligible vendor, paid invoices that missed the early-payment discount."""
+    return I.missed_early_payment_discount(read_invoices(spark, tables_dir),
+                                           read_vendor_master(spark, tables_dir))
+
+
+def month_end_exposure(spark: SparkSession, tables_dir: str,
+                       start: dt.date | str = "2021-01-01",
+                       end: dt.date | str = "2024-12-31") -> DataFrame:
+    """Outstanding and overdue balances at each month end of a range."""
+    return I.month_end_exposure(read_invoices(spark, tables_dir), start, end)
+
+
+def approver_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval volume, completion, duration and compliance per approver level and month."""
+    return I.approver_workload(read_approval_log(spark, tables_dir))
+
+
+def quarterly_spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid spend per vendor category and quarter with its share of the quarter."""
+    return I.quarterly_spend_by_category(read_invoices(spark, tables_dir),
+                                         read_vendor_master(spark, tables_dir))
+
+
+def invoice_cycle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice-to-payment days per platform and payment quarter."""
+    return I.invoice_cycle_time(read_invoices(spark, tables_dir))
+
+
+def vendor_exposure_rank(spark: SparkSession, tables_dir: str,
+                         as_of: dt.date | str | None = None) -> DataFrame:
+    """Vendors ranked by open exposure with their share of the total."""
+    return I.vendor_exposure_rank(read_invoices(spark, tables_dir), as_of)
+
+
+def discount_opportunity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible vendors' paid spend and 2% saving by category and region."""
+    return I.discount_opportunity_by_segment(read_invoices(spark, tables_dir),
+                                             read_vendor_master(spark, tables_dir))
+
+
+def invoice_size_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice count and value per amount band and platform."""
+    return I.invoice_size_bands(read_invoices(spark, tables_dir))
+
+
+def ytd_spend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly paid spend per region with a year-to-date total that resets yearly."""
+    return I.ytd_spend_by_region(read_invoices(spark, tables_dir))
+
+
+def monthly_volume_bridge_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bridge against the true previous calendar month, gaps filled."""
+    return I.monthly_volume_bridge_filled(read_invoices(spark, tables_dir))
+
+
+def volume_value_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly value change split into volume and average-value effects."""
+    return I.volume_value_bridge(read_invoices(spark, tables_dir))
+
+
+def top_discount_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest discount-eligible vendor groups by paid spend."""
+    return I.top_discount_targets(read_invoices(spark, tables_dir),
+                                  read_vendor_master(spark, tables_dir))
+
+
+def vendor_concentration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pareto curve of paid spend per vendor."""
+    return I.vendor_concentration_curve(read_invoices(spark, tables_dir))
+
+
+def breach_severity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SLO breaches split into marginal and severe by region and month."""
+    return I.breach_severity_bands(read_approval_log(spark, tables_dir))
+
+
+def payment_timing_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor segment, payments before invoice date and payments after terms."""
+    return I.payment_timing_flags(read_invoices(spark, tables_dir),
+                                  read_vendor_master(spark, tables_dir))
+
+
+def monthly_paid_spend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid spend per region and month against the previous month with spend."""
+    return I.monthly_paid_spend_by_region(read_invoices(spark, tables_dir))
+
+
+def slo_compliance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly SLO compliance per region with the change against the previous month."""
+    return I.slo_compliance_trend(read_approval_log(spark, tables_dir))
+
+
+def platform_exception_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly exception rate per platform with the change against the previous month."""
+    return I.platform_exception_trend(read_invoices(spark, tables_dir))

@@ -81,11 +81,11 @@ def ratio_pct(numerator: Column, denominator: Column, digits: int,
 def strict_date(text: Column | str) -> Column:
     """Parse ``YYYY-MM-DD`` naming a real calendar date; anything else is NULL."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+                  F.try_to_date(t, "yyyy-MM-dd"))
 
 
-AMOUNT_PATTERN = r"^-?[0-9]{1,13}(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]{1,13}(\.[0-9]{1,2})?\z"
 
 
 def strict_amount(text: Column | str) -> Column:

@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import governance as G
 from ledgerlens.plans import insights as I
+from ledgerlens.plans import loads as L
 from ledgerlens.plans import reports as R
-from ledgerlens.sources import read_approval_log, read_invoices, read_vendor_master
+from ledgerlens.session import job_dir
+from ledgerlens.sources import (
+    read_approval_log,
+    read_invoice_feed,
+    read_invoices,
+    read_vendor_master,
+)
 
 
 def invoice_aging(spark: SparkSession, tables_dir: str,
@@ -244,3 +251,174 @@ def slo_compliance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def platform_exception_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly exception rate per platform with the change against the previous month."""
     return I.platform_exception_trend(read_invoices(spark, tables_dir))
+
+
+# Loads into the star schema.
+
+def _out(spark: SparkSession, out_dir: str | None, tables_dir: str) -> str:
+    return (out_dir or job_dir(spark, "star", tables_dir)).rstrip("/")
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing any earlier attempt) and read it back."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+class LoadRejected(ValueError):
+    """Raised in strict mode when a load finds rows that break a rule."""
+
+
+def _strict_check(table: str, rejected: DataFrame) -> None:
+    bad = rejected.groupBy("reason").count().collect()
+    if bad:
+        detail = ", ".join(f"{r['reason']}={r['count']}" for r in sorted(bad))
+        raise LoadRejected(f"{table}: rejected rows ({detail})")
+
+
+def conform_invoice_feed_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed record converted to the declared invoice types, failures listed."""
+    return L.conform_invoice_feed_types(read_invoice_feed(spark, tables_dir))
+
+
+def load_vendor_dimension(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          strict: bool = False) -> DataFrame:
+    """Write the vendor dimension and its quarantine; return the written dimension."""
+    out = _out(spark, out_dir, tables_dir)
+    accepted, rejected = L.vendor_dimension(read_vendor_master(spark, tables_dir,
+                                                               with_defaults=True))
+    if strict:
+        _strict_check("dim_vendor", rejected)
+    write_table(rejected, f"{out}/dim_vendor_quarantine")
+    return write_table(accepted, f"{out}/dim_vendor")
+
+
+def load_invoice_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      partition_by_status: bool = False, strict: bool = False,
+                      vendors: DataFrame | None = None) -> DataFrame:
+    """Load vendors, then the current feed versions checked against them.
+
+    Writes the invoice fact (optionally partitioned by status) and its
+    quarantine beside it; returns the written fact.
+    """
+    out = _out(spark, out_dir, tables_dir)
+    if vendors is None:
+        vendors = load_vendor_dimension(spark, tables_dir, out, strict=strict)
+    accepted, rejected = L.invoice_fact(read_invoice_feed(spark, tables_dir),
+                                        vendors.select("vendor_id"))
+    if strict:
+        _strict_check("fact_invoice", rejected)
+    write_table(rejected, f"{out}/fact_invoice_quarantine")
+    fact = write_table(accepted, f"{out}/fact_invoice",
+                       ["status"] if partition_by_status else None)
+    return fact.select(*accepted.columns)
+
+
+def invoice_feed_rejections(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Run the invoice load and return its quarantine: one row per record and reason."""
+    out = _out(spark, out_dir, tables_dir)
+    load_invoice_fact(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/fact_invoice_quarantine")
+
+
+def load_approval_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       strict: bool = False) -> DataFrame:
+    """Write the SLO fact and its quarantine; return the written fact."""
+    out = _out(spark, out_dir, tables_dir)
+    accepted, rejected = L.approval_fact(read_approval_log(spark, tables_dir,
+                                                           with_defaults=True))
+    if strict:
+        _strict_check("fact_slo_log", rejected)
+    write_table(rejected, f"{out}/fact_slo_log_quarantine")
+    return write_table(accepted, f"{out}/fact_slo_log")
+
+
+def build_date_dimension(spark: SparkSession, start: dt.date | str = "2020-01-01",
+                         end: dt.date | str = "2025-12-31",
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the calendar dimension for a date range; return it."""
+    dates = L.date_dimension(spark, start, end)
+    if out_dir is None:
+        return dates
+    return write_table(dates, f"{out_dir.rstrip('/')}/dim_date")
+
+
+def load_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     strict: bool = False, calendar_start: dt.date | str = "2020-01-01",
+                     calendar_end: dt.date | str = "2025-12-31") -> DataFrame:
+    """Load vendors, invoices (against those vendors), approvals and the calendar.
+
+    Returns accepted and rejected row counts per target table. In strict
+    mode the first table with a rejected row stops the load.
+    """
+    out = _out(spark, out_dir, tables_dir)
+    vendors = load_vendor_dimension(spark, tables_dir, out, strict=strict)
+    invoices = load_invoice_fact(spark, tables_dir, out, strict=strict, vendors=vendors)
+    approvals = load_approval_fact(spark, tables_dir, out, strict=strict)
+    dates = build_date_dimension(spark, calendar_start, calendar_end, out)
+    vendor_in = read_vendor_master(spark, tables_dir).count()
+    feed_in = read_invoice_feed(spark, tables_dir).count()
+    approval_in = read_approval_log(spark, tables_dir).count()
+    v_ok, i_ok, a_ok, d_ok = vendors.count(), invoices.count(), approvals.count(), dates.count()
+    i_bad = (spark.read.parquet(f"{out}/fact_invoice_quarantine")
+             .select("record_id").distinct().count())
+    rows = [
+        ("dim_vendor", vendor_in, v_ok, vendor_in - v_ok),
+        ("fact_invoice", feed_in, i_ok, i_bad),
+        ("fact_slo_log", approval_in, a_ok, approval_in - a_ok),
+        ("dim_date", d_ok, d_ok, 0),
+    ]
+    return spark.createDataFrame(
+        rows, "table_name string, input_rows bigint, accepted_rows bigint, rejected_rows bigint")
+
+
+def merge_invoice_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the feed's accepted current versions into the invoice snapshot.
+
+    Writes the merged snapshot as a new table (the input snapshot is never
+    overwritten) and returns it.
+    """
+    out = _out(spark, out_dir, tables_dir)
+    accepted = load_invoice_fact(spark, tables_dir, out)
+    merged = L.merge_snapshot(read_invoices(spark, tables_dir), accepted)
+    return write_table(merged, f"{out}/invoices_merged").select(*merged.columns)
+
+
+REPORT_PACK = (
+    "invoice_aging", "slo_compliance", "monthly_volume_bridge", "vendor_spend_concentration",
+    "platform_exception_rate", "slo_breach_root_cause", "cumulative_spend", "payment_behaviour",
+)
+
+
+def monthly_reporting_pack(spark: SparkSession, tables_dir: str,
+                           as_of: dt.date | str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Load the star, run the eight reports on it as of a date, write each to its folder.
+
+    Returns one row per report with its folder and row count.
+    """
+    out = _out(spark, out_dir, tables_dir)
+    load_star_schema(spark, tables_dir, out)
+    vendors = spark.read.parquet(f"{out}/dim_vendor")
+    invoices = spark.read.parquet(f"{out}/fact_invoice")
+    approvals = spark.read.parquet(f"{out}/fact_slo_log")
+    built = {
+        "invoice_aging": R.invoice_aging(invoices, as_of),
+        "slo_compliance": R.slo_compliance(approvals),
+        "monthly_volume_bridge": R.monthly_volume_bridge(invoices),
+        "vendor_spend_concentration": R.vendor_spend_concentration(invoices, vendors),
+        "platform_exception_rate": R.platform_exception_rate(invoices, as_of),
+        "slo_breach_root_cause": R.slo_breach_root_cause(approvals),
+        "cumulative_spend": R.cumulative_spend(invoices),
+        "payment_behaviour": R.payment_behaviour(invoices, vendors),
+    }
+    rows = []
+    for name in REPORT_PACK:
+        path = f"{out}/reports/{name}"
+        written = write_table(built[name], path)
+        rows.append((name, path, written.count()))
+    return spark.createDataFrame(rows, "report string, path string, row_count bigint")

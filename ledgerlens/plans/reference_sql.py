@@ -17,4 +17,6 @@ def available() -> list[str]:
 
 def statement(name: str, **params) -> str:
     text = (resources.files("ledgerlens.plans") / "sql" / f"{name}.sql").read_text()
-    return text.format(**params) if params else text
+    for key, value in params.items():
+        text = text.replace("{" + key + "}", str(value))
+    return text

@@ -13,10 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import anomalies as A
+from ledgerlens.plans import feed as FD
 from ledgerlens.plans import governance as G
 from ledgerlens.plans import insights as I
 from ledgerlens.plans import loads as L
 from ledgerlens.plans import reports as R
+from ledgerlens.plans import summaries as SM
 from ledgerlens.session import job_dir
 from ledgerlens.sources import (
     read_approval_log,
@@ -422,3 +425,55 @@ def monthly_reporting_pack(spark: SparkSession, tables_dir: str,
         written = write_table(built[name], path)
         rows.append((name, path, written.count()))
     return spark.createDataFrame(rows, "report string, path string, row_count bigint")
+
+
+# Outliers, duplicates, approximate summaries and feed history.
+
+def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose amount is extreme for their vendor (z-score above 4)."""
+    return A.amount_outliers(read_invoices(spark, tables_dir))
+
+
+def approval_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval events slower than mean + 3 deviations for their approver level."""
+    return A.approval_outliers(read_approval_log(spark, tables_dir))
+
+
+def duplicate_payment_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice pairs that look like the same bill entered twice."""
+    return A.duplicate_payment_candidates(read_invoices(spark, tables_dir))
+
+
+def duplicate_invoice_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspected duplicate invoices grouped into connected clusters."""
+    return A.duplicate_invoice_clusters(read_invoices(spark, tables_dir))
+
+
+def approval_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate approval-time percentiles per region and approver level."""
+    return SM.approval_duration_quantiles(read_approval_log(spark, tables_dir))
+
+
+def invoice_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate invoice-amount percentiles per platform."""
+    return SM.invoice_amount_quantiles(read_invoices(spark, tables_dir))
+
+
+def distinct_vendors_per_platform_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct vendors per platform and month."""
+    return SM.distinct_vendors_per_platform_month(read_invoices(spark, tables_dir))
+
+
+def heavy_hitter_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors holding at least one percent of all invoice rows."""
+    return SM.heavy_hitter_vendors(read_invoices(spark, tables_dir))
+
+
+def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival lag of feed records per platform and arrival month."""
+    return FD.feed_arrival_lag(read_invoice_feed(spark, tables_dir))
+
+
+def feed_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status history of each invoice from the feed."""
+    return FD.feed_status_changes(read_invoice_feed(spark, tables_dir))

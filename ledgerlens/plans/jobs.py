@@ -21,6 +21,8 @@ from ledgerlens.plans import loads as L
 from ledgerlens.plans import reports as R
 from ledgerlens.plans import summaries as SM
 from ledgerlens.session import job_dir
+from ledgerlens.streaming import approvals as ST_APPROVALS
+from ledgerlens.streaming import feed as ST_FEED
 from ledgerlens.sources import (
     read_approval_log,
     read_invoice_feed,
@@ -477,3 +479,35 @@ def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status history of each invoice from the feed."""
     return FD.feed_status_changes(read_invoice_feed(spark, tables_dir))
+
+
+# Streaming jobs (run to the end of the available input, resumable).
+
+def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the invoice fact with upserts; return the fact."""
+    return ST_FEED.stream_invoice_feed_ingest(spark, tables_dir, out_dir)
+
+
+def stream_slo_compliance(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Stream the approval log into the live monthly SLO compliance report."""
+    return ST_APPROVALS.stream_slo_compliance(spark, tables_dir, out_dir)
+
+
+def stream_breach_alerts(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Stream the approval log and raise one alert per breaching process."""
+    return ST_APPROVALS.stream_breach_alerts(spark, tables_dir, out_dir)
+
+
+def stream_daily_feed_volume(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into daily record and distinct-invoice counts per platform."""
+    return ST_FEED.stream_daily_feed_volume(spark, tables_dir, out_dir)
+
+
+def stream_open_exposure(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into open exposure per vendor by latest invoice version."""
+    return ST_FEED.stream_open_exposure(spark, tables_dir, out_dir)

@@ -81,4 +81,4 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = source_path(tables_dir, name)
-    return reader.parquet(f"{base}{{,/*.parquet,/**/*.parquet}}")
+    return reader.parquet(f"{base}{{,/*.parquet}}")

@@ -18,6 +18,7 @@ from ledgerlens.plans import feed as FD
 from ledgerlens.plans import governance as G
 from ledgerlens.plans import insights as I
 from ledgerlens.plans import loads as L
+from ledgerlens.plans import models as M
 from ledgerlens.plans import reports as R
 from ledgerlens.plans import summaries as SM
 from ledgerlens.session import job_dir
@@ -511,3 +512,28 @@ def stream_open_exposure(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Stream the feed into open exposure per vendor by latest invoice version."""
     return ST_FEED.stream_open_exposure(spark, tables_dir, out_dir)
+
+
+# Predictive jobs.
+
+def slo_breach_model(spark: SparkSession, tables_dir: str,
+                     cutoff: dt.date | str = "2024-07-01") -> DataFrame:
+    """Breach probability of approval events submitted from the cutoff on."""
+    return M.slo_breach_model(read_approval_log(spark, tables_dir), cutoff)
+
+
+def late_payment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each open invoice is paid after its due date."""
+    return M.late_payment_model(read_invoices(spark, tables_dir),
+                                read_vendor_master(spark, tables_dir))
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 4) -> DataFrame:
+    """Paid spend forecast per region for the quarters after the data ends."""
+    return M.spend_forecast(read_invoices(spark, tables_dir), horizon)
+
+
+def vendor_payment_segments(spark: SparkSession, tables_dir: str, segments: int = 4) -> DataFrame:
+    """Vendor behaviour segments by spend, volume, days to pay and early payment."""
+    return M.vendor_payment_segments(read_invoices(spark, tables_dir),
+                                     read_vendor_master(spark, tables_dir), segments)

@@ -15,7 +15,7 @@ from ledgerlens.sources import read_vendor_master, stream_source
 from ledgerlens.streaming.common import committed, path_exists, read_batches, run_available, write_batch
 
 FEED_COLUMNS = S.INVOICE_FEED.fieldNames()
-VERSION = [F.col("received_at"), F.col("record_id")]
+VERSION = ("received_at", "record_id")
 
 
 # Daily feed volume.
@@ -88,7 +88,7 @@ def stream_open_exposure(spark: SparkSession, tables_dir: str, out_dir: str | No
     if logged is None:
         return spark.createDataFrame([], "vendor_id string, open_invoices bigint, "
                                          "open_amount decimal(25,2)")
-    current = latest_per_key(logged.drop("batch_id"), ["invoice_id"], VERSION)
+    current = latest_per_key(logged.drop("batch_id"), ["invoice_id"], [F.col(c) for c in VERSION])
     return (current.where(is_open("status"))
             .groupBy("vendor_id")
             .agg(F.count(F.lit(1)).alias("open_invoices"),
@@ -103,7 +103,7 @@ def _bucket(buckets: int):
 
 def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                max_files_per_trigger: int | None = None,
-                               buckets: int | None = None) -> DataFrame:
+                               buckets: int = 16) -> DataFrame:
     """Upsert the feed's accepted current versions into the invoice fact as it streams.
 
     Tables under ``out_dir``, both partitioned by a hash bucket of the
@@ -115,11 +115,11 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     buckets it touches: it writes their new contents to a staging folder,
     appends its rejects to ``quarantine``, then swaps the staged buckets
     in. A batch replayed after a stop reuses its committed staging copy, or
-    recomputes it from tables it has not yet changed. ``buckets`` defaults
-    to the shuffle partition count; keep it fixed for the life of a table.
+    recomputes it from tables it has not yet changed. ``buckets`` must stay
+    the same for the life of a table; size it so one bucket is a modest
+    share of the table (thousands at large scale).
     """
     out = out_dir or job_dir(spark, "stream_invoice_feed_ingest", tables_dir)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     versions_dir, fact_dir = f"{out}/versions", f"{out}/fact_invoice"
     staging_dir, quarantine_dir = f"{out}/staging", f"{out}/quarantine"
     vendors_accepted, _ = L.vendor_dimension(read_vendor_master(spark, tables_dir,
@@ -137,7 +137,7 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     def stage_batch(batch: DataFrame, batch_id: int, stage: str) -> None:
         known = spark.read.parquet(vendor_path)
         newest = (latest_per_key(batch.where(F.col("invoice_id").isNotNull()), ["invoice_id"],
-                                 VERSION)
+                                 [F.col(c) for c in VERSION])
                   .withColumn("bucket", _bucket(buckets)).persist())
         touched = [r["bucket"] for r in newest.select("bucket").distinct().collect()]
         merged = newest
@@ -145,7 +145,7 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
             old = (spark.read.schema(versions_schema).parquet(versions_dir)
                    .where(F.col("bucket").isin(touched)))
             merged = latest_per_key(old.select(*newest.columns).unionByName(newest),
-                                    ["invoice_id"], VERSION)
+                                    ["invoice_id"], [F.col(c) for c in VERSION])
         merged.write.mode("overwrite").parquet(f"{stage}/versions")
         staged = spark.read.parquet(f"{stage}/versions")
         checked = L.invoice_fact_checks(staged.drop("bucket"), known).withColumn(

@@ -216,7 +216,9 @@ def vendor_master_latest(vendors: DataFrame) -> DataFrame:
     """
     cols = S.VENDOR_MASTER.fieldNames()
     rest = [c for c in cols if c != "vendor_id"]
-    latest = F.max_by(F.struct(*rest), F.col("updated_at"))
+    # Records updated at the same instant are told apart by their values.
+    order = F.struct("updated_at", *[c for c in rest if c != "updated_at"])
+    latest = F.max_by(F.struct(*rest), order)
     return (vendors.where(F.col("vendor_id").isNotNull())
             .groupBy("vendor_id").agg(latest.alias("r"))
             .select("vendor_id", *[F.col(f"r.{c}").alias(c) for c in rest]))

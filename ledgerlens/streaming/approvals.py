@@ -70,11 +70,19 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return batches.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+TIE_BREAK = ("days_to_approve", "slo_target_days", "region", "platform", "approver_type")
+
+
 def first_events(batch: DataFrame) -> DataFrame:
-    """Per process id within a batch, its earliest logged event."""
+    """Per process id within a batch, its earliest logged event.
+
+    Events logged at the same instant are told apart by duration, target and
+    codes (NULL first), so the choice does not depend on row order.
+    """
     rest = [c for c in ALERT_COLUMNS if c != "process_id"]
+    order = F.struct("logged_at", *TIE_BREAK)
     return (batch.groupBy("process_id")
-            .agg(F.min_by(F.struct(*rest), F.col("logged_at")).alias("r"))
+            .agg(F.min_by(F.struct(*rest), order).alias("r"))
             .select("process_id", *[F.col(f"r.{c}").alias(c) for c in rest]))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import anomalies as A
 from ledgerlens.plans import feed as FD
@@ -353,6 +354,18 @@ def build_date_dimension(spark: SparkSession, start: dt.date | str = "2020-01-01
     return write_table(dates, f"{out_dir.rstrip('/')}/dim_date")
 
 
+def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar dimension over the invoice snapshot's date range.
+
+    One row per date from the earliest to the latest invoice date, with
+    calendar quarter, full month name, ISO week and month-end flag.
+    """
+    span = (read_invoices(spark, tables_dir).where("invoice_date is not null")
+            .agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi")))
+    dates = span.select(F.explode(F.sequence("lo", "hi")).alias("date_key"))
+    return L.calendar_attributes(dates)
+
+
 def load_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      strict: bool = False, calendar_start: dt.date | str = "2020-01-01",
                      calendar_end: dt.date | str = "2025-12-31") -> DataFrame:

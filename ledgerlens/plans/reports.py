@@ -26,6 +26,7 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators.analytics import bucketed_sum, period_over_period, running_total
 from ledgerlens.operators.ranking import global_rank
+from ledgerlens.session import materialize
 
 AGING_BUCKETS = (
     ("aged_0_30", 1, 30),
@@ -158,7 +159,7 @@ def share_of_total(df: DataFrame, value: str, total_df: DataFrame, digits: int =
 def vendor_spend_concentration(invoices: DataFrame, vendors: DataFrame,
                                discount_rate: Decimal = DISCOUNT_RATE) -> DataFrame:
     """Paid spend, share of total, rank and discount opportunity per vendor group."""
-    groups = vendor_group_spend(invoices, vendors)
+    groups = materialize(vendor_group_spend(invoices, vendors))
     shared = share_of_total(groups, "total_spend_usd", groups)
     ranked = global_rank(shared, "total_spend_usd", "spend_rank")
     return (ranked.select(

@@ -82,3 +82,14 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/ledgerlens/{job}/{digest}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where a small aggregated table feeds several passes (a total, a
+    quantile pass, a ranking pass): the upstream scan and shuffle run once,
+    and a lost executor re-reads the copy instead of recomputing the input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,6 +10,10 @@ are handled exactly.
 Extra work: one quantile pass and one count pass over the input, each a
 partial aggregate; the per-bucket table has at most ``buckets + 1`` rows and
 is broadcast.
+
+When the input is proven small (a bounded count finds at most
+``single_task_rows`` rows), one task orders it with a plain window instead:
+that is cheaper than the extra passes, and the bound keeps it safe.
 """
 
 from __future__ import annotations
@@ -21,9 +25,15 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 128
+SINGLE_TASK_ROWS = 1_000_000
 _ACCURACY = 10000
 
 
+def fits_one_task(df: DataFrame, limit: int | None) -> bool:
+    """True when ``df`` has at most ``limit`` rows; stops counting at ``limit + 1``."""
+    return bool(limit) and df.limit(limit + 1).count() <= limit
+
+
 def _count_below(key: Column, bounds: Column, lo: int, hi: int) -> Column:
     """Number of ascending ``bounds`` strictly below ``key``, known to lie in [lo, hi].
 
@@ -79,11 +89,15 @@ def _order(value: str, descending: bool, tiebreak: Sequence[Column]) -> list[Col
 
 
 def global_rank(df: DataFrame, value: str, name: str, descending: bool = True,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS,
+                single_task_rows: int | None = SINGLE_TASK_ROWS) -> DataFrame:
     """``rank()`` over all rows by ``value``: ties share a rank, gaps follow.
 
     NULL values rank last, all tied.
     """
+    if fits_one_task(df, single_task_rows):
+        w = W.orderBy(*_order(value, descending, []))
+        return df.withColumn(name, F.rank().over(w).cast("int"))
     tagged = _with_offsets(df, value, descending, buckets, None)
     w = W.partitionBy("__bucket").orderBy(*_order(value, descending, []))
     return (tagged.withColumn(name, (F.rank().over(w) + F.col("__n_before")).cast("int"))
@@ -93,12 +107,21 @@ def global_rank(df: DataFrame, value: str, name: str, descending: bool = True,
 def global_row_number(df: DataFrame, value: str, name: str,
                       tiebreak: Sequence[Column] = (), descending: bool = True,
                       running_sum: tuple[str, str] | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int = DEFAULT_BUCKETS,
+                      single_task_rows: int | None = SINGLE_TASK_ROWS) -> DataFrame:
     """``row_number()`` over all rows by ``value`` then ``tiebreak``.
 
     With ``running_sum=(column, name)`` also adds the sum of ``column`` over
     all rows up to and including this one in the same order.
     """
+    if fits_one_task(df, single_task_rows):
+        w = W.orderBy(*_order(value, descending, tiebreak))
+        out = df.withColumn(name, F.row_number().over(w).cast("long"))
+        if running_sum:
+            col, sum_name = running_sum
+            out = out.withColumn(sum_name, F.sum(col).over(
+                w.rowsBetween(W.unboundedPreceding, W.currentRow)))
+        return out
     sum_col = running_sum[0] if running_sum else None
     tagged = _with_offsets(df, value, descending, buckets, sum_col)
     w = W.partitionBy("__bucket").orderBy(*_order(value, descending, tiebreak))

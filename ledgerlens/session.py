@@ -85,11 +85,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Compute ``df`` once and reuse it across the passes that follow.
 
     Used where a small aggregated table feeds several passes (a total, a
-    quantile pass, a ranking pass): the upstream scan and shuffle run once,
-    and a lost executor re-reads the copy instead of recomputing the input.
+    size check, a ranking pass): the upstream scan and shuffle run once. The
+    copy is kept in memory and spilled to local disk; a lost executor's
+    blocks are recomputed from the plan. Iterative jobs that must cut their
+    plan use ``DataFrame.checkpoint`` instead (see ``operators.graph``).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ranking import global_rank
 from ledgerlens.plans import jobs, reports as R
-from ledgerlens.sources import read_approval_log, read_invoices
+from ledgerlens.sources import read_approval_log, read_invoices, read_vendor_master
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +42,12 @@ def test_aging_scan_is_pruned_and_filtered(spark, tables):
 
 
 def test_vendor_ranking_has_no_single_partition_window_over_vendors(spark, tables):
-    df = jobs.vendor_spend_concentration(spark, tables)
+    groups = R.vendor_group_spend(read_invoices(spark, tables), read_vendor_master(spark, tables))
+    df = global_rank(groups, "total_spend_usd", "spend_rank", single_task_rows=None)
     plan = df._jdf.queryExecution().executedPlan().toString()
     rank_windows = [line for line in plan.splitlines() if "Window [" in line and "rank(" in line]
     assert rank_windows
-    # The rank runs within quantile buckets, never over all vendor groups at once.
+    # Above the single-task bound the rank runs within quantile buckets.
     assert all("__bucket" in line.split("], [")[1] for line in rank_windows)
 
 

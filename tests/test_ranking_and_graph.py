@@ -29,7 +29,7 @@ def _values(n, seed):
 
 def test_global_rank_matches_window(spark):
     df = spark.createDataFrame(_values(500, 1), "k string, v decimal(15,2)").repartition(7)
-    got = {r["k"]: r["r"] for r in global_rank(df, "v", "r", buckets=16).collect()}
+    got = {r["k"]: r["r"] for r in global_rank(df, "v", "r", buckets=16, single_task_rows=None).collect()}
     want = {r["k"]: r["r"] for r in df.withColumn(
         "r", F.rank().over(W.orderBy(F.col("v").desc_nulls_last()))).collect()}
     assert got == want
@@ -38,7 +38,7 @@ def test_global_rank_matches_window(spark):
 def test_global_row_number_and_running_sum_match_window(spark):
     df = spark.createDataFrame(_values(400, 2), "k string, v decimal(15,2)").where("v is not null")
     out = global_row_number(df, "v", "pos", tiebreak=[F.col("k").asc()],
-                            running_sum=("v", "cum"), buckets=8)
+                            running_sum=("v", "cum"), buckets=8, single_task_rows=None)
     w = W.orderBy(F.col("v").desc(), F.col("k"))
     want = df.select("k", F.row_number().over(w).alias("pos"),
                      F.sum("v").over(w.rowsBetween(W.unboundedPreceding, 0)).alias("cum"))
@@ -46,6 +46,14 @@ def test_global_row_number_and_running_sum_match_window(spark):
         sorted(map(tuple, want.collect()))
 
 
+def test_small_inputs_take_the_single_task_path_with_the_same_result(spark):
+    df = spark.createDataFrame(_values(300, 4), "k string, v decimal(15,2)")
+    small = {r["k"]: r["r"] for r in global_rank(df, "v", "r").collect()}
+    split = {r["k"]: r["r"] for r in global_rank(df, "v", "r", buckets=8,
+                                                 single_task_rows=None).collect()}
+    assert small == split
+
+
 def test_rank_of_empty_input(spark):
     df = spark.createDataFrame([], "k string, v double")
     assert global_rank(df, "v", "r").count() == 0

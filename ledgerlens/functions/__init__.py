@@ -15,6 +15,7 @@ from ledgerlens.functions.columns import (
     round_half_up,
     strict_amount,
     strict_date,
+    strict_decimal,
     too_long,
 )
 
@@ -29,5 +30,6 @@ __all__ = [
     "round_half_up",
     "strict_amount",
     "strict_date",
+    "strict_decimal",
     "too_long",
 ]

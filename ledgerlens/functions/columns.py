@@ -85,17 +85,23 @@ def strict_date(text: Column | str) -> Column:
                   F.try_to_date(t, "yyyy-MM-dd"))
 
 
-AMOUNT_PATTERN = r"^-?[0-9]{1,13}(\.[0-9]{1,2})?\z"
+def strict_decimal(text: Column | str, precision: int, scale: int) -> Column:
+    """Parse plain decimal text that fits DECIMAL(precision, scale); else NULL.
 
-
-def strict_amount(text: Column | str) -> Column:
-    """Parse an amount: optional minus, 1 to 13 digits, optional 1-2 decimals.
-
-    Thousands separators, spaces, words and empty text give NULL; 13 digits
-    always fit DECIMAL(15,2).
+    Accepts an optional minus, 1 to ``precision - scale`` digits and an
+    optional point with 1 to ``scale`` digits. Thousands separators, spaces,
+    words and empty text give NULL.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(S.MONEY))
+    whole = precision - scale
+    frac = rf"(\.[0-9]{{1,{scale}}})?" if scale else ""
+    pattern = rf"^-?[0-9]{{1,{whole}}}{frac}\z"
+    return F.when(t.rlike(pattern), t.try_cast(f"decimal({precision},{scale})"))
+
+
+def strict_amount(text: Column | str) -> Column:
+    """Parse an amount: optional minus, 1 to 13 digits, optional 1-2 decimals."""
+    return strict_decimal(text, S.MONEY.precision, S.MONEY.scale)
 
 
 def too_long(col: Column | str, limit: int) -> Column:

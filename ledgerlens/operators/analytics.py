@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_start, quarter_start
+from ledgerlens.functions import month_start, quarter_start, ratio_pct
+from ledgerlens.operators.ranking import global_rank
 
 
 def bucketed_sum(df: DataFrame, keys: Sequence[str], value: Column | str,
@@ -92,3 +93,15 @@ def running_total(df: DataFrame, measure: str, order: str, keys: Sequence[str],
     w = (W.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
          .rangeBetween(W.unboundedPreceding, W.currentRow))
     return df.withColumn(name, F.sum(measure).over(w))
+
+
+def share_and_rank(df: DataFrame, measure: str, share_name: str, rank_name: str,
+                   digits: int = 2) -> DataFrame:
+    """Each row's exact share of the grand total of ``measure`` and its rank (gaps after ties).
+
+    The total is a scalar subquery and the rank is distributed
+    (``operators.ranking``), so neither moves all rows into one task.
+    """
+    total = df.agg(F.sum(measure).cast("decimal(35,2)")).scalar()
+    shared = df.withColumn(share_name, ratio_pct(F.col(measure), total, digits))
+    return global_rank(shared, measure, rank_name)

@@ -88,19 +88,26 @@ def overlong_values(vendors: DataFrame, invoices: DataFrame,
             .unionByName(overlong_counts(approvals, "approval_log", S.APPROVAL_LIMITS)))
 
 
-def _row_rule_counts(df: DataFrame, table: str, key: str, not_null: list[str],
-                     domains: dict, limits: dict) -> DataFrame:
-    """Counts of row-level rule violations of one table, in one scan."""
-    rules = [("null_key", key, F.col(key).isNull())]
-    rules += [("not_null", c, F.col(c).isNull()) for c in not_null]
-    rules += [("domain", c, outside_domain(c, allowed)) for c, allowed in domains.items()]
-    rules += [("length", c, too_long(c, limit)) for c, limit in limits.items()]
+def _rule_counts(df: DataFrame, table: str, key: str, not_null: list[str],
+                 domains: dict, limits: dict, extra: list) -> DataFrame:
+    """Violation counts of one table's rules as rows, from one aggregate.
+
+    Row-level rules are conditional counts in a single scan; ``extra`` rules
+    (repeated keys, orphans) are scalar subqueries attached to that one row.
+    """
+    rules = [("null_key", key, F.count_if(F.col(key).isNull()))]
+    rules += [("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
+    rules += [("domain", c, F.count_if(outside_domain(c, allowed)))
+              for c, allowed in domains.items()]
+    rules += [("length", c, F.count_if(too_long(c, limit))) for c, limit in limits.items()]
     one = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                 *[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+                 *[agg.alias(f"r{i}") for i, (_, _, agg) in enumerate(rules)])
+    counts = [(rule, col, F.col(f"r{i}")) for i, (rule, col, _) in enumerate(rules)]
+    counts += [(rule, col, counted.scalar()) for rule, col, counted in extra]
     rows = F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                 F.col(f"r{i}").alias("violating_rows"))
-        for i, (rule, col, _) in enumerate(rules)
+                 value.cast("long").alias("violating_rows"))
+        for rule, col, value in counts
     ])).alias("x")
     return one.select(F.lit(table).alias("table_name"), rows, "total_rows").select(
         "table_name", "x.rule", "x.column_name", "x.violating_rows", "total_rows")
@@ -126,22 +133,15 @@ def data_quality_scorecard(vendors: DataFrame, invoices: DataFrame,
     """Violated load rules per source table, with the table's row count."""
     parts = [
         ("vendor_master", vendors, "vendor_id", ["vendor_name"], S.VENDOR_DOMAINS,
-         S.VENDOR_LIMITS),
-        ("invoices", invoices, "invoice_id", [], S.INVOICE_DOMAINS, S.INVOICE_LIMITS),
-        ("approval_log", approvals, "process_id", [], S.APPROVAL_DOMAINS, S.APPROVAL_LIMITS),
+         S.VENDOR_LIMITS, []),
+        ("invoices", invoices, "invoice_id", [], S.INVOICE_DOMAINS, S.INVOICE_LIMITS,
+         [("orphan", "vendor_id", _orphan_rows(invoices, vendors))]),
+        ("approval_log", approvals, "process_id", [], S.APPROVAL_DOMAINS, S.APPROVAL_LIMITS, []),
     ]
     out = None
-    for table, df, key, not_null, domains, limits in parts:
-        rows = _row_rule_counts(df, table, key, not_null, domains, limits)
-        totals = rows.select("table_name", "total_rows").distinct()
-        extra = [("repeated_key", key, _repeated_key_rows(df, key))]
-        if table == "invoices":
-            extra.append(("orphan", "vendor_id", _orphan_rows(invoices, vendors)))
-        for rule, col, counted in extra:
-            rows = rows.unionByName(
-                counted.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                               F.lit(col).alias("column_name"), "violating_rows")
-                .join(totals, "table_name"))
+    for table, df, key, not_null, domains, limits, extra in parts:
+        extra = [("repeated_key", key, _repeated_key_rows(df, key)), *extra]
+        rows = _rule_counts(df, table, key, not_null, domains, limits, extra)
         out = rows if out is None else out.unionByName(rows)
     return out.where(F.col("violating_rows") > 0)
 

@@ -24,8 +24,12 @@ from ledgerlens.functions import (
     ratio_pct,
     round_half_up,
 )
-from ledgerlens.operators.analytics import bucketed_sum, period_over_period, running_total
-from ledgerlens.operators.ranking import global_rank
+from ledgerlens.operators.analytics import (
+    bucketed_sum,
+    period_over_period,
+    running_total,
+    share_and_rank,
+)
 from ledgerlens.session import materialize
 
 AGING_BUCKETS = (
@@ -160,11 +164,10 @@ def vendor_spend_concentration(invoices: DataFrame, vendors: DataFrame,
                                discount_rate: Decimal = DISCOUNT_RATE) -> DataFrame:
     """Paid spend, share of total, rank and discount opportunity per vendor group."""
     groups = materialize(vendor_group_spend(invoices, vendors))
-    shared = share_of_total(groups, "total_spend_usd", groups)
-    ranked = global_rank(shared, "total_spend_usd", "spend_rank")
+    ranked = share_and_rank(groups, "total_spend_usd", "spend_share_pct", "spend_rank")
     return (ranked.select(
         *VENDOR_GROUP[:4], "payment_terms_days", "invoice_count", "total_spend_usd",
-        F.col("__share_total_spend_usd").alias("spend_share_pct"),
+        "spend_share_pct",
         "spend_rank",
         F.round(F.col("total_spend_usd") * F.lit(discount_rate), 2).cast(S.MONEY_SUM)
         .alias("potential_2pct_saving"))

@@ -124,3 +124,4 @@ DIM_DATE = T.StructType([
     T.StructField("week_of_year", T.IntegerType()),
     T.StructField("is_month_end", T.BooleanType()),
 ])
+

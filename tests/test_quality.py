@@ -156,3 +156,31 @@ def test_merge_is_idempotent(spark):
         return sorted((r["invoice_id"] or "", r["status"]) for r in df.collect())
 
     assert as_set(once) == as_set(twice) == [("", "n"), ("I1", "new"), ("I2", "keep"), ("I3", "ins")]
+
+
+def test_strict_load_raises_and_quarantine_lists_reasons(spark):
+    import pytest
+    from ledgerlens.operators.quality import RowsRejected, TableRules, validated_load
+    rules = TableRules(name="t", key="k", columns=("k", "code"), limits={"k": 3},
+                       domains={"code": ("A", "B")})
+    df = spark.createDataFrame([("k1", "A"), ("k2", "a"), ("k2", "B"), ("long", None)],
+                               "k string, code string")
+    accepted, rejected = validated_load(df, rules)
+    assert [tuple(r) for r in accepted.collect()] == [("k1", "A")]
+    assert sorted((r["k"], r["reason"]) for r in rejected.collect()) == [
+        ("k2", "domain:code"), ("k2", "repeated_key"), ("k2", "repeated_key"),
+        ("long", "length:k")]
+    with pytest.raises(RowsRejected):
+        validated_load(df, rules, on_error="raise")
+
+
+def test_conform_types_generic_casts(spark):
+    from pyspark.sql import types as T
+    from ledgerlens.operators.quality import conform_types
+    target = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("d", T.DateType()),
+                           T.StructField("m", T.DecimalType(5, 2)), T.StructField("s", T.StringType())])
+    df = spark.createDataFrame([("1", "2024-01-31", "123.45", "ok"),
+                                ("x", "2024-01-32", "1234.5", "toolong"),
+                                (None, None, "-1", None)], "n string, d string, m string, s string")
+    got = [r["failed_columns"] for r in conform_types(df, target, {"s": 3}).collect()]
+    assert got == [[], ["n", "d", "m", "s"], []]

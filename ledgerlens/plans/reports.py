@@ -26,6 +26,8 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators.analytics import (
     bucketed_sum,
+    conditional_rate,
+    period_rollup,
     period_over_period,
     running_total,
     share_and_rank,
@@ -79,16 +81,15 @@ def invoice_aging(invoices: DataFrame, as_of: dt.date | str | None = None) -> Da
 
 def slo_compliance(approvals: DataFrame) -> DataFrame:
     """Approval SLO hit rate and mean approval time by region and month."""
-    met = meets_slo()
-    out = (approvals
-           .groupBy("region", month_start("submitted_date").alias("month"))
-           .agg(F.count(F.lit(1)).alias("total_processes"),
-                F.count_if(met).alias("slo_met_count"),
-                F.avg(F.col("days_to_approve").cast("double")).alias("_avg")))
+    met, pct = conditional_rate(meets_slo())
+    out = period_rollup(approvals, "submitted_date", "month", ["region"], [
+        F.count(F.lit(1)).alias("total_processes"),
+        met.alias("slo_met_count"),
+        pct.alias("_pct"),
+        F.avg(F.col("days_to_approve").cast("double")).alias("_avg")])
     return (out.select(
         "region", "month", "total_processes", "slo_met_count",
-        round_half_up(F.lit(100.0) * F.col("slo_met_count") / F.col("total_processes"), 1)
-        .alias("slo_compliance_pct"),
+        F.col("_pct").cast("double").alias("slo_compliance_pct"),
         round_half_up(F.col("_avg"), 1).alias("avg_days_to_approve"))
         .orderBy(F.col("month").asc_nulls_first(), F.col("region").asc_nulls_first()))
 

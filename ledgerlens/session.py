@@ -78,9 +78,12 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable output folder for a job run over given inputs.
 
     The same job over the same inputs always maps to the same folder, so a
-    rerun after a stop replaces its earlier output instead of adding to it.
+    rerun after a stop replaces its earlier output (or a stream resumes from
+    its checkpoint) instead of adding to it. The library version is part of
+    the key, so a new release never resumes state written by an older one.
     """
-    digest = hashlib.sha1("\x1f".join(inputs).encode()).hexdigest()[:12]
+    from ledgerlens import __version__
+    digest = hashlib.sha1("\x1f".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/ledgerlens/{job}/{digest}"
 
 

@@ -5,7 +5,6 @@ stay inside whole-stage code generation.
 """
 
 from ledgerlens.functions.columns import (
-    all_in_limits,
     as_of_date,
     is_open,
     meets_slo,
@@ -17,10 +16,10 @@ from ledgerlens.functions.columns import (
     strict_date,
     strict_decimal,
     too_long,
+    utc_date,
 )
 
 __all__ = [
-    "all_in_limits",
     "as_of_date",
     "is_open",
     "meets_slo",
@@ -32,4 +31,5 @@ __all__ = [
     "strict_date",
     "strict_decimal",
     "too_long",
+    "utc_date",
 ]

@@ -110,9 +110,7 @@ def too_long(col: Column | str, limit: int) -> Column:
     return F.coalesce(F.char_length(c) > limit, F.lit(False))
 
 
-def all_in_limits(limits: dict[str, int]) -> Column:
-    """True when no column in ``limits`` exceeds its length."""
-    cond = F.lit(True)
-    for name, limit in limits.items():
-        cond = cond & ~too_long(name, limit)
-    return cond
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

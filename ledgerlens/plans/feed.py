@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_start, strict_date
+from ledgerlens.functions import month_start, strict_date, utc_date
 
 
 def feed_arrival_lag(feed: DataFrame, late_after_days: int = 30) -> DataFrame:
     """How many days after the invoice date records arrive, per platform and arrival month.
 
-    The arrival date is the UTC date of ``received_at`` (the session time
-    zone should be UTC); invoice dates that fail strict conversion give no lag.
+    The arrival date is the UTC date of ``received_at``; invoice dates that
+    fail strict conversion give no lag.
     """
-    lag = F.datediff(F.to_date("received_at"), strict_date("invoice_date"))
-    return (feed.groupBy("platform", month_start(F.to_date("received_at")).alias("month"))
+    lag = F.datediff(utc_date("received_at"), strict_date("invoice_date"))
+    return (feed.groupBy("platform", month_start(utc_date("received_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(lag).alias("dated_records"),
                  F.count_if(lag > late_after_days).alias("late_records"),
@@ -35,7 +35,7 @@ def feed_status_changes(feed: DataFrame) -> DataFrame:
     """
     rows = (feed.where(F.col("invoice_id").isNotNull())
             .select("record_id", "invoice_id", "received_at", "status",
-                    F.trunc(F.to_date("received_at"), "month").alias("_m")))
+                    month_start(utc_date("received_at")).alias("_m")))
     order = F.struct("received_at", "record_id")
     w = W.partitionBy("invoice_id", "_m").orderBy("received_at", "record_id")
     within = (rows.withColumn("_prev", F.lag("status").over(w))

@@ -1,6 +1,6 @@
 -- Feed records that are an invoice's first or change its status, in arrival order.
 WITH o AS (
-  SELECT record_id, invoice_id, CAST(received_at AS TIMESTAMP) AS received_at, status,
+  SELECT record_id, invoice_id, timezone('UTC', received_at) AS received_at, status,
          lag(status) OVER (PARTITION BY invoice_id ORDER BY received_at, record_id) AS from_status,
          row_number() OVER (PARTITION BY invoice_id ORDER BY received_at, record_id) = 1 AS is_first
   FROM invoice_feed WHERE invoice_id IS NOT NULL

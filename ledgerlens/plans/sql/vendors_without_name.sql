@@ -1,2 +1,2 @@
 -- Vendor master records without a name.
-SELECT vendor_id, CAST(updated_at AS TIMESTAMP) AS updated_at FROM vendor_master WHERE vendor_name IS NULL
+SELECT vendor_id, timezone('UTC', updated_at) AS updated_at FROM vendor_master WHERE vendor_name IS NULL

@@ -14,7 +14,6 @@ from ledgerlens.session import job_dir
 from ledgerlens.sources import read_vendor_master, stream_source
 from ledgerlens.streaming.common import committed, path_exists, read_batches, run_available, write_batch
 
-FEED_COLUMNS = S.INVOICE_FEED.fieldNames()
 VERSION = ("received_at", "record_id")
 
 

@@ -97,7 +97,7 @@ def test_forecast_covers_each_region_for_four_quarters(spark, data_root):
     per_region = defaultdict(set)
     for r in out:
         per_region[r["region"]].add(r["quarter"])
-        assert r["forecast_spend"] >= 0
+        assert r["forecast_low"] <= r["forecast_spend"] <= r["forecast_high"]
     assert all(len(q) == 4 for q in per_region.values())
     assert min(min(q) for q in per_region.values()).isoformat() == "2025-01-01"
 
@@ -110,3 +110,34 @@ def test_segments_label_every_paying_vendor(spark, data_root):
               .select("vendor_id").distinct().count())
     assert seg.count() == paying
     assert {r[0] for r in seg.select("segment").distinct().collect()} == {1, 2, 3, 4}
+
+
+def test_late_payment_model_is_calibrated_on_later_invoices(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    from ledgerlens.sources import read_vendor_master
+    feats = M.late_payment_features(read_invoices(spark, tables), read_vendor_master(spark, tables))
+    model = M.fit_late_payment(feats.where("invoice_date < date'2024-01-01'"))
+    later = feats.where("invoice_date >= date'2024-01-01' and label is not null")
+    scored = model.transform(later).select(M.probability_of_positive().alias("p"), "label")
+    mean_p, share = scored.agg(F.avg("p"), F.avg("label")).first()
+    assert abs(mean_p - share) < 0.05
+
+
+def test_forecast_backtest_is_no_worse_than_last_quarter(spark, data_root):
+    from ledgerlens.plans import reports as R
+    tables = os.path.join(data_root, "sf0.1")
+    inv = read_invoices(spark, tables)
+    history = inv.where("invoice_date < date'2024-01-01'")
+    regions = ("APAC", "EMEA", "AMER")
+    forecast = {(r["region"], r["quarter"]): r["forecast_spend"]
+                for r in M.spend_forecast(history, 3).collect() if r["region"] in regions}
+    actual = {(r["region"], r["quarter"]): float(r["quarterly_spend"])
+              for r in R.quarterly_paid_spend(inv).where(
+                  "quarter between date'2024-01-01' and date'2024-07-01'").collect()
+              if r["region"] in regions}
+    last = {r["region"]: float(r["quarterly_spend"]) for r in R.quarterly_paid_spend(history)
+            .where("quarter = date'2023-10-01'").collect()}
+    model = [abs(forecast[k] - a) / a for k, a in actual.items()]
+    naive = [abs(last[k[0]] - a) / a for k, a in actual.items()]
+    assert len(model) == 9
+    assert sum(model) <= sum(naive)

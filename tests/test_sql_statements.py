@@ -15,7 +15,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerlens.plans import jobs, reference_sql
+from ledgerlens.plans import jobs, sql_statements
 
 PARAMS = {"as_of": "2025-01-01", "start": "2021-01-01", "end": "2024-12-31"}
 SOURCES = ["vendor_master", "invoices", "invoice_feed", "approval_log"]
@@ -58,10 +58,10 @@ def _run(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", sql_statements.available())
 def test_job_matches_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     df = _run(spark, name, path)
-    columns, expected = _duck(path, reference_sql.statement(name, **PARAMS))
+    columns, expected = _duck(path, sql_statements.statement(name, **PARAMS))
     assert df.columns == list(columns)
     assert _sorted(df.collect()) == _sorted(expected)

@@ -162,6 +162,70 @@ def month_end_exposure(invoices: DataFrame, start: dt.date | str,
     ).orderBy("month_end")
 
 
+AGE_BANDS = (("current_amount", None), ("aged_1_30", 1), ("aged_31_60", 31),
+             ("aged_61_90", 61), ("aged_91_plus", 91))
+
+
+def month_end_aging(invoices: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Open exposure at each month end in a range, split by overdue age at that date.
+
+    Outstanding as in ``month_end_exposure``; age is the month end minus the
+    due date: not yet due (or no due date), 1-30, 31-60, 61-90 and 91 or
+    more days. An invoice moves through the bands as month ends pass, so it
+    emits a signed change wherever it enters or leaves a band; the changes
+    are summed per month end and accumulated over the calendar, never
+    pairing invoices with month ends.
+    """
+    spark = invoices.sparkSession
+    calendar = month_ends(spark, start, end)
+    first = calendar.agg(F.min("month_end")).scalar()
+    last = calendar.agg(F.max("month_end")).scalar()
+    rows = invoices.where(F.col("invoice_date").isNotNull()
+                          & F.coalesce(F.col("status") != "Rejected", F.lit(True)))
+    amount = F.coalesce(F.col("amount_usd"), F.lit(Decimal("0.00")))
+    open_from = F.last_day("invoice_date")
+    open_to = F.last_day("paid_date")
+    never = F.lit(dt.date(9999, 12, 31))
+    # Month end from which each band applies; the first band applies from the start.
+    entry = [open_from]
+    for _, days in AGE_BANDS[1:]:
+        entry.append(F.when(F.col("due_date").isNull(), never)
+                     .otherwise(F.last_day(F.date_add("due_date", days))))
+    events = []
+    for i, (name, _) in enumerate(AGE_BANDS):
+        lo = F.greatest(open_from, entry[i])
+        hi = F.least(F.coalesce(open_to, never), entry[i + 1] if i + 1 < len(entry) else never)
+        valid = lo < hi
+        for day, sign in ((lo, 1), (F.when(hi < never, hi), -1)):
+            events.append(F.struct(
+                F.when(valid, day).alias("d"),
+                F.lit(sign if i == 0 else 0).alias("n"),
+                *[(amount * sign if j == i else F.lit(Decimal("0.00"))).alias(band)
+                  for j, (band, _) in enumerate(AGE_BANDS)]))
+    bands = [band for band, _ in AGE_BANDS]
+    changes = (rows.select(F.explode(F.array(*events)).alias("e")).select("e.*")
+               .where(F.col("d").isNotNull() & (F.col("d") <= last))
+               .withColumn("d", F.greatest(F.col("d"), first))
+               .groupBy(F.col("d").alias("month_end"))
+               .agg(*[F.sum(b).alias(b) for b in bands]))
+    counts = (rows.select(open_from.alias("a"), open_to.alias("b"))
+              .where(F.col("b").isNull() | (F.col("b") > F.col("a")))
+              .select(F.explode(F.array(F.struct(F.col("a").alias("d"), F.lit(1).alias("n")),
+                                        F.struct(F.col("b").alias("d"), F.lit(-1).alias("n"))))
+                      .alias("e")).select("e.*")
+              .where(F.col("d").isNotNull() & (F.col("d") <= last))
+              .withColumn("d", F.greatest(F.col("d"), first))
+              .groupBy(F.col("d").alias("month_end")).agg(F.sum("n").alias("dn")))
+    joined = (calendar.join(changes, "month_end", "left").join(counts, "month_end", "left"))
+    w = W.orderBy("month_end").rowsBetween(W.unboundedPreceding, W.currentRow)
+    zero = F.lit(Decimal("0.00"))
+    return joined.select(
+        "month_end",
+        F.coalesce(F.sum("dn").over(w), F.lit(0)).cast("long").alias("open_count"),
+        *[F.coalesce(F.sum(b).over(w), zero).cast(S.MONEY_SUM).alias(b) for b in bands],
+    ).orderBy("month_end")
+
+
 def approver_workload(approvals: DataFrame) -> DataFrame:
     """Approval volume, completion, mean duration and SLO compliance per approver and month."""
     days = F.col("days_to_approve")

@@ -175,6 +175,13 @@ def month_end_exposure(spark: SparkSession, tables_dir: str,
     return I.month_end_exposure(read_invoices(spark, tables_dir), start, end)
 
 
+def month_end_aging(spark: SparkSession, tables_dir: str,
+                    start: dt.date | str = "2021-01-01",
+                    end: dt.date | str = "2024-12-31") -> DataFrame:
+    """Open exposure at each month end of a range, split by overdue age."""
+    return I.month_end_aging(read_invoices(spark, tables_dir), start, end)
+
+
 def approver_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval volume, completion, duration and compliance per approver level and month."""
     return I.approver_workload(read_approval_log(spark, tables_dir))

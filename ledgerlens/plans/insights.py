@@ -226,6 +226,44 @@ def month_end_aging(invoices: DataFrame, start: dt.date | str, end: dt.date | st
     ).orderBy("month_end")
 
 
+def approval_backlog_by_day(approvals: DataFrame) -> DataFrame:
+    """Open approval processes per region at the end of each day.
+
+    A row is open on day d when it was submitted on or before d and not yet
+    approved (no approval date, or approved after d); repeated rows count
+    each time. Each region's days run from its first submission to its last
+    submission or approval. Each row emits +1 on submission and -1 on
+    approval; daily changes are summed and accumulated per region, so the
+    work grows with the rows and the calendar, not their product.
+    """
+    rows = approvals.where(F.col("submitted_date").isNotNull())
+    start, stop = F.col("submitted_date"), F.col("approved_date")
+    opens = stop.isNull() | (stop > start)
+    events = F.array(
+        F.struct(start.alias("day"), F.when(opens, 1).otherwise(0).alias("delta"),
+                 F.lit(1).alias("submitted"), F.lit(0).alias("approved")),
+        F.struct(stop.alias("day"), F.when(opens, -1).otherwise(0).alias("delta"),
+                 F.lit(0).alias("submitted"), F.lit(1).alias("approved")))
+    changes = (rows.select("region", F.explode(events).alias("e")).select("region", "e.*")
+               .where(F.col("day").isNotNull())
+               .groupBy("region", "day")
+               .agg(F.sum("delta").alias("delta"), F.sum("submitted").alias("submitted"),
+                    F.sum("approved").alias("approved")))
+    # One row per region and day, generated per region from its own span.
+    days = (changes.groupBy("region").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+            .select(F.col("region").alias("_r"), F.explode(F.sequence("lo", "hi")).alias("_d")))
+    filled = (days.join(changes, F.col("_r").eqNullSafe(F.col("region"))
+                        & (F.col("_d") == F.col("day")), "left")
+              .select(F.col("_r").alias("region"), F.col("_d").alias("day"),
+                      "delta", "submitted", "approved")
+              .fillna(0, ["delta", "submitted", "approved"]))
+    w = (W.partitionBy("region").orderBy("day")
+         .rowsBetween(W.unboundedPreceding, W.currentRow))
+    return filled.select("region", "day", F.sum("delta").over(w).cast("long").alias("open_processes"),
+                         F.col("submitted").cast("long").alias("submitted"),
+                         F.col("approved").cast("long").alias("approved"))
+
+
 def approver_workload(approvals: DataFrame) -> DataFrame:
     """Approval volume, completion, mean duration and SLO compliance per approver and month."""
     days = F.col("days_to_approve")

@@ -182,6 +182,11 @@ def month_end_aging(spark: SparkSession, tables_dir: str,
     return I.month_end_aging(read_invoices(spark, tables_dir), start, end)
 
 
+def approval_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open approval processes per region at each day end."""
+    return I.approval_backlog_by_day(read_approval_log(spark, tables_dir))
+
+
 def approver_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval volume, completion, duration and compliance per approver level and month."""
     return I.approver_workload(read_approval_log(spark, tables_dir))

@@ -274,8 +274,9 @@ def platform_exception_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Loads into the star schema.
 
-def _out(spark: SparkSession, out_dir: str | None, tables_dir: str) -> str:
-    return (out_dir or job_dir(spark, "star", tables_dir)).rstrip("/")
+def _out(spark: SparkSession, out_dir: str | None, tables_dir: str, job: str) -> str:
+    """The given output folder, or this job's own folder under the shared folder."""
+    return (out_dir or job_dir(spark, job, tables_dir)).rstrip("/")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -306,7 +307,7 @@ def conform_invoice_feed_types(spark: SparkSession, tables_dir: str) -> DataFram
 def load_vendor_dimension(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           strict: bool = False) -> DataFrame:
     """Write the vendor dimension and its quarantine; return the written dimension."""
-    out = _out(spark, out_dir, tables_dir)
+    out = _out(spark, out_dir, tables_dir, "load_vendor_dimension")
     accepted, rejected = L.vendor_dimension(read_vendor_master(spark, tables_dir,
                                                                with_defaults=True))
     if strict:
@@ -323,7 +324,7 @@ def load_invoice_fact(spark: SparkSession, tables_dir: str, out_dir: str | None
     Writes the invoice fact (optionally partitioned by status) and its
     quarantine beside it; returns the written fact.
     """
-    out = _out(spark, out_dir, tables_dir)
+    out = _out(spark, out_dir, tables_dir, "load_invoice_fact")
     if vendors is None:
         vendors = load_vendor_dimension(spark, tables_dir, out, strict=strict)
     accepted, rejected = L.invoice_fact(read_invoice_feed(spark, tables_dir),
@@ -339,7 +340,7 @@ def load_invoice_fact(spark: SparkSession, tables_dir: str, out_dir: str | None
 def invoice_feed_rejections(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Run the invoice load and return its quarantine: one row per record and reason."""
-    out = _out(spark, out_dir, tables_dir)
+    out = _out(spark, out_dir, tables_dir, "invoice_feed_rejections")
     load_invoice_fact(spark, tables_dir, out)
     return spark.read.parquet(f"{out}/fact_invoice_quarantine")
 
@@ -347,7 +348,7 @@ def invoice_feed_rejections(spark: SparkSession, tables_dir: str,
 def load_approval_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        strict: bool = False) -> DataFrame:
     """Write the SLO fact and its quarantine; return the written fact."""
-    out = _out(spark, out_dir, tables_dir)
+    out = _out(spark, out_dir, tables_dir, "load_approval_fact")
     accepted, rejected = L.approval_fact(read_approval_log(spark, tables_dir,
                                                            with_defaults=True))
     if strict:
@@ -386,7 +387,7 @@ def load_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Returns accepted and rejected row counts per target table. In strict
     mode the first table with a rejected row stops the load.
     """
-    out = _out(spark, out_dir, tables_dir)
+    out = _out(spark, out_dir, tables_dir, "load_star_schema")
     vendors = load_vendor_dimension(spark, tables_dir, out, strict=strict)
     invoices = load_invoice_fact(spark, tables_dir, out, strict=strict, vendors=vendors)
     approvals = load_approval_fact(spark, tables_dir, out, strict=strict)
@@ -413,7 +414,7 @@ def merge_invoice_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     Writes the merged snapshot as a new table (the input snapshot is never
     overwritten) and returns it.
     """
-    out = _out(spark, out_dir, tables_dir)
+    out = _out(spark, out_dir, tables_dir, "merge_invoice_feed")
     accepted = load_invoice_fact(spark, tables_dir, out)
     merged = L.merge_snapshot(read_invoices(spark, tables_dir), accepted)
     return write_table(merged, f"{out}/invoices_merged").select(*merged.columns)
@@ -432,7 +433,7 @@ def monthly_reporting_pack(spark: SparkSession, tables_dir: str,
 
     Returns one row per report with its folder and row count.
     """
-    out = _out(spark, out_dir, tables_dir)
+    out = _out(spark, out_dir, tables_dir, "monthly_reporting_pack")
     load_star_schema(spark, tables_dir, out)
     vendors = spark.read.parquet(f"{out}/dim_vendor")
     invoices = spark.read.parquet(f"{out}/fact_invoice")

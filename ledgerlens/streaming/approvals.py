@@ -73,45 +73,47 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 TIE_BREAK = ("days_to_approve", "slo_target_days", "region", "platform", "approver_type")
 
 
-def first_events(batch: DataFrame) -> DataFrame:
-    """Per process id within a batch, its earliest logged event.
+def first_event_state(events: DataFrame) -> DataFrame:
+    """Per process id, kept in the state store: its earliest event so far and
+    the micro-batch times at which it was first and last seen.
 
-    Events logged at the same instant are told apart by duration, target and
-    codes (NULL first), so the choice does not depend on row order.
+    ``current_timestamp()`` in a streaming query is the micro-batch's time
+    (restored on replay), so a process is new in a batch exactly when both
+    times equal that batch's time, i.e. when they are equal.
     """
     rest = [c for c in ALERT_COLUMNS if c != "process_id"]
     order = F.struct("logged_at", *TIE_BREAK)
-    return (batch.groupBy("process_id")
-            .agg(F.min_by(F.struct(*rest), order).alias("r"))
-            .select("process_id", *[F.col(f"r.{c}").alias(c) for c in rest]))
+    seen = F.current_timestamp()
+    return (events.where(F.col("process_id").isNotNull())
+            .withColumn("_seen", seen)
+            .groupBy("process_id")
+            .agg(F.min_by(F.struct(*rest), order).alias("r"),
+                 F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+            .select("process_id", *[F.col(f"r.{c}").alias(c) for c in rest],
+                    "_first_seen", "_last_seen"))
 
 
 def stream_breach_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise one alert per process whose first logged event breaches its SLO.
 
-    Each micro-batch keeps the earliest event of every process id not
-    decided by an earlier batch (an anti-join against the decided ids of
-    earlier batch folders), records them as decided and appends the
-    breaching ones to the alert table. A replayed batch compares only with
-    batches before it, so it rewrites the same rows: no process is alerted
-    twice, also across restarts.
+    The state store keeps one row per process id (its earliest event and
+    when it was first seen), so each micro-batch costs in proportion to its
+    own rows. Each batch appends to the alert table the processes that
+    first appeared in it and whose earliest event misses the SLO; a later
+    repeat or correction of the same id updates the state but never alerts
+    again. A replayed batch rewrites only its own folder, so restarts
+    neither lose nor double alerts.
     """
     out = out_dir or job_dir(spark, "stream_breach_alerts", tables_dir)
-    decided_dir, alerts_dir = f"{out}/decided", f"{out}/alerts"
+    alerts_dir = f"{out}/alerts"
     events = stream_source(spark, tables_dir, "approval_log", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        first = first_events(batch.where(F.col("process_id").isNotNull()))
-        earlier = read_batches(spark, decided_dir, before=batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select("process_id"), "process_id", "left_anti")
-        decided = first.withColumn("breach", ~meets_slo()).persist()
-        write_batch(decided, decided_dir, batch_id)
-        write_batch(decided.where("breach").drop("breach"), alerts_dir, batch_id)
-        decided.unpersist()
-
-    query = (events.writeStream.foreachBatch(sink)
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        write_batch(new.where(~meets_slo()).select(*ALERT_COLUMNS), alerts_dir, batch_id)
+
+    query = (first_event_state(events).writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)

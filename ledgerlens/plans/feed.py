@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_start, strict_date, utc_date
+from ledgerlens.operators.versions import previous_values
 
 
 def feed_arrival_lag(feed: DataFrame, late_after_days: int = 30) -> DataFrame:
@@ -27,30 +27,14 @@ def feed_status_changes(feed: DataFrame) -> DataFrame:
     """One row per received record that changes its invoice's status (or is its first).
 
     Records are ordered per invoice id by arrival, then record id; a re-sent
-    record with an unchanged status gives no row. So that an invoice with a
-    huge number of records is not ordered in one task, each invoice's
-    history is cut by arrival month: the previous status is looked up within
-    the month, and the first record of a month takes the last status of the
-    invoice's previous month from a small per-(invoice, month) table.
+    record with an unchanged status gives no row. Each invoice's history is
+    cut by arrival month (``previous_values``), so an invoice with a huge
+    number of records is not ordered in one task.
     """
-    rows = (feed.where(F.col("invoice_id").isNotNull())
-            .select("record_id", "invoice_id", "received_at", "status",
-                    month_start(utc_date("received_at")).alias("_m")))
-    order = F.struct("received_at", "record_id")
-    w = W.partitionBy("invoice_id", "_m").orderBy("received_at", "record_id")
-    within = (rows.withColumn("_prev", F.lag("status").over(w))
-              .withColumn("_first_in_month", F.row_number().over(w) == 1))
-    last = (rows.groupBy("invoice_id", "_m")
-            .agg(F.max_by("status", order).alias("_last")))
-    # One row per invoice and arrival month: the window spans the months of one invoice.
-    months = W.partitionBy("invoice_id").orderBy("_m")
-    carry = last.select("invoice_id", "_m", F.lag("_last").over(months).alias("_carry"),
-                        (F.row_number().over(months) == 1).alias("_first_month"))
-    joined = within.join(carry, ["invoice_id", "_m"])
-    first = F.col("_first_in_month") & F.col("_first_month")
-    prev = F.when(F.col("_first_in_month"), F.col("_carry")).otherwise(F.col("_prev"))
-    out = joined.select("record_id", "invoice_id", "received_at", "status",
-                        prev.alias("from_status"), first.alias("is_first"))
-    return (out.where(F.col("is_first") | ~F.col("status").eqNullSafe(F.col("from_status")))
-            .select("record_id", "invoice_id", "received_at", "from_status",
+    rows = feed.select("record_id", "invoice_id", "received_at", "status")
+    prev = previous_values(rows, "invoice_id", ["received_at", "record_id"], ["status"],
+                           month_start(utc_date("received_at")))
+    return (prev.where(F.col("is_first") | ~F.col("status").eqNullSafe(F.col("prev_status")))
+            .select("record_id", "invoice_id", "received_at",
+                    F.col("prev_status").alias("from_status"),
                     F.col("status").alias("to_status"), "is_first"))

@@ -20,7 +20,8 @@ from ledgerlens.operators.quality import (
     outside_domain,
     overlong_counts,
 )
-from ledgerlens.functions import too_long
+from ledgerlens.functions import month_start, too_long, utc_date
+from ledgerlens.operators.versions import previous_values
 
 
 def vendors_without_name(vendors: DataFrame) -> DataFrame:
@@ -222,3 +223,30 @@ def vendor_master_latest(vendors: DataFrame) -> DataFrame:
     return (vendors.where(F.col("vendor_id").isNotNull())
             .groupBy("vendor_id").agg(latest.alias("r"))
             .select("vendor_id", *[F.col(f"r.{c}").alias(c) for c in rest]))
+
+
+TRACKED_VENDOR_COLUMNS = ("vendor_name", "category", "region", "payment_terms_days",
+                          "is_discounting_eligible", "platform")
+
+
+def vendor_master_changes(vendors: DataFrame) -> DataFrame:
+    """Per vendor id, each record that changes an attribute of the one before it.
+
+    Records are ordered by update time (ties by their values, NULL first);
+    ``changed_columns`` lists the attributes that differ from the previous
+    record (NULL and a value differ). The first record of an id gives no row.
+    Each id's history is cut by update month, so an id with a huge number of
+    versions is not ordered in one task.
+    """
+    cols = list(TRACKED_VENDOR_COLUMNS)
+    order = ["updated_at", *cols]
+    prev = previous_values(vendors.select("vendor_id", "updated_at", *cols), "vendor_id", order,
+                           cols, month_start(utc_date("updated_at")))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in cols]))
+    return (prev.where(~F.col("is_first"))
+            .select("vendor_id", "updated_at", changed.alias("changed_columns"),
+                    "prev_payment_terms_days", "payment_terms_days",
+                    "prev_region", "region",
+                    "prev_is_discounting_eligible", "is_discounting_eligible")
+            .where(F.size("changed_columns") > 0))

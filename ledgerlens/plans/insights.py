@@ -99,6 +99,33 @@ def missed_early_payment_discount(invoices: DataFrame, vendors: DataFrame,
         .alias("missed_saving"))
 
 
+def discount_capture_rate(invoices: DataFrame, vendors: DataFrame,
+                          discount_rate: Decimal = DISCOUNT_RATE) -> DataFrame:
+    """Per discount-eligible vendor and payment quarter: how much of the discount was taken.
+
+    Paid invoices with a paid date of vendor ids held by exactly one master
+    row that is eligible. ``early_count`` are those paid strictly before the
+    due date; ``capture_rate_pct`` is their share of payments. The discount
+    available is 2% of all paid amounts and the discount taken 2% of the
+    early-paid amounts, both rounded to cents.
+    """
+    early = F.col("paid_date") < F.col("due_date")
+    per = (paid_with_date(invoices).where(F.col("vendor_id").isNotNull())
+           .groupBy("vendor_id", quarter_start("paid_date").alias("quarter"))
+           .agg(F.count(F.lit(1)).alias("paid_count"), F.count_if(early).alias("early_count"),
+                F.coalesce(F.sum("amount_usd"), F.lit(Decimal("0.00"))).alias("_all"),
+                F.coalesce(F.sum(F.when(early, F.col("amount_usd"))),
+                           F.lit(Decimal("0.00"))).alias("_early")))
+    out = per.join(eligible_vendor_ids(vendors), "vendor_id", "left_semi")
+    rate = F.lit(discount_rate)
+    return out.select(
+        "vendor_id", "quarter", "paid_count", "early_count",
+        round_half_up(F.lit(100.0) * F.col("early_count") / F.col("paid_count"), 1)
+        .alias("capture_rate_pct"),
+        F.round(F.col("_all") * rate, 2).cast(S.MONEY_SUM).alias("discount_available"),
+        F.round(F.col("_early") * rate, 2).cast(S.MONEY_SUM).alias("discount_taken"))
+
+
 def month_ends(spark, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """One row per month-end date within [start, end]; size set by the range."""
     s = dt.date.fromisoformat(start) if isinstance(start, str) else start

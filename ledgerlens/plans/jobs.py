@@ -182,6 +182,17 @@ def month_end_aging(spark: SparkSession, tables_dir: str,
     return I.month_end_aging(read_invoices(spark, tables_dir), start, end)
 
 
+def discount_capture_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per eligible vendor and quarter, the share of payments that earned the discount."""
+    return I.discount_capture_rate(read_invoices(spark, tables_dir),
+                                   read_vendor_master(spark, tables_dir))
+
+
+def vendor_master_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor id, each record that changes an attribute of the previous one."""
+    return G.vendor_master_changes(read_vendor_master(spark, tables_dir))
+
+
 def approval_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open approval processes per region at each day end."""
     return I.approval_backlog_by_day(read_approval_log(spark, tables_dir))

@@ -250,3 +250,26 @@ def vendor_master_changes(vendors: DataFrame) -> DataFrame:
                     "prev_region", "region",
                     "prev_is_discounting_eligible", "is_discounting_eligible")
             .where(F.size("changed_columns") > 0))
+
+
+def normalized_name(col: str = "vendor_name") -> F.Column:
+    """A vendor name folded for matching: lower case, outer spaces trimmed, inner runs of
+    white space collapsed to one space."""
+    return F.trim(F.regexp_replace(F.lower(F.col(col)), r"\s+", " "))
+
+
+def lookalike_vendors(vendors: DataFrame) -> DataFrame:
+    """Vendor ids whose names match another id's name after folding case and spaces.
+
+    One row per (vendor id, folded name) of a group holding two or more
+    distinct ids; ``group_id`` is the group's smallest vendor id and
+    ``group_size`` its number of ids. Groups are counted with an aggregate
+    and joined back, never collected into one list.
+    """
+    ids = (vendors.where(F.col("vendor_id").isNotNull() & F.col("vendor_name").isNotNull())
+           .select("vendor_id", normalized_name().alias("normalized_name")).distinct())
+    groups = (ids.groupBy("normalized_name")
+              .agg(F.count(F.lit(1)).alias("group_size"), F.min("vendor_id").alias("group_id"))
+              .where(F.col("group_size") >= 2))
+    return ids.join(groups, "normalized_name").select(
+        "vendor_id", "normalized_name", "group_id", "group_size")

@@ -188,6 +188,11 @@ def discount_capture_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_vendor_master(spark, tables_dir))
 
 
+def lookalike_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor ids whose names match another id's after folding case and spaces."""
+    return G.lookalike_vendors(read_vendor_master(spark, tables_dir))
+
+
 def vendor_master_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor id, each record that changes an attribute of the previous one."""
     return G.vendor_master_changes(read_vendor_master(spark, tables_dir))

@@ -184,3 +184,15 @@ def test_conform_types_generic_casts(spark):
                                 (None, None, "-1", None)], "n string, d string, m string, s string")
     got = [r["failed_columns"] for r in conform_types(df, target, {"s": 3}).collect()]
     assert got == [[], ["n", "d", "m", "s"], []]
+
+
+def test_lookalike_vendors_fold_case_and_spaces(spark):
+    from ledgerlens.plans.governance import lookalike_vendors
+    stamp = dt.datetime(2024, 1, 1)
+    rows = [("V1", "Acme  Trading", stamp), ("V2", " acme trading ", stamp),
+            ("V3", "ACME\tTrading", stamp), ("V4", "Acme Trade", stamp),
+            ("V1", "Acme Trading", stamp), (None, "acme trading", stamp)]
+    df = spark.createDataFrame(rows, "vendor_id string, vendor_name string, updated_at timestamp")
+    got = sorted(tuple(r) for r in lookalike_vendors(df).collect())
+    assert got == [("V1", "acme trading", "V1", 3), ("V2", "acme trading", "V1", 3),
+                   ("V3", "acme trading", "V1", 3)]

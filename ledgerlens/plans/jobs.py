@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.quality import RowsRejected
 from ledgerlens.plans import anomalies as A
 from ledgerlens.plans import feed as FD
 from ledgerlens.plans import governance as G
@@ -304,15 +305,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-class LoadRejected(ValueError):
-    """Raised in strict mode when a load finds rows that break a rule."""
-
-
 def _strict_check(table: str, rejected: DataFrame) -> None:
+    """Raise ``RowsRejected`` listing the reasons when a strict load rejects rows."""
     bad = rejected.groupBy("reason").count().collect()
     if bad:
         detail = ", ".join(f"{r['reason']}={r['count']}" for r in sorted(bad))
-        raise LoadRejected(f"{table}: rejected rows ({detail})")
+        raise RowsRejected(f"{table}: rejected rows ({detail})")
 
 
 def conform_invoice_feed_types(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -291,6 +291,60 @@ def approval_backlog_by_day(approvals: DataFrame) -> DataFrame:
                          F.col("approved").cast("long").alias("approved"))
 
 
+def days_payable_outstanding(invoices: DataFrame, start: dt.date | str,
+                             end: dt.date | str) -> DataFrame:
+    """Days payable outstanding per invoice region at each month end in a range.
+
+    ``open_amount`` is the region's outstanding balance at the month end
+    (outstanding as in ``month_end_exposure``); ``purchases`` the amount of
+    its invoices dated in that month (status not exactly Rejected). DPO is
+    open_amount / purchases times the days in the month, rounded half away
+    from zero to 1 decimal, NULL when purchases are not positive. Balances
+    come from signed interval changes accumulated per region over its month
+    ends, which are generated per region rather than by pairing.
+    """
+    spark = invoices.sparkSession
+    calendar = month_ends(spark, start, end)
+    first = calendar.agg(F.min("month_end")).scalar()
+    last = calendar.agg(F.max("month_end")).scalar()
+    rows = invoices.where(F.col("invoice_date").isNotNull()
+                          & F.coalesce(F.col("status") != "Rejected", F.lit(True)))
+    amount = F.coalesce(F.col("amount_usd"), F.lit(Decimal("0.00")))
+    open_from = F.last_day("invoice_date")
+    open_to = F.last_day("paid_date")
+    open_valid = open_to.isNull() | (open_to > open_from)
+    zero = F.lit(Decimal("0.00"))
+    events = F.array(
+        F.struct(F.when(open_valid, open_from).alias("d"), amount.alias("a"), zero.alias("p")),
+        F.struct(F.when(open_valid, open_to).alias("d"), (-amount).alias("a"), zero.alias("p")),
+        F.struct(open_from.alias("d"), zero.alias("a"), amount.alias("p")))
+    changes = (rows.select("region", F.explode(events).alias("e")).select("region", "e.*")
+               .where(F.col("d").isNotNull() & (F.col("d") <= last))
+               .withColumn("carried", F.col("d") < first)
+               .withColumn("d", F.greatest(F.col("d"), first))
+               .groupBy("region", F.col("d").alias("month_end"))
+               .agg(F.sum("a").alias("da"),
+                    F.sum(F.when(~F.col("carried"), F.col("p"))).alias("purchases")))
+    regions = changes.select(F.col("region").alias("_r")).distinct()
+    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    grid = regions.select("_r", F.explode(months).alias("_m")).select(
+        "_r", F.last_day("_m").alias("_d"))
+    joined = (grid.join(changes, F.col("_r").eqNullSafe(F.col("region"))
+                        & (F.col("_d") == F.col("month_end")), "left")
+              .select(F.col("_r").alias("region"), F.col("_d").alias("month_end"), "da",
+                      F.coalesce(F.col("purchases"), zero).alias("purchases")))
+    w = W.partitionBy("region").orderBy("month_end").rowsBetween(W.unboundedPreceding, W.currentRow)
+    balances = joined.select("region", "month_end", "purchases",
+                             F.coalesce(F.sum("da").over(w), zero).alias("open_amount"))
+    days = F.dayofmonth("month_end")
+    dpo = F.when(F.col("purchases") > 0,
+                 ratio_pct(F.col("open_amount") * days, F.col("purchases"), 1, scale=1))
+    return balances.select("region", "month_end",
+                           F.col("open_amount").cast(S.MONEY_SUM).alias("open_amount"),
+                           F.col("purchases").cast(S.MONEY_SUM).alias("purchases"),
+                           dpo.alias("dpo_days"))
+
+
 def approver_workload(approvals: DataFrame) -> DataFrame:
     """Approval volume, completion, mean duration and SLO compliance per approver and month."""
     days = F.col("days_to_approve")

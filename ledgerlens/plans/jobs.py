@@ -183,6 +183,13 @@ def month_end_aging(spark: SparkSession, tables_dir: str,
     return I.month_end_aging(read_invoices(spark, tables_dir), start, end)
 
 
+def days_payable_outstanding(spark: SparkSession, tables_dir: str,
+                             start: dt.date | str = "2021-01-01",
+                             end: dt.date | str = "2024-12-31") -> DataFrame:
+    """Days payable outstanding per invoice region at each month end of a range."""
+    return I.days_payable_outstanding(read_invoices(spark, tables_dir), start, end)
+
+
 def discount_capture_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per eligible vendor and quarter, the share of payments that earned the discount."""
     return I.discount_capture_rate(read_invoices(spark, tables_dir),

@@ -126,15 +126,32 @@ def discount_capture_rate(invoices: DataFrame, vendors: DataFrame,
         F.round(F.col("_early") * rate, 2).cast(S.MONEY_SUM).alias("discount_taken"))
 
 
+def _as_date(value: dt.date | str) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
+def _month_end(day: dt.date) -> dt.date:
+    following = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return following - dt.timedelta(days=1)
+
+
+def month_end_bounds(start: dt.date | str, end: dt.date | str) -> tuple[dt.date, dt.date]:
+    """The first and last month-end dates within [start, end]."""
+    s, e = _as_date(start), _as_date(end)
+    first = _month_end(s)
+    last = _month_end(e)
+    if last > e:
+        last = e.replace(day=1) - dt.timedelta(days=1)
+    return first, last
+
+
 def month_ends(spark, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """One row per month-end date within [start, end]; size set by the range."""
-    s = dt.date.fromisoformat(start) if isinstance(start, str) else start
-    e = dt.date.fromisoformat(end) if isinstance(end, str) else end
-    months = F.sequence(F.trunc(F.lit(s), "month"), F.trunc(F.lit(e), "month"),
+    first, last = month_end_bounds(start, end)
+    months = F.sequence(F.lit(first.replace(day=1)), F.lit(last.replace(day=1)),
                         F.expr("INTERVAL 1 MONTH"))
-    return (spark.range(1).select(F.explode(months).alias("m"))
-            .select(F.last_day("m").alias("month_end"))
-            .where((F.col("month_end") >= F.lit(s)) & (F.col("month_end") <= F.lit(e))))
+    return (spark.range(1 if first <= last else 0).select(F.explode(months).alias("m"))
+            .select(F.last_day("m").alias("month_end")))
 
 
 def month_end_exposure(invoices: DataFrame, start: dt.date | str,
@@ -149,8 +166,7 @@ def month_end_exposure(invoices: DataFrame, start: dt.date | str,
     """
     spark = invoices.sparkSession
     calendar = month_ends(spark, start, end)
-    first = calendar.agg(F.min("month_end")).scalar()
-    last = calendar.agg(F.max("month_end")).scalar()
+    first, last = (F.lit(d) for d in month_end_bounds(start, end))
     rows = invoices.where(F.col("invoice_date").isNotNull()
                           & F.coalesce(F.col("status") != "Rejected", F.lit(True)))
     amount = F.coalesce(F.col("amount_usd"), F.lit(Decimal("0.00")))
@@ -205,8 +221,7 @@ def month_end_aging(invoices: DataFrame, start: dt.date | str, end: dt.date | st
     """
     spark = invoices.sparkSession
     calendar = month_ends(spark, start, end)
-    first = calendar.agg(F.min("month_end")).scalar()
-    last = calendar.agg(F.max("month_end")).scalar()
+    first, last = (F.lit(d) for d in month_end_bounds(start, end))
     rows = invoices.where(F.col("invoice_date").isNotNull()
                           & F.coalesce(F.col("status") != "Rejected", F.lit(True)))
     amount = F.coalesce(F.col("amount_usd"), F.lit(Decimal("0.00")))
@@ -219,22 +234,23 @@ def month_end_aging(invoices: DataFrame, start: dt.date | str, end: dt.date | st
         entry.append(F.when(F.col("due_date").isNull(), never)
                      .otherwise(F.last_day(F.date_add("due_date", days))))
     events = []
-    for i, (name, _) in enumerate(AGE_BANDS):
+    for i in range(len(AGE_BANDS)):
         lo = F.greatest(open_from, entry[i])
         hi = F.least(F.coalesce(open_to, never), entry[i + 1] if i + 1 < len(entry) else never)
         valid = lo < hi
-        for day, sign in ((lo, 1), (F.when(hi < never, hi), -1)):
-            events.append(F.struct(
-                F.when(valid, day).alias("d"),
-                F.lit(sign if i == 0 else 0).alias("n"),
-                *[(amount * sign if j == i else F.lit(Decimal("0.00"))).alias(band)
-                  for j, (band, _) in enumerate(AGE_BANDS)]))
+        events.append(F.struct(F.when(valid, lo).alias("d"), F.lit(i).alias("band"),
+                               amount.alias("a")))
+        events.append(F.struct(F.when(valid & (hi < never), hi).alias("d"), F.lit(i).alias("band"),
+                               (-amount).alias("a")))
     bands = [band for band, _ in AGE_BANDS]
-    changes = (rows.select(F.explode(F.array(*events)).alias("e")).select("e.*")
-               .where(F.col("d").isNotNull() & (F.col("d") <= last))
-               .withColumn("d", F.greatest(F.col("d"), first))
-               .groupBy(F.col("d").alias("month_end"))
-               .agg(*[F.sum(b).alias(b) for b in bands]))
+    # Narrow (day, band, signed amount) changes, summed per month end and band, then one
+    # column per band on the small result.
+    per_band = (rows.select(F.explode(F.array(*events)).alias("e")).select("e.*")
+                .where(F.col("d").isNotNull() & (F.col("d") <= last))
+                .withColumn("d", F.greatest(F.col("d"), first))
+                .groupBy(F.col("d").alias("month_end"), "band").agg(F.sum("a").alias("a")))
+    changes = per_band.groupBy("month_end").agg(
+        *[F.sum(F.when(F.col("band") == i, F.col("a"))).alias(b) for i, b in enumerate(bands)])
     counts = (rows.select(open_from.alias("a"), open_to.alias("b"))
               .where(F.col("b").isNull() | (F.col("b") > F.col("a")))
               .select(F.explode(F.array(F.struct(F.col("a").alias("d"), F.lit(1).alias("n")),
@@ -305,8 +321,7 @@ def days_payable_outstanding(invoices: DataFrame, start: dt.date | str,
     """
     spark = invoices.sparkSession
     calendar = month_ends(spark, start, end)
-    first = calendar.agg(F.min("month_end")).scalar()
-    last = calendar.agg(F.max("month_end")).scalar()
+    first, last = (F.lit(d) for d in month_end_bounds(start, end))
     rows = invoices.where(F.col("invoice_date").isNotNull()
                           & F.coalesce(F.col("status") != "Rejected", F.lit(True)))
     amount = F.coalesce(F.col("amount_usd"), F.lit(Decimal("0.00")))
@@ -326,7 +341,9 @@ def days_payable_outstanding(invoices: DataFrame, start: dt.date | str,
                .agg(F.sum("a").alias("da"),
                     F.sum(F.when(~F.col("carried"), F.col("p"))).alias("purchases")))
     regions = changes.select(F.col("region").alias("_r")).distinct()
-    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    lo, hi = month_end_bounds(start, end)
+    months = F.sequence(F.lit(lo.replace(day=1)), F.lit(hi.replace(day=1)),
+                        F.expr("INTERVAL 1 MONTH"))
     grid = regions.select("_r", F.explode(months).alias("_m")).select(
         "_r", F.last_day("_m").alias("_d"))
     joined = (grid.join(changes, F.col("_r").eqNullSafe(F.col("region"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.graph import connected_components
+from ledgerlens.operators.skew import salted_join
 
 
 def amount_outliers(invoices: DataFrame, min_rows: int = 30, threshold: float = 4.0) -> DataFrame:
@@ -27,7 +28,7 @@ def amount_outliers(invoices: DataFrame, min_rows: int = 30, threshold: float =
                   F.stddev_samp(x).alias("_sd"))
              .where((F.col("_n") >= min_rows) & (F.col("_sd") > 0)))
     z = (x - F.col("_mean")) / F.col("_sd")
-    return (rows.join(stats, "vendor_id")
+    return (salted_join(rows, stats, "vendor_id")
             .select("invoice_id", "vendor_id", "amount_usd", z.alias("z_score"))
             .where(F.abs("z_score") > threshold))
 

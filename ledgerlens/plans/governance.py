@@ -21,6 +21,7 @@ from ledgerlens.operators.quality import (
     overlong_counts,
 )
 from ledgerlens.functions import month_start, too_long, utc_date
+from ledgerlens.operators.skew import salted_join
 from ledgerlens.operators.versions import previous_values
 
 
@@ -189,9 +190,9 @@ def invoice_vendor_mismatch(invoices: DataFrame, vendors: DataFrame) -> DataFram
     v = unique_vendor_rows(vendors, ["region", "platform"]).select(
         "vendor_id", F.col("region").alias("vendor_region"),
         F.col("platform").alias("vendor_platform"))
-    joined = invoices.select(
+    joined = salted_join(invoices.select(
         "invoice_id", "vendor_id", F.col("region").alias("invoice_region"),
-        F.col("platform").alias("invoice_platform")).join(v, "vendor_id")
+        F.col("platform").alias("invoice_platform")), v, "vendor_id")
     region = F.coalesce(F.col("invoice_region") != F.col("vendor_region"), F.lit(False))
     platform = F.coalesce(F.col("invoice_platform") != F.col("vendor_platform"), F.lit(False))
     return (joined.select("invoice_id", "vendor_id", "invoice_region", "vendor_region",

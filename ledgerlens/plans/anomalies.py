@@ -52,9 +52,14 @@ def approval_outliers(approvals: DataFrame, sigmas: int = 3) -> DataFrame:
     spread = (n * s2 - s1 * s1).cast("double")
     mean = F.col("_s1").cast("double") / F.col("_n").cast("double")
     sd = F.sqrt(spread / (F.col("_n") * (F.col("_n") - 1)).cast("double"))
-    stats = stats.select(F.col("approver_type").alias("_group"), mean.alias("group_mean"),
+    # A NULL approver type is its own group: join on a tagged text key that keeps it apart.
+    def group_key(c):
+        return F.when(F.col(c).isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col(c)))
+
+    stats = stats.select(group_key("approver_type").alias("_group"), mean.alias("group_mean"),
                          sd.alias("group_stddev"))
-    joined = rows.join(stats, F.col("approver_type").eqNullSafe(F.col("_group")))
+    # Few approver levels hold most rows, so the hot levels are spread over salts.
+    joined = salted_join(rows.withColumn("_group", group_key("approver_type")), stats, "_group")
     return (joined.where(days > F.col("group_mean") + F.lit(float(sigmas)) * F.col("group_stddev"))
             .select("process_id", "approver_type", "days_to_approve", "group_mean",
                     "group_stddev"))

@@ -272,5 +272,5 @@ def lookalike_vendors(vendors: DataFrame) -> DataFrame:
     groups = (ids.groupBy("normalized_name")
               .agg(F.count(F.lit(1)).alias("group_size"), F.min("vendor_id").alias("group_id"))
               .where(F.col("group_size") >= 2))
-    return ids.join(groups, "normalized_name").select(
+    return salted_join(ids, groups, "normalized_name").select(
         "vendor_id", "normalized_name", "group_id", "group_size")

@@ -196,3 +196,14 @@ def test_lookalike_vendors_fold_case_and_spaces(spark):
     got = sorted(tuple(r) for r in lookalike_vendors(df).collect())
     assert got == [("V1", "acme trading", "V1", 3), ("V2", "acme trading", "V1", 3),
                    ("V3", "acme trading", "V1", 3)]
+
+
+def test_validated_load_checks_parents(spark):
+    from ledgerlens.operators.quality import TableRules, validated_load
+    rules = TableRules(name="child", key="id", columns=("id", "parent_id"))
+    child = spark.createDataFrame([("c1", "p1"), ("c2", "p9"), ("c3", None)],
+                                  "id string, parent_id string")
+    parent = spark.createDataFrame([("p1",), ("p2",)], "pid string")
+    accepted, rejected = validated_load(child, rules, parents=[("parent_id", parent, "pid")])
+    assert sorted(r["id"] for r in accepted.collect()) == ["c1", "c3"]
+    assert [(r["id"], r["reason"]) for r in rejected.collect()] == [("c2", "orphan:parent_id")]

@@ -580,6 +580,12 @@ def spend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 4) -> Da
     return M.spend_forecast(read_invoices(spark, tables_dir), horizon)
 
 
+def payment_run_forecast(spark: SparkSession, tables_dir: str,
+                         as_of: dt.date | str | None = None, weeks: int = 13) -> DataFrame:
+    """Expected cash out per week from open invoices and vendors' usual lateness."""
+    return M.payment_run_forecast(read_invoices(spark, tables_dir), as_of, weeks)
+
+
 def vendor_payment_segments(spark: SparkSession, tables_dir: str, segments: int = 4) -> DataFrame:
     """Vendor behaviour segments by spend, volume, days to pay and early payment."""
     return M.vendor_payment_segments(read_invoices(spark, tables_dir),

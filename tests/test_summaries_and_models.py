@@ -141,3 +141,37 @@ def test_forecast_backtest_is_no_worse_than_last_quarter(spark, data_root):
     naive = [abs(last[k[0]] - a) / a for k, a in actual.items()]
     assert len(model) == 9
     assert sum(model) <= sum(naive)
+
+
+def test_payment_run_forecast_matches_brute_force(spark, data_root):
+    import datetime as dt
+    import math
+    from decimal import Decimal
+    tables = os.path.join(data_root, "sf0.001")
+    as_of = dt.date(2025, 1, 1)
+    inv = [r.asDict() for r in read_invoices(spark, tables).collect()]
+
+    def median(values):
+        values = sorted(values)
+        return values[math.ceil(0.5 * len(values)) - 1]
+
+    paid = [r for r in inv if r["status"] == "Paid" and r["paid_date"] and r["due_date"]]
+    late = defaultdict(list)
+    for r in paid:
+        if r["vendor_id"] is not None:
+            late[r["vendor_id"]].append((r["paid_date"] - r["due_date"]).days)
+    overall = median([(r["paid_date"] - r["due_date"]).days for r in paid])
+    monday = as_of - dt.timedelta(days=as_of.weekday())
+    weeks = defaultdict(lambda: [0, Decimal("0.00")])
+    for r in inv:
+        if r["status"] is None or r["status"] in ("Paid", "Rejected") or r["due_date"] is None:
+            continue
+        shift = median(late[r["vendor_id"]]) if late.get(r["vendor_id"]) else overall
+        expected = max(r["due_date"] + dt.timedelta(days=shift), as_of)
+        week = expected - dt.timedelta(days=expected.weekday())
+        if week < monday + dt.timedelta(days=7 * 13):
+            weeks[week][0] += 1
+            weeks[week][1] += r["amount_usd"] or Decimal("0.00")
+    got = {r["week_start"]: [r["invoices"], r["expected_payments"]]
+           for r in jobs.payment_run_forecast(spark, tables, as_of=as_of).collect()}
+    assert got == dict(weeks)

@@ -125,7 +125,9 @@ def _repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
 def _orphan_rows(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Invoice rows with an unknown vendor id, counted per id before the anti-join."""
     per_id = key_counts(invoices.where(F.col("vendor_id").isNotNull()), "vendor_id")
-    orphans = check_foreign_key(per_id, "vendor_id", vendors, "vendor_id")
+    # One row per vendor id on both sides, so no key is hot and a plain anti-join suffices.
+    known = vendors.select("vendor_id").where(F.col("vendor_id").isNotNull()).distinct()
+    orphans = per_id.join(known, "vendor_id", "left_anti")
     return orphans.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long")
                        .alias("violating_rows"))
 

@@ -233,7 +233,13 @@ def month_end_aging(invoices: DataFrame, start: dt.date | str, end: dt.date | st
     for _, days in AGE_BANDS[1:]:
         entry.append(F.when(F.col("due_date").isNull(), never)
                      .otherwise(F.last_day(F.date_add("due_date", days))))
-    events = []
+    open_valid = open_to.isNull() | (open_to > open_from)
+    one = F.lit(Decimal("1.00"))
+    # Band -1 counts open invoices: +1 when an invoice opens, -1 when it is paid.
+    events = [F.struct(F.when(open_valid, open_from).alias("d"), F.lit(-1).alias("band"),
+                       one.alias("a")),
+              F.struct(F.when(open_valid, open_to).alias("d"), F.lit(-1).alias("band"),
+                       (-one).alias("a"))]
     for i in range(len(AGE_BANDS)):
         lo = F.greatest(open_from, entry[i])
         hi = F.least(F.coalesce(open_to, never), entry[i + 1] if i + 1 < len(entry) else never)
@@ -250,16 +256,9 @@ def month_end_aging(invoices: DataFrame, start: dt.date | str, end: dt.date | st
                 .withColumn("d", F.greatest(F.col("d"), first))
                 .groupBy(F.col("d").alias("month_end"), "band").agg(F.sum("a").alias("a")))
     changes = per_band.groupBy("month_end").agg(
+        F.sum(F.when(F.col("band") == -1, F.col("a"))).alias("dn"),
         *[F.sum(F.when(F.col("band") == i, F.col("a"))).alias(b) for i, b in enumerate(bands)])
-    counts = (rows.select(open_from.alias("a"), open_to.alias("b"))
-              .where(F.col("b").isNull() | (F.col("b") > F.col("a")))
-              .select(F.explode(F.array(F.struct(F.col("a").alias("d"), F.lit(1).alias("n")),
-                                        F.struct(F.col("b").alias("d"), F.lit(-1).alias("n"))))
-                      .alias("e")).select("e.*")
-              .where(F.col("d").isNotNull() & (F.col("d") <= last))
-              .withColumn("d", F.greatest(F.col("d"), first))
-              .groupBy(F.col("d").alias("month_end")).agg(F.sum("n").alias("dn")))
-    joined = (calendar.join(changes, "month_end", "left").join(counts, "month_end", "left"))
+    joined = calendar.join(changes, "month_end", "left")
     w = W.orderBy("month_end").rowsBetween(W.unboundedPreceding, W.currentRow)
     zero = F.lit(Decimal("0.00"))
     return joined.select(

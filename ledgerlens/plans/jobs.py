@@ -524,6 +524,11 @@ def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.feed_arrival_lag(read_invoice_feed(spark, tables_dir))
 
 
+def dispute_resolution_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from an invoice's first dispute to its next other status, per platform and month."""
+    return FD.dispute_resolution_time(read_invoice_feed(spark, tables_dir))
+
+
 def feed_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status history of each invoice from the feed."""
     return FD.feed_status_changes(read_invoice_feed(spark, tables_dir))

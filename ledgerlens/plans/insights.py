@@ -361,6 +361,37 @@ def days_payable_outstanding(invoices: DataFrame, start: dt.date | str,
                            dpo.alias("dpo_days"))
 
 
+def platform_migration(invoices: DataFrame) -> DataFrame:
+    """Per vendor and quarter, the platform carrying most paid spend and whether it changed.
+
+    Paid invoices with a vendor id and invoice date. The main platform has
+    the largest spend in the quarter (ties to the smallest platform text,
+    NULL first); its share is of the vendor's quarterly spend (2 decimals,
+    NULL if that is 0). ``prev_main_platform`` is the main platform in the
+    vendor's previous quarter with spend; ``platform_changed`` is true when
+    it differs. Spend is reduced per (vendor, quarter, platform) first, so the
+    per-vendor window holds one row per quarter.
+    """
+    per = (invoices.where((F.col("status") == "Paid") & F.col("vendor_id").isNotNull()
+                          & F.col("invoice_date").isNotNull())
+           .groupBy("vendor_id", quarter_start("invoice_date").alias("quarter"), "platform")
+           .agg(F.sum("amount_usd").alias("_spend")))
+    main = (per.groupBy("vendor_id", "quarter")
+            .agg(F.min_by(F.struct("platform", "_spend"),
+                          F.struct(-F.coalesce(F.col("_spend"), F.lit(0)), F.col("platform")))
+                 .alias("m"),
+                 F.sum("_spend").alias("_total")))
+    w = W.partitionBy("vendor_id").orderBy("quarter")
+    out = main.select("vendor_id", "quarter", F.col("m.platform").alias("main_platform"),
+                      F.col("m._spend").cast(S.MONEY_SUM).alias("main_platform_spend"),
+                      ratio_pct(F.col("m._spend"), F.col("_total"), 2).alias("share_pct"))
+    prev = F.lag("main_platform").over(w)
+    first = F.row_number().over(w) == 1
+    return out.select("*", prev.alias("prev_main_platform"),
+                      F.when(first, F.lit(False)).otherwise(
+                          ~F.col("main_platform").eqNullSafe(prev)).alias("platform_changed"))
+
+
 def approver_workload(approvals: DataFrame) -> DataFrame:
     """Approval volume, completion, mean duration and SLO compliance per approver and month."""
     days = F.col("days_to_approve")

@@ -211,6 +211,11 @@ def approval_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.approval_backlog_by_day(read_approval_log(spark, tables_dir))
 
 
+def platform_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and quarter, the main platform by paid spend and whether it changed."""
+    return I.platform_migration(read_invoices(spark, tables_dir))
+
+
 def approver_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval volume, completion, duration and compliance per approver level and month."""
     return I.approver_workload(read_approval_log(spark, tables_dir))

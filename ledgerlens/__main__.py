@@ -24,7 +24,9 @@ def _job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=_job_names())
+    names = _job_names()
+    parser.add_argument("job", choices=names, metavar="job",
+                        help="job to run: " + ", ".join(names))
     parser.add_argument("tables_dir", help="folder holding the source tables")
     parser.add_argument("output", help="folder to write the result to (replaced)")
     parser.add_argument("--as-of", help="reporting date, YYYY-MM-DD (default: today)")

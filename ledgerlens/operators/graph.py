@@ -41,9 +41,10 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge points at a root (a node with no smaller neighbour)."""
-    children = e.select(F.col("a").alias("b")).distinct()
-    return e.join(children, "b", "left_semi").limit(1).count() == 0
+    """True when every node hangs below exactly one root, and no root hangs below another."""
+    if not e.groupBy("a").count().where("count > 1").isEmpty():
+        return False
+    return e.join(e.select(F.col("a").alias("b")), "b", "left_semi").isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str, dst: str,

@@ -1,7 +1,7 @@
 """Language identification by nearest centroid.
 
 A text is a vector of hashed character n-grams (two, three and four bytes of
-UTF-8, A-Z as a-z), weighted by TF-IDF and scaled to length one. Each language
+UTF-8, letters only), weighted by TF-IDF and scaled to length one. Each language
 has several centroids, found by clustering its training texts, because one
 language holds several kinds of text. The closest centroid by cosine names
 the language; a text too far from all of them is marked as rejected.
@@ -24,6 +24,8 @@ from ledgerlens.llm import text as tx
 
 BITS = 12
 UNDETERMINED = "und"
+#: Everything that is no letter becomes a space, A-Z become a-z.
+_FOLD = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 _ASCII_LETTER = np.array([chr(b).isalpha() if b < 128 else False for b in range(256)])
 
 
@@ -35,8 +37,9 @@ def has_letter(raw: np.ndarray) -> bool:
 
 
 def counts(raw: np.ndarray) -> np.ndarray:
-    """How often each n-gram bucket occurs; line breaks and runs of symbols count as they are."""
-    raw = tx.LOWER[raw]
+    """How often each n-gram bucket occurs; anything between two words counts as one space."""
+    raw = _FOLD[raw]
+    raw = raw[~((raw == 32) & (np.append(raw[1:], 32) == 32))]
     total = np.zeros(1 << BITS, np.int64)
     for n in (2, 3, 4):
         total += np.bincount(tx.buckets(tx.byte_grams(raw, n) + np.uint64(n << 40), BITS), minlength=1 << BITS)

@@ -15,7 +15,8 @@ so phrases everybody uses do not bring documents together.
    links verified there join most copies. Then all remaining pairs of
    different components are compared. No pair is lost, and a group of
    thousands of copies does not produce its millions of pairs.
-4. Pairs that pass are verified by intersecting the sorted shingle arrays.
+4. Pairs that pass are compared once more by signatures as wide as their sets,
+   and what is left is verified by intersecting the sorted shingle arrays.
 
 A shingle shared by many classes is split into blocks, and every two blocks
 meet in a tile of their own, so no task receives an unbounded group.
@@ -34,9 +35,11 @@ from ledgerlens.llm import text as tx
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import ensure_checkpoint_dir
 
-SIGNATURE_WORDS = 4
+#: Bytes of the signature that travels with every tile row.
+NARROW = 32
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()),
-                   ("set_check", pa.int64()), ("signature", pa.binary()), ("leading", pa.list_(pa.int64()))])
+                   ("set_check", pa.int64()), ("signature", pa.binary()), ("wide", pa.binary()),
+                   ("leading", pa.list_(pa.int64()))])
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("apart", pa.int32())])
 #: At most this many ids (8 bytes each) are sent to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -51,27 +54,45 @@ def shingles(raw: np.ndarray | None, n: int) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """For each of 256 bits, whether an odd number of shingles falls on it."""
-    odd = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=64 * SIGNATURE_WORDS) & 1
+    """For each bit, whether an odd number of shingles falls on it; at least as many bits as shingles."""
+    bits = 8 * NARROW
+    while bits < len(found):
+        bits *= 2
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8))
 
 
+def fold(marks: np.ndarray, size: int) -> np.ndarray:
+    """The same signature with fewer bytes."""
+    while len(marks) > size:
+        marks = marks[:len(marks) // 2] ^ marks[len(marks) // 2:]
+    return marks
+
+
+def may_link(size_a: np.ndarray, size_b: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets that differ in at least ``differ`` shingles can still be similar enough."""
+    both = size_a + size_b
+    return (100 + percent) * (both - differ) >= 2 * percent * both
+
+
 def _sets(n: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, keys, checks, marks, leading = [], [], [], [], []
+            sizes, keys, checks, marks, wide, leading = [], [], [], [], [], []
             for raw in tx.texts(b.column("text")):
                 found = shingles(raw, n)
                 size = len(found)
-                last = found[np.isin(found, common)] if len(common) else found[:0]
-                ordered = np.concatenate([np.setdiff1d(found, last, assume_unique=True), last])
+                late = common[np.searchsorted(common, found)] == found
+                ordered = np.concatenate([found[~late], found[late]])
                 leading.append(tx.signed(ordered[:size + (-percent * size // 100) + 1 if size else 0]))
                 sizes.append(size)
                 keys.append(tx.mix(found).sum(dtype=np.uint64))
                 checks.append(tx.mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                marks.append(signature(found).tobytes())
+                wide.append(signature(found))
+                marks.append(fold(wide[-1], NARROW).tobytes())
             yield tx.batch(_SETS, b.column("doc_id"), sizes, np.array(keys, np.uint64).view(np.int64),
-                           np.array(checks, np.uint64).view(np.int64), marks, tx.lists(leading, pa.int64()))
+                           np.array(checks, np.uint64).view(np.int64), marks, [w.tobytes() for w in wide],
+                           tx.lists(leading, pa.int64()))
     return run
 
 
@@ -89,7 +110,7 @@ def _compare(percent: int, nearest_only: bool):
     def tile_pairs(t: pa.Table) -> pa.RecordBatch:
         node, size, label, block = (t.column(c).to_numpy() for c in ("node", "n_shingles", "component", "block"))
         tile = np.stack([t.column(c).to_numpy() for c in ("shingle", "low", "high")])
-        marks = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
+        marks = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint64).reshape(-1, NARROW // 8)
         left, right, apart = [], [], []
         i, step = np.arange(len(node)), 1
         while len(i := i[i + step < len(node)]):
@@ -100,8 +121,7 @@ def _compare(percent: int, nearest_only: bool):
             ask = (label[i] != label[j]) & ((tile[1, i] == tile[2, i]) | (block[i] != block[j]))
             a, b = i[ask], j[ask]
             differ = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1, dtype=np.int64)
-            both = size[a] + size[b]
-            ok = (100 + percent) * (both - differ) >= 2 * percent * both
+            ok = may_link(size[a], size[b], differ, percent)
             left.append(a[ok])
             right.append(b[ok])
             apart.append(differ[ok])
@@ -148,9 +168,26 @@ def _verify(n: int, percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _compare_wide(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            differ = []
+            for x, y in zip(b.column("wide_a").to_pylist(), b.column("wide_b").to_pylist(), strict=True):
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                size = min(len(x), len(y))
+                differ.append(int(np.bitwise_count(fold(x, size) ^ fold(y, size)).sum()))
+            ok = pa.array(may_link(*(b.column(c).to_numpy() for c in ("size_a", "size_b")), np.array(differ, np.int64),
+                                   percent))
+            yield b.select(["a", "b"]).filter(ok)
+    return run
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose texts really are similar enough."""
-    pairs = pairs.checkpoint()
+    marks = lambda c: nodes.select(F.col("doc_id").alias(c), F.col("wide").alias(f"wide_{c}"),
+                                   F.col("n_shingles").alias(f"size_{c}"))
+    pairs = (pairs.join(marks("a"), "a").join(marks("b"), "b").mapInArrow(_compare_wide(percent), "a long, b long")
+             .checkpoint())
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     few = ids.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
@@ -165,7 +202,8 @@ def common_shingles(docs: DataFrame, n: int, sample_docs: int, least: int = 4) -
     chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates(["text"])
     found = (chosen.select("text").mapInArrow(_sample_shingles(n), "shingle long").groupBy("shingle").count()
              .where(F.col("count") >= least).select("shingle").toPandas()["shingle"])
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    # The last value ends the search for shingles beyond all others.
+    return np.append(np.sort(found.to_numpy(np.int64).view(np.uint64)), np.uint64(2**64 - 1))
 
 
 def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_docs: int = 5_000,
@@ -183,14 +221,13 @@ def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_doc
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = common_shingles(docs, n, sample_docs)
     sets = docs.mapInArrow(_sets(n, percent, common), "doc_id long, n_shingles long, set_key long, set_check long, "
-                           "signature binary, leading array<long>").checkpoint()
+                           "signature binary, wide binary, leading array<long>").checkpoint()
     full = sets.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("set_key", "set_check", "n_shingles").agg(F.min("doc_id").alias("node"))
     member = full.select("doc_id", "set_key", "set_check", "n_shingles").join(
         classes, ["set_key", "set_check", "n_shingles"]).select("doc_id", "node")
-    nodes = (full.join(classes.withColumnRenamed("node", "doc_id"),
-                       ["doc_id", "set_key", "set_check", "n_shingles"], "left_semi")
-             .dropDuplicates(["doc_id", "set_key"]))
+    nodes = full.join(classes.withColumnRenamed("node", "doc_id"),
+                      ["doc_id", "set_key", "set_check", "n_shingles"], "left_semi")
     rows = nodes.select(F.col("doc_id").alias("node"), F.explode("leading").alias("shingle"))
     shared = rows.groupBy("shingle").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_rows).cast("int")
@@ -209,9 +246,9 @@ def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_doc
                 .mapInArrow(_compare(percent, nearest_only), "a long, b long, apart int"))
 
     closest = tiles(None, True).groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")
-    links = _linked(closest, docs, n, percent).checkpoint()
+    links = _linked(closest, nodes, docs, n, percent).checkpoint()
     rest = tiles(connected_components(links, "a", "b"), False).select("a", "b").distinct()
-    links = links.unionByName(_linked(rest, docs, n, percent))
+    links = links.unionByName(_linked(rest, nodes, docs, n, percent))
     # Rows that share an id but not their text tie their classes together.
     twice = member.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
     component = connected_components(links.unionByName(twice.select("a", "b")), "a", "b")

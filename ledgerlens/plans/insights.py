@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -27,7 +27,6 @@ from ledgerlens.functions import (
 from ledgerlens.operators.analytics import bucketed_sum, period_over_period
 from ledgerlens.operators.ranking import global_rank, global_row_number
 from ledgerlens.plans.governance import unique_vendor_rows
-from ledgerlens.session import materialize
 from ledgerlens.plans.reports import (
     AGING_BUCKETS,
     AGING_COLUMNS,
@@ -145,12 +144,17 @@ def month_end_bounds(start: dt.date | str, end: dt.date | str) -> tuple[dt.date,
     return first, last
 
 
+def _months(first: dt.date, last: dt.date) -> Column:
+    """First days of the months from ``first`` to ``last``; empty if there are none."""
+    if first > last:
+        return F.array().cast("array<date>")
+    return F.sequence(F.lit(first.replace(day=1)), F.lit(last.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
+
+
 def month_ends(spark, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """One row per month-end date within [start, end]; size set by the range."""
     first, last = month_end_bounds(start, end)
-    months = F.sequence(F.lit(first.replace(day=1)), F.lit(last.replace(day=1)),
-                        F.expr("INTERVAL 1 MONTH"))
-    return (spark.range(1 if first <= last else 0).select(F.explode(months).alias("m"))
+    return (spark.range(1).select(F.explode(_months(first, last)).alias("m"))
             .select(F.last_day("m").alias("month_end")))
 
 
@@ -341,9 +345,7 @@ def days_payable_outstanding(invoices: DataFrame, start: dt.date | str,
                     F.sum(F.when(~F.col("carried"), F.col("p"))).alias("purchases")))
     regions = changes.select(F.col("region").alias("_r")).distinct()
     lo, hi = month_end_bounds(start, end)
-    months = F.sequence(F.lit(lo.replace(day=1)), F.lit(hi.replace(day=1)),
-                        F.expr("INTERVAL 1 MONTH"))
-    grid = regions.select("_r", F.explode(months).alias("_m")).select(
+    grid = regions.select("_r", F.explode(_months(lo, hi)).alias("_m")).select(
         "_r", F.last_day("_m").alias("_d"))
     joined = (grid.join(changes, F.col("_r").eqNullSafe(F.col("region"))
                         & (F.col("_d") == F.col("month_end")), "left")
@@ -438,9 +440,8 @@ def invoice_cycle_time(invoices: DataFrame) -> DataFrame:
 def vendor_exposure_rank(invoices: DataFrame,
                          as_of: dt.date | str | None = None) -> DataFrame:
     """Vendors ranked by open exposure, with their share of all open exposure."""
-    per_vendor = materialize(open_invoices(invoices).groupBy("vendor_id")
-                             .agg(F.sum("amount_usd").cast(S.MONEY_SUM)
-                                  .alias("total_exposure_usd")))
+    per_vendor = (open_invoices(invoices).groupBy("vendor_id")
+                  .agg(F.sum("amount_usd").cast(S.MONEY_SUM).alias("total_exposure_usd")))
     shared = share_of_total(per_vendor, "total_exposure_usd", per_vendor)
     ranked = global_rank(shared, "total_exposure_usd", "exposure_rank")
     return ranked.select("vendor_id", "total_exposure_usd",
@@ -545,7 +546,7 @@ def volume_value_bridge(invoices: DataFrame) -> DataFrame:
 def top_discount_targets(invoices: DataFrame, vendors: DataFrame, top: int = 10,
                          discount_rate: Decimal = DISCOUNT_RATE) -> DataFrame:
     """The largest discount-eligible vendor groups by paid spend (ties at the cut kept)."""
-    groups = materialize(vendor_group_spend(invoices, vendors))
+    groups = vendor_group_spend(invoices, vendors)
     shared = share_of_total(groups, "total_spend_usd", groups)
     eligible = shared.where(F.col("is_discounting_eligible"))
     ranked = global_rank(eligible, "total_spend_usd", "spend_rank")
@@ -559,7 +560,7 @@ def top_discount_targets(invoices: DataFrame, vendors: DataFrame, top: int = 10,
 
 def vendor_concentration_curve(invoices: DataFrame, core_pct: int = 80) -> DataFrame:
     """Pareto curve of paid spend: position, cumulative share, and the 80% core."""
-    per_vendor = materialize(
+    per_vendor = (
         invoices.where((F.col("status") == "Paid") & F.col("vendor_id").isNotNull()
                        & F.col("amount_usd").isNotNull())
         .groupBy("vendor_id").agg(F.sum("amount_usd").cast(S.MONEY_SUM).alias("spend")))

@@ -310,7 +310,7 @@ def _out(spark: SparkSession, out_dir: str | None, tables_dir: str, job: str) ->
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (replacing any earlier attempt) and read it back."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

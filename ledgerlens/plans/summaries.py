@@ -7,6 +7,8 @@ all rows costs the same shuffle as any other.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,5 +65,4 @@ def heavy_hitter_vendors(invoices: DataFrame, share: float = 0.01) -> DataFrame:
     total = invoices.agg(F.count(F.lit(1))).scalar()
     per_vendor = (invoices.where(F.col("vendor_id").isNotNull())
                   .groupBy("vendor_id").agg(F.count(F.lit(1)).alias("estimated_rows")))
-    pct = int(round(1 / share))
-    return per_vendor.where(F.col("estimated_rows") * pct >= total)
+    return per_vendor.where(F.col("estimated_rows") >= total * F.lit(Decimal(str(share))))

@@ -85,16 +85,3 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     from ledgerlens import __version__
     digest = hashlib.sha1("\x1f".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/ledgerlens/{job}/{digest}"
-
-
-def materialize(df):
-    """Compute ``df`` once and reuse it across the passes that follow.
-
-    Used where a small aggregated table feeds several passes (a total, a
-    size check, a ranking pass): the upstream scan and shuffle run once. The
-    copy is kept in memory and spilled to local disk; a lost executor's
-    blocks are recomputed from the plan. Iterative jobs that must cut their
-    plan use ``DataFrame.checkpoint`` instead (see ``operators.graph``).
-    """
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

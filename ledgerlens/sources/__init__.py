@@ -7,6 +7,7 @@ from ledgerlens.sources.tables import (
     read_source,
     read_vendor_master,
     source_path,
+    source_version,
     stream_source,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "read_source",
     "read_vendor_master",
     "source_path",
+    "source_version",
     "stream_source",
 ]

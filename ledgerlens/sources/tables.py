@@ -68,17 +68,28 @@ def read_approval_log(spark: SparkSession, tables_dir: str,
                        S.APPROVAL_DEFAULTS if with_defaults else None)
 
 
+def _status(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where)
+
+
+def source_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Tells a replaced single file from the one before; a folder that only gains files has one version."""
+    status = _status(spark, source_path(tables_dir, name))
+    return name if status.isDirectory() else f"{name}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def stream_source(spark: SparkSession, tables_dir: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a source as a stream of new files with its declared schema.
 
     The source may be a single file or a folder that keeps receiving part
-    files; both are matched by a glob so other tables beside it are not
-    picked up.
+    files. A single file is given as a pattern that matches only itself,
+    because a stream takes a plain path for a folder.
     """
     declared: T.StructType = S.SOURCE_SCHEMAS[name]
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = source_path(tables_dir, name)
-    return reader.parquet(f"{base}{{,/*.parquet}}")
+    return reader.parquet(base if _status(spark, base).isDirectory() else f"{base[:-1]}[{base[-1]}]")

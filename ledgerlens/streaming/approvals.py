@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import meets_slo, month_start, round_half_up
 from ledgerlens.session import job_dir
-from ledgerlens.sources import stream_source
+from ledgerlens.sources import source_version, stream_source
 from ledgerlens.streaming.common import path_exists, read_batches, run_available, write_batch
 
 ALERT_COLUMNS = ("process_id", "region", "platform", "approver_type", "days_to_approve",
@@ -46,7 +46,7 @@ def stream_slo_compliance(spark: SparkSession, tables_dir: str, out_dir: str | N
     folder; the report is the newest committed one. Progress and state live
     in the checkpoint, so a restart resumes without loss or double counting.
     """
-    out = out_dir or job_dir(spark, "stream_slo_compliance", tables_dir)
+    out = out_dir or job_dir(spark, "stream_slo_compliance", tables_dir, source_version(spark, tables_dir, "approval_log"))
     snapshots = f"{out}/snapshots"
     events = stream_source(spark, tables_dir, "approval_log", max_files_per_trigger)
 
@@ -74,49 +74,37 @@ TIE_BREAK = ("days_to_approve", "slo_target_days", "region", "platform", "approv
 
 
 def first_event_state(events: DataFrame) -> DataFrame:
-    """Per process id, kept in the state store: its earliest event so far and
-    the micro-batch times at which it was first and last seen.
-
-    ``current_timestamp()`` in a streaming query is the micro-batch's time
-    (restored on replay), so a process is new in a batch exactly when both
-    times equal that batch's time, i.e. when they are equal.
-    """
+    """The earliest event so far of each process id, kept in the state store."""
     rest = [c for c in ALERT_COLUMNS if c != "process_id"]
     order = F.struct("logged_at", *TIE_BREAK)
-    seen = F.current_timestamp()
-    return (events.where(F.col("process_id").isNotNull())
-            .withColumn("_seen", seen)
-            .groupBy("process_id")
-            .agg(F.min_by(F.struct(*rest), order).alias("r"),
-                 F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
-            .select("process_id", *[F.col(f"r.{c}").alias(c) for c in rest],
-                    "_first_seen", "_last_seen"))
+    return (events.where(F.col("process_id").isNotNull()).groupBy("process_id")
+            .agg(F.min_by(F.struct(*rest), order).alias("r"))
+            .select("process_id", *[F.col(f"r.{c}").alias(c) for c in rest]))
 
 
 def stream_breach_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raise one alert per process whose first logged event breaches its SLO.
-
-    The state store keeps one row per process id (its earliest event and
-    when it was first seen), so each micro-batch costs in proportion to its
-    own rows. Each batch appends to the alert table the processes that
-    first appeared in it and whose earliest event misses the SLO; a later
-    repeat or correction of the same id updates the state but never alerts
-    again. A replayed batch rewrites only its own folder, so restarts
-    neither lose nor double alerts.
+    """One alert per process whose earliest logged event breaches its SLO.
+
+    Each micro-batch logs the earliest event of every process it touched, and
+    the newest entry of a process decides. An earlier event that arrives in a
+    later file is thus judged like any other, and no process alerts twice. A
+    replayed batch rewrites only its own folder.
     """
-    out = out_dir or job_dir(spark, "stream_breach_alerts", tables_dir)
-    alerts_dir = f"{out}/alerts"
+    out = out_dir or job_dir(spark, "stream_breach_alerts", tables_dir,
+                             source_version(spark, tables_dir, "approval_log"))
+    first_events = f"{out}/first_events"
     events = stream_source(spark, tables_dir, "approval_log", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        write_batch(new.where(~meets_slo()).select(*ALERT_COLUMNS), alerts_dir, batch_id)
+        write_batch(batch.select(*ALERT_COLUMNS), first_events, batch_id)
 
     query = (first_event_state(events).writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
-    if not path_exists(spark, alerts_dir):
+    if not path_exists(spark, first_events):
         return spark.createDataFrame([], events.select(*ALERT_COLUMNS).schema)
-    return spark.read.parquet(alerts_dir).select(*ALERT_COLUMNS)
+    newest = (read_batches(spark, first_events).groupBy("process_id")
+              .agg(F.max_by(F.struct(*ALERT_COLUMNS), "batch_id").alias("r")))
+    return newest.select("r.*").where(~meets_slo())

@@ -11,7 +11,7 @@ from ledgerlens.functions import is_open, strict_amount
 from ledgerlens.operators.versions import latest_per_key
 from ledgerlens.plans import loads as L
 from ledgerlens.session import job_dir
-from ledgerlens.sources import read_vendor_master, stream_source
+from ledgerlens.sources import read_vendor_master, source_version, stream_source
 from ledgerlens.streaming.common import committed, path_exists, read_batches, run_available, write_batch
 
 VERSION = ("received_at", "record_id")
@@ -20,38 +20,33 @@ VERSION = ("received_at", "record_id")
 # Daily feed volume.
 
 def stream_daily_feed_volume(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             lateness: str = "2 days") -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily count of feed records and distinct invoices per platform, by arrival day.
 
-    The stream keeps one running count per (day, platform, invoice id) in the
-    state store; each micro-batch appends the keys it changed to its batch
-    folder. The report takes the newest count per key and adds up per day
-    and platform, so distinct invoices are exact. State of a day is dropped
-    once arrivals are ``lateness`` past it; the feed arrives in time order.
+    Each micro-batch adds its own counts per (day, platform, invoice id), and
+    the report adds them up. Nothing is kept between batches, so a file that
+    arrives late, however late, counts like any other.
     """
-    out = out_dir or job_dir(spark, "stream_daily_feed_volume", tables_dir)
+    out = out_dir or job_dir(spark, "stream_daily_feed_volume", tables_dir,
+                             source_version(spark, tables_dir, "invoice_feed"))
     updates = f"{out}/updates"
     feed = stream_source(spark, tables_dir, "invoice_feed", max_files_per_trigger)
-    counts = (feed.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", "1 day").alias("w"), "platform", "invoice_id")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), "platform", "invoice_id", "n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
+        counts = (batch.groupBy(F.window("received_at", "1 day").alias("w"), "platform", "invoice_id")
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .select(F.col("w.start").alias("window_start"), "platform", "invoice_id", "n"))
+        write_batch(counts, updates, batch_id)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", f"{out}/checkpoint")
+    query = (feed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
     logged = read_batches(spark, updates)
     if logged is None:
         return spark.createDataFrame(
             [], "window_start timestamp, platform string, records bigint, distinct_invoices bigint")
-    latest = (logged.groupBy("window_start", "platform", "invoice_id")
-              .agg(F.max("n").alias("n")))
-    return (latest.groupBy("window_start", "platform")
+    per_invoice = logged.groupBy("window_start", "platform", "invoice_id").agg(F.sum("n").alias("n"))
+    return (per_invoice.groupBy("window_start", "platform")
             .agg(F.sum("n").alias("records"), F.count("invoice_id").alias("distinct_invoices")))
 
 
@@ -66,7 +61,7 @@ def stream_open_exposure(spark: SparkSession, tables_dir: str, out_dir: str | No
     report resolves the newest logged version per invoice, so an invoice
     that later becomes Paid leaves its vendor's totals.
     """
-    out = out_dir or job_dir(spark, "stream_open_exposure", tables_dir)
+    out = out_dir or job_dir(spark, "stream_open_exposure", tables_dir, source_version(spark, tables_dir, "invoice_feed"))
     updates = f"{out}/updates"
     feed = stream_source(spark, tables_dir, "invoice_feed", max_files_per_trigger)
     version = F.struct("received_at", "record_id")
@@ -118,7 +113,7 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     the same for the life of a table; size it so one bucket is a modest
     share of the table (thousands at large scale).
     """
-    out = out_dir or job_dir(spark, "stream_invoice_feed_ingest", tables_dir)
+    out = out_dir or job_dir(spark, "stream_invoice_feed_ingest", tables_dir, source_version(spark, tables_dir, "invoice_feed"))
     versions_dir, fact_dir = f"{out}/versions", f"{out}/fact_invoice"
     staging_dir, quarantine_dir = f"{out}/staging", f"{out}/quarantine"
     vendors_accepted, _ = L.vendor_dimension(read_vendor_master(spark, tables_dir,

@@ -54,3 +54,37 @@ def test_reporting_pack_writes_every_report(spark, tables, scratch):
     assert set(pack) == set(jobs.REPORT_PACK)
     for name, r in pack.items():
         assert spark.read.parquet(r["path"]).count() == r["row_count"]
+
+
+def test_partitioned_rerun_drops_a_vanished_status(spark, scratch):
+    from ledgerlens.plans.jobs import write_table
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_table(spark.createDataFrame([("a", "Paid"), ("b", "Pending")], "id string, status string"),
+                    f"{scratch}/fact", ["status"])
+        again = write_table(spark.createDataFrame([("a", "Paid")], "id string, status string"), f"{scratch}/fact",
+                            ["status"])
+        assert [r.id for r in again.collect()] == ["a"]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_reports_follow_a_replaced_table(spark, data_root, scratch):
+    from ledgerlens.plans import insights
+
+    source = spark.read.parquet(f"{data_root}/sf0.001/invoices.parquet")
+    path = f"{scratch}/invoices"
+    ranks = []
+    for share in (1.0, 0.2):
+        source.sample(share, seed=1).write.mode("overwrite").parquet(path)
+        ranks.append(insights.vendor_exposure_rank(spark.read.parquet(path), "2025-01-01").count())
+    assert ranks[1] < ranks[0]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_a_range_without_a_month_end_has_no_rows(spark, data_root):
+    from ledgerlens.plans import jobs
+
+    for job in (jobs.month_end_exposure, jobs.month_end_aging, jobs.days_payable_outstanding):
+        assert job(spark, f"{data_root}/sf0.001", start="2021-01-01", end="2021-01-15").isEmpty()

@@ -43,11 +43,10 @@ def test_aging_scan_is_pruned_and_filtered(spark, tables):
 
 def test_vendor_ranking_has_no_single_partition_window_over_vendors(spark, tables):
     groups = R.vendor_group_spend(read_invoices(spark, tables), read_vendor_master(spark, tables))
-    df = global_rank(groups, "total_spend_usd", "spend_rank", single_task_rows=None)
+    df = global_rank(groups, "total_spend_usd", "spend_rank")
     plan = df._jdf.queryExecution().executedPlan().toString()
     rank_windows = [line for line in plan.splitlines() if "Window [" in line and "rank(" in line]
     assert rank_windows
-    # Above the single-task bound the rank runs within quantile buckets.
     assert all("__bucket" in line.split("], [")[1] for line in rank_windows)
 
 

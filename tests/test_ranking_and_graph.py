@@ -29,7 +29,7 @@ def _values(n, seed):
 
 def test_global_rank_matches_window(spark):
     df = spark.createDataFrame(_values(500, 1), "k string, v decimal(15,2)").repartition(7)
-    got = {r["k"]: r["r"] for r in global_rank(df, "v", "r", buckets=16, single_task_rows=None).collect()}
+    got = {r["k"]: r["r"] for r in global_rank(df, "v", "r", buckets=16).collect()}
     want = {r["k"]: r["r"] for r in df.withColumn(
         "r", F.rank().over(W.orderBy(F.col("v").desc_nulls_last()))).collect()}
     assert got == want
@@ -38,7 +38,7 @@ def test_global_rank_matches_window(spark):
 def test_global_row_number_and_running_sum_match_window(spark):
     df = spark.createDataFrame(_values(400, 2), "k string, v decimal(15,2)").where("v is not null")
     out = global_row_number(df, "v", "pos", tiebreak=[F.col("k").asc()],
-                            running_sum=("v", "cum"), buckets=8, single_task_rows=None)
+                            running_sum=("v", "cum"), buckets=8)
     w = W.orderBy(F.col("v").desc(), F.col("k"))
     want = df.select("k", F.row_number().over(w).alias("pos"),
                      F.sum("v").over(w.rowsBetween(W.unboundedPreceding, 0)).alias("cum"))
@@ -46,14 +46,6 @@ def test_global_row_number_and_running_sum_match_window(spark):
         sorted(map(tuple, want.collect()))
 
 
-def test_small_inputs_take_the_single_task_path_with_the_same_result(spark):
-    df = spark.createDataFrame(_values(300, 4), "k string, v decimal(15,2)")
-    small = {r["k"]: r["r"] for r in global_rank(df, "v", "r").collect()}
-    split = {r["k"]: r["r"] for r in global_rank(df, "v", "r", buckets=8,
-                                                 single_task_rows=None).collect()}
-    assert small == split
-
-
 def test_rank_of_empty_input(spark):
     df = spark.createDataFrame([], "k string, v double")
     assert global_rank(df, "v", "r").count() == 0
@@ -87,3 +79,25 @@ def test_components_match_union_find(spark):
     got = {r["node"]: r["component"] for r in connected_components(df, "a", "b").collect()}
     want = _union_find([(a, b) for a, b in edges if a != b])
     assert got == want
+
+
+def test_components_of_a_chain_and_of_many_small_graphs(spark):
+    chain = spark.createDataFrame([("4", "3"), ("6", "4"), ("7", "2"), ("7", "6")], "a string, b string")
+    got = sorted(map(tuple, connected_components(chain, "a", "b").collect()))
+    assert got == [(x, "2") for x in "23467"]
+    rng, edges, parent = random.Random(3), [], {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for g in range(300):
+        for _ in range(rng.randint(1, 7)):
+            a, b = (f"{g:03d}-{rng.randint(0, 7)}" for _ in range(2))
+            edges.append((a, b))
+            low, high = sorted((find(a), find(b)))
+            parent[high] = low
+    found = connected_components(spark.createDataFrame(edges, "a string, b string"), "a", "b").collect()
+    linked = {x for a, b in edges if a != b for x in (a, b)}
+    assert sorted(map(tuple, found)) == sorted((x, find(x)) for x in linked)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
@@ -107,3 +108,41 @@ def test_approval_streams_survive_restarts(spark, staged, scratch):
     assert _rows(alerts) == _rows(alerts_again)
     whole = jobs.stream_breach_alerts(spark, src, f"{scratch}/whole_alerts")
     assert _rows(alerts) == _rows(whole)
+
+
+def test_folders_are_read_once_and_late_files_count(spark, staged, scratch):
+    src, tables, feed_files, log_files = staged
+    _deliver(log_files, tables, "approval_log")
+    total = spark.read.parquet(f"{src}/approval_log.parquet").count()
+    counted = SA.stream_slo_compliance(spark, tables, f"{scratch}/slo").agg(F.sum("total_processes"))
+    assert counted.first()[0] == total
+    for part in (feed_files[-1:], feed_files[:-1]):  # the newest records arrive first
+        _deliver(part, tables, "invoice_feed")
+        volume = SF.stream_daily_feed_volume(spark, tables, f"{scratch}/volume")
+    assert volume.agg(F.sum("records")).first()[0] == spark.read.parquet(f"{src}/invoice_feed.parquet").count()
+
+
+def test_an_earlier_breach_that_arrives_late_alerts_once(spark, scratch):
+    from ledgerlens import schema as S
+
+    # Events made up for this test.
+    def event(logged, days):
+        row = dict.fromkeys(S.SOURCE_SCHEMAS["approval_log"].fieldNames())
+        row |= {"process_id": "P1", "submitted_date": datetime.date(2024, 1, 1), "days_to_approve": days,
+                "slo_target_days": 7, "logged_at": datetime.datetime(2024, 1, logged)}
+        return spark.createDataFrame([row], S.SOURCE_SCHEMAS["approval_log"])
+
+    target = f"{scratch}/late/approval_log.parquet"
+    event(20, 3).write.parquet(target)
+    assert SA.stream_breach_alerts(spark, f"{scratch}/late", f"{scratch}/out").count() == 0
+    event(10, 30).write.mode("append").parquet(target)
+    alerts = SA.stream_breach_alerts(spark, f"{scratch}/late", f"{scratch}/out").collect()
+    assert [(r.process_id, r.days_to_approve) for r in alerts] == [("P1", 30)]
+
+
+def test_a_replaced_file_is_read_afresh(spark, staged, scratch):
+    src, tables, *_ = staged
+    for rows in (200, 900):
+        spark.read.parquet(f"{src}/approval_log.parquet").limit(rows).coalesce(1).write.parquet(f"{scratch}/r{rows}")
+        shutil.copy(glob.glob(f"{scratch}/r{rows}/part-*")[0], f"{tables}/approval_log.parquet")
+        assert SA.stream_slo_compliance(spark, tables).agg(F.sum("total_processes")).first()[0] == rows

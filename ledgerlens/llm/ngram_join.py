@@ -195,7 +195,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify(n, percent), "a long, b long")
 
 
-def common_shingles(docs: DataFrame, n: int, sample_docs: int, least: int = 4) -> np.ndarray:
+def common_shingles(docs: DataFrame, n: int, sample_docs: int, least: int = 3) -> np.ndarray:
     """Shingles held by several different texts of a sample of at most about ``sample_docs`` rows."""
     total = docs.count()
     share = min(1.0, sample_docs / max(total, 1))
@@ -206,7 +206,7 @@ def common_shingles(docs: DataFrame, n: int, sample_docs: int, least: int = 4) -
     return np.append(np.sort(found.to_numpy(np.int64).view(np.uint64)), np.uint64(2**64 - 1))
 
 
-def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_docs: int = 5_000,
+def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_docs: int = 20_000,
                       block_rows: int = 4_096) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 

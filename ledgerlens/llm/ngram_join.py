@@ -108,7 +108,8 @@ def _sample_shingles(n: int):
 def _compare(percent: int, nearest_only: bool):
     """Pairs of one tile that may be similar enough; input is sorted by tile and size."""
     def tile_pairs(t: pa.Table) -> pa.RecordBatch:
-        node, size, label, block = (t.column(c).to_numpy() for c in ("node", "n_shingles", "component", "block"))
+        node, size, label, block, place = (t.column(c).to_numpy() for c in
+                                           ("node", "n_shingles", "component", "block", "place"))
         tile = np.stack([t.column(c).to_numpy() for c in ("shingle", "low", "high")])
         marks = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint64).reshape(-1, NARROW // 8)
         left, right, apart = [], [], []
@@ -121,7 +122,10 @@ def _compare(percent: int, nearest_only: bool):
             ask = (label[i] != label[j]) & ((tile[1, i] == tile[2, i]) | (block[i] != block[j]))
             a, b = i[ask], j[ask]
             differ = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1, dtype=np.int64)
-            ok = may_link(size[a], size[b], differ, percent)
+            # Similar sets also meet at the first shingle they share, and there nothing before it is shared.
+            rest = np.minimum(size[a] - place[a], size[b] - place[b])
+            ok = (may_link(size[a], size[b], differ, percent)
+                  & ((100 + percent) * rest >= percent * (size[a] + size[b])))
             left.append(a[ok])
             right.append(b[ok])
             apart.append(differ[ok])
@@ -228,12 +232,12 @@ def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_doc
         classes, ["set_key", "set_check", "n_shingles"]).select("doc_id", "node")
     nodes = full.join(classes.withColumnRenamed("node", "doc_id"),
                       ["doc_id", "set_key", "set_check", "n_shingles"], "left_semi")
-    rows = nodes.select(F.col("doc_id").alias("node"), F.explode("leading").alias("shingle"))
+    rows = nodes.select(F.col("doc_id").alias("node"), F.posexplode("leading").alias("place", "shingle"))
     shared = rows.groupBy("shingle").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_rows).cast("int")
     dealt = (rows.join(shared, "shingle").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("shingle", "node", "block", F.least("block", "other").alias("low"),
+             .select("shingle", "place", "node", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high"))
              .join(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "signature"), "node").checkpoint())
 
@@ -242,7 +246,7 @@ def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_doc
                     dealt.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
         return (labelled.repartition("shingle", "low", "high")
                 .sortWithinPartitions("shingle", "low", "high", "n_shingles")
-                .select("shingle", "low", "high", "node", "n_shingles", "signature", "block", "component")
+                .select("shingle", "low", "high", "place", "node", "n_shingles", "signature", "block", "component")
                 .mapInArrow(_compare(percent, nearest_only), "a long, b long, apart int"))
 
     closest = tiles(None, True).groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")

@@ -2,14 +2,14 @@
 
 Any key (a vendor, an invoice id) may hold a large share of all rows. A
 shuffle join sends every row of a key to one task, so such a key becomes one
-straggling task. ``salted_join`` finds the hot keys first and spreads their
-rows over several salts; the other side's rows for those keys are copied to
-every salt. Keys that are not hot keep salt 0, so they are not copied.
-
-The hot keys are those holding more than 1 / (2 * partitions) of the rows,
-so there are at most 2 * partitions of them: a proven bound, which is why
-that small table is broadcast. Finding them is one partial aggregate over
-the big side.
+straggling task. ``salted_join`` counts the rows per key once, then spreads
+the rows of hot keys over several salts; the other side's rows for those keys
+are copied to each of the key's salts.
+
+With P partitions, a key is hot when it holds more than 1 / (2P) of the rows,
+so there are fewer than 2P hot keys, which is why that small table is
+broadcast. A key gets salts in proportion to its share, fewer than 3P over all
+hot keys, so the copies never grow with the data or with P squared.
 """
 
 from __future__ import annotations
@@ -23,32 +23,35 @@ def _partitions(df: DataFrame) -> int:
 
 
 def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Non-NULL keys holding more than 1 / (2 * partitions) of the rows (at most 2 * partitions)."""
+    """Non-NULL keys holding more than 1 / (2P) of the non-NULL rows, with ``salts``, the tasks each needs.
+
+    The total comes from the counts per key, so ``df`` is read once.
+    """
     p = partitions or _partitions(df)
-    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") * (2 * p) > total).select(key)
+    total = counts.agg(F.sum("__n")).scalar()
+    return (counts.where(F.col("__n") * (2 * p) > total)
+            .select(key, F.ceil(F.col("__n") * p / total).cast("int").alias("salts")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int | None = None) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key``, spreading the rows of hot keys over ``salts`` tasks.
+                partitions: int | None = None) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key``, spreading the rows of hot keys over several tasks.
 
     ``how`` is one of inner, left, left_semi or left_anti, with ``big`` on the
     left. The result equals ``big.join(small, key, how)``. A big row's salt
-    comes from a hash of its values, so a recomputed task assigns the same
-    salts.
+    comes from its values and its partition, so a recomputed task assigns the
+    same salts and repeated rows spread too. Rows with a NULL key match
+    nothing and are spread over all tasks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    s = salts or _partitions(big)
-    hot = F.broadcast(hot_keys(big, key).withColumn("__hot", F.lit(True)))
-    big_salted = (big.join(hot, key, "left")
-                  .withColumn("__salt", F.when(F.col("__hot"), F.pmod(
-                      F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(s)).cast("int"))
-                      .otherwise(F.lit(0)))
-                  .drop("__hot"))
-    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(s - 1))).otherwise(F.array(F.lit(0)))
+    p = partitions or _partitions(big)
+    hot = F.broadcast(hot_keys(big, key, p).withColumnRenamed("salts", "__salts"))
+    spread = F.when(F.col(key).isNull(), F.lit(p)).otherwise(F.coalesce("__salts", F.lit(1)))
+    row = F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id())
+    big_salted = big.join(hot, key, "left").withColumn("__salt", F.pmod(row, spread).cast("int")).drop("__salts")
     small_salted = (small.join(hot, key, "left")
-                    .withColumn("__salt", F.explode(copies)).drop("__hot"))
+                    .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce("__salts", F.lit(1)) - 1)))
+                    .drop("__salts"))
     return big_salted.join(small_salted, [key, "__salt"], how).drop("__salt")

@@ -125,7 +125,7 @@ def discount_capture_rate(invoices: DataFrame, vendors: DataFrame,
         F.round(F.col("_early") * rate, 2).cast(S.MONEY_SUM).alias("discount_taken"))
 
 
-def _as_date(value: dt.date | str) -> dt.date:
+def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
@@ -136,7 +136,7 @@ def _month_end(day: dt.date) -> dt.date:
 
 def month_end_bounds(start: dt.date | str, end: dt.date | str) -> tuple[dt.date, dt.date]:
     """The first and last month-end dates within [start, end]."""
-    s, e = _as_date(start), _as_date(end)
+    s, e = as_date(start), as_date(end)
     first = _month_end(s)
     last = _month_end(e)
     if last > e:
@@ -144,7 +144,7 @@ def month_end_bounds(start: dt.date | str, end: dt.date | str) -> tuple[dt.date,
     return first, last
 
 
-def _months(first: dt.date, last: dt.date) -> Column:
+def calendar_months(first: dt.date, last: dt.date) -> Column:
     """First days of the months from ``first`` to ``last``; empty if there are none."""
     if first > last:
         return F.array().cast("array<date>")
@@ -154,7 +154,7 @@ def _months(first: dt.date, last: dt.date) -> Column:
 def month_ends(spark, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """One row per month-end date within [start, end]; size set by the range."""
     first, last = month_end_bounds(start, end)
-    return (spark.range(1).select(F.explode(_months(first, last)).alias("m"))
+    return (spark.range(1).select(F.explode(calendar_months(first, last)).alias("m"))
             .select(F.last_day("m").alias("month_end")))
 
 
@@ -345,7 +345,7 @@ def days_payable_outstanding(invoices: DataFrame, start: dt.date | str,
                     F.sum(F.when(~F.col("carried"), F.col("p"))).alias("purchases")))
     regions = changes.select(F.col("region").alias("_r")).distinct()
     lo, hi = month_end_bounds(start, end)
-    grid = regions.select("_r", F.explode(_months(lo, hi)).alias("_m")).select(
+    grid = regions.select("_r", F.explode(calendar_months(lo, hi)).alias("_m")).select(
         "_r", F.last_day("_m").alias("_d"))
     joined = (grid.join(changes, F.col("_r").eqNullSafe(F.col("region"))
                         & (F.col("_d") == F.col("month_end")), "left")

@@ -19,6 +19,7 @@ from ledgerlens.plans import anomalies as A
 from ledgerlens.plans import feed as FD
 from ledgerlens.plans import governance as G
 from ledgerlens.plans import insights as I
+from ledgerlens.plans import lifecycle as LC
 from ledgerlens.plans import loads as L
 from ledgerlens.plans import models as M
 from ledgerlens.plans import reports as R
@@ -27,6 +28,7 @@ from ledgerlens.session import job_dir
 from ledgerlens.streaming import approvals as ST_APPROVALS
 from ledgerlens.streaming import feed as ST_FEED
 from ledgerlens.sources import (
+    read_approval_invoices,
     read_approval_log,
     read_invoice_feed,
     read_invoices,
@@ -446,6 +448,60 @@ def merge_invoice_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_table(merged, f"{out}/invoices_merged").select(*merged.columns)
 
 
+# Invoices, their approvals and their payments.
+
+def _approval_sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (read_invoices(spark, tables_dir), read_approval_invoices(spark, tables_dir),
+            read_approval_log(spark, tables_dir))
+
+
+def load_invoice_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each invoice's dates from issue to payment and the days between; return the table."""
+    out = _out(spark, out_dir, tables_dir, "load_invoice_lifecycle")
+    return write_table(LC.invoice_lifecycle(*_approval_sources(spark, tables_dir)), f"{out}/invoice_lifecycle")
+
+
+def payments_without_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments never submitted for approval, still waiting for it, or made before it."""
+    return LC.payments_without_approval(*_approval_sources(spark, tables_dir))
+
+
+def late_payment_root_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late payments per platform by whether the invoice's approval met its SLO."""
+    return LC.late_payment_root_cause(*_approval_sources(spark, tables_dir))
+
+
+def approval_sla_by_vendor_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval SLO compliance by the vendor category of the approved invoices."""
+    return LC.approval_sla_by_vendor_segment(
+        read_approval_log(spark, tables_dir), read_approval_invoices(spark, tables_dir),
+        read_invoices(spark, tables_dir), read_vendor_master(spark, tables_dir))
+
+
+def payables_rollforward(spark: SparkSession, tables_dir: str, start: dt.date | str,
+                         end: dt.date | str) -> DataFrame:
+    """Opening payables, invoices, payments and closing payables per region and month."""
+    return LC.payables_rollforward(read_invoices(spark, tables_dir), start, end)
+
+
+def spend_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write paid spend with every subtotal by quarter, region and vendor category; return the table."""
+    out = _out(spark, out_dir, tables_dir, "spend_cube")
+    return write_table(LC.spend_cube(read_invoices(spark, tables_dir), read_vendor_master(spark, tables_dir)),
+                       f"{out}/spend_cube")
+
+
+def vendor_movement_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in invoice value by vendor movement."""
+    return LC.vendor_movement_bridge(read_invoices(spark, tables_dir))
+
+
+def invoice_change_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the invoice load and list what its accepted versions change in the snapshot."""
+    out = _out(spark, out_dir, tables_dir, "invoice_change_audit")
+    return LC.invoice_change_audit(read_invoices(spark, tables_dir), load_invoice_fact(spark, tables_dir, out))
+
+
 REPORT_PACK = (
     "invoice_aging", "slo_compliance", "monthly_volume_bridge", "vendor_spend_concentration",
     "platform_exception_rate", "slo_breach_root_cause", "cumulative_spend", "payment_behaviour",

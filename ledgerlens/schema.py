@@ -99,11 +99,18 @@ APPROVAL_LOG = T.StructType([
     T.StructField("logged_at", T.TimestampType()),
 ])
 
+# The invoices each approval process covers.
+APPROVAL_INVOICES = T.StructType([
+    T.StructField("process_id", T.StringType()),
+    T.StructField("invoice_id", T.StringType()),
+])
+
 SOURCE_SCHEMAS = {
     "vendor_master": VENDOR_MASTER,
     "invoices": INVOICES,
     "invoice_feed": INVOICE_FEED,
     "approval_log": APPROVAL_LOG,
+    "approval_invoices": APPROVAL_INVOICES,
 }
 
 # Star schema targets.

@@ -1,6 +1,7 @@
 """Readers for the raw source tables and the feed folder."""
 
 from ledgerlens.sources.tables import (
+    read_approval_invoices,
     read_approval_log,
     read_invoice_feed,
     read_invoices,
@@ -12,6 +13,7 @@ from ledgerlens.sources.tables import (
 )
 
 __all__ = [
+    "read_approval_invoices",
     "read_approval_log",
     "read_invoice_feed",
     "read_invoices",

@@ -68,6 +68,10 @@ def read_approval_log(spark: SparkSession, tables_dir: str,
                        S.APPROVAL_DEFAULTS if with_defaults else None)
 
 
+def read_approval_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_source(spark, tables_dir, "approval_invoices")
+
+
 def _status(spark: SparkSession, path: str):
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where)

@@ -18,7 +18,7 @@ import pytest
 from ledgerlens.plans import jobs, sql_statements
 
 PARAMS = {"as_of": "2025-01-01", "start": "2021-01-01", "end": "2024-12-31"}
-SOURCES = ["vendor_master", "invoices", "invoice_feed", "approval_log"]
+SOURCES = ["vendor_master", "invoices", "invoice_feed", "approval_log", "approval_invoices"]
 FOLDERS = ["odd", "sf0.001"]
 
 

@@ -15,4 +15,4 @@ Layout:
 - ``streaming``  Structured Streaming versions of the feed and log jobs
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -68,8 +68,10 @@ def period_rollup(df: DataFrame, date_col: str, grain: str, keys: Sequence[str],
 
 def period_over_period(df: DataFrame, period: str, measures: Sequence[str],
                        keys: Sequence[str] = (), prefix: str = "prev_") -> DataFrame:
-    """Add the previous period's value of each measure.
+    """Add each measure's previous value, ``<measure>_change`` and ``<measure>_change_pct``.
 
+    The percentage is rounded half away from zero to 1 decimal, and NULL when
+    the previous value is 0 or missing.
     "Previous" is the preceding row in period order within ``keys`` (the
     previous period that has data; gaps are not filled). A NULL period sorts
     first. The input must already be one row per key and period, which keeps
@@ -79,6 +81,8 @@ def period_over_period(df: DataFrame, period: str, measures: Sequence[str],
     out = df
     for m in measures:
         out = out.withColumn(f"{prefix}{m}", F.lag(m).over(w))
+        change, before = F.col(m) - F.col(f"{prefix}{m}"), F.col(f"{prefix}{m}")
+        out = out.withColumns({f"{m}_change": change, f"{m}_change_pct": ratio_pct(change, before, 1)})
     return out
 
 

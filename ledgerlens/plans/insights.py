@@ -515,14 +515,12 @@ def monthly_volume_bridge_filled(invoices: DataFrame) -> DataFrame:
     filled = (calendar.join(monthly, "month", "left")
               .withColumn("invoice_count", F.coalesce(F.col("_n"), F.lit(0)).cast("long")))
     lagged = period_over_period(filled, "month", ["invoice_count", "total_amount"])
-    change = F.col("invoice_count") - F.col("prev_invoice_count")
-    prev = F.col("prev_invoice_count")
     return lagged.select(
         "month", "invoice_count", "total_amount",
-        prev.alias("prev_month_count"),
+        F.col("prev_invoice_count").alias("prev_month_count"),
         F.col("prev_total_amount").alias("prev_month_amount"),
-        change.alias("count_change"),
-        F.when(prev != 0, round_half_up(F.lit(100.0) * change / prev, 1)).alias("pct_change"))
+        F.col("invoice_count_change").alias("count_change"),
+        F.col("invoice_count_change_pct").alias("pct_change"))
 
 
 def volume_value_bridge(invoices: DataFrame) -> DataFrame:
@@ -537,8 +535,7 @@ def volume_value_bridge(invoices: DataFrame) -> DataFrame:
     a, pa = F.col("_avg"), F.col("prev__avg")
     return lagged.select(
         "month", "invoice_count", "total_amount",
-        (F.col("total_amount") - F.col("prev_total_amount")).cast("decimal(26,2)")
-        .alias("amount_change"),
+        F.col("total_amount_change").cast("decimal(26,2)").alias("amount_change"),
         ((n - pn).cast("double") * pa).alias("volume_effect"),
         (n.cast("double") * (a - pa)).alias("value_effect"))
 
@@ -616,10 +613,9 @@ def monthly_paid_spend_by_region(invoices: DataFrame) -> DataFrame:
                .groupBy("region", month_start("invoice_date").alias("month"))
                .agg(F.sum("amount_usd").cast(S.MONEY_SUM).alias("spend")))
     lagged = period_over_period(monthly, "month", ["spend"], keys=["region"])
-    change = F.col("spend") - F.col("prev_spend")
     return lagged.select("region", "month", "spend", "prev_spend",
-                         change.cast("decimal(26,2)").alias("spend_change"),
-                         ratio_pct(change, F.col("prev_spend"), 1).alias("pct_change"))
+                         F.col("spend_change").cast("decimal(26,2)").alias("spend_change"),
+                         F.col("spend_change_pct").alias("pct_change"))
 
 
 def slo_compliance_trend(approvals: DataFrame) -> DataFrame:
@@ -630,8 +626,7 @@ def slo_compliance_trend(approvals: DataFrame) -> DataFrame:
     return lagged.select(
         "region", "month", "slo_compliance_pct",
         F.col("prev_slo_compliance_pct").alias("prev_compliance_pct"),
-        F.round(F.col("slo_compliance_pct") - F.col("prev_slo_compliance_pct"), 1)
-        .alias("change_pts"))
+        F.round("slo_compliance_pct_change", 1).alias("change_pts"))
 
 
 def platform_exception_trend(invoices: DataFrame) -> DataFrame:
@@ -646,6 +641,5 @@ def platform_exception_trend(invoices: DataFrame) -> DataFrame:
     return lagged.select(
         "platform", "month", "total_invoices", "exceptions", "exception_rate_pct",
         F.col("prev_exception_rate_pct").alias("prev_rate_pct"),
-        F.round(F.col("exception_rate_pct") - F.col("prev_exception_rate_pct"), 1)
-        .alias("change_pts"))
+        F.round("exception_rate_pct_change", 1).alias("change_pts"))
 

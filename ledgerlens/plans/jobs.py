@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.quality import RowsRejected
 from ledgerlens.plans import anomalies as A
 from ledgerlens.plans import feed as FD
 from ledgerlens.plans import governance as G
@@ -319,12 +318,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def _strict_check(table: str, rejected: DataFrame) -> None:
-    """Raise ``RowsRejected`` listing the reasons when a strict load rejects rows."""
-    bad = rejected.groupBy("reason").count().collect()
-    if bad:
-        detail = ", ".join(f"{r['reason']}={r['count']}" for r in sorted(bad))
-        raise RowsRejected(f"{table}: rejected rows ({detail})")
+def _load_options(path: str, strict: bool) -> dict:
+    """Check the rows once, keep them beside the target table, and stop on rejected rows if ``strict``."""
+    return {"on_error": "raise" if strict else "quarantine",
+            "store": lambda checked: write_table(checked, f"{path}_checked")}
 
 
 def conform_invoice_feed_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,9 +334,8 @@ def load_vendor_dimension(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Write the vendor dimension and its quarantine; return the written dimension."""
     out = _out(spark, out_dir, tables_dir, "load_vendor_dimension")
     accepted, rejected = L.vendor_dimension(read_vendor_master(spark, tables_dir,
-                                                               with_defaults=True))
-    if strict:
-        _strict_check("dim_vendor", rejected)
+                                                               with_defaults=True),
+                                            **_load_options(f"{out}/dim_vendor", strict))
     write_table(rejected, f"{out}/dim_vendor_quarantine")
     return write_table(accepted, f"{out}/dim_vendor")
 
@@ -356,9 +352,7 @@ def load_invoice_fact(spark: SparkSession, tables_dir: str, out_dir: str | None
     if vendors is None:
         vendors = load_vendor_dimension(spark, tables_dir, out, strict=strict)
     accepted, rejected = L.invoice_fact(read_invoice_feed(spark, tables_dir),
-                                        vendors.select("vendor_id"))
-    if strict:
-        _strict_check("fact_invoice", rejected)
+                                        vendors.select("vendor_id"), **_load_options(f"{out}/fact_invoice", strict))
     write_table(rejected, f"{out}/fact_invoice_quarantine")
     fact = write_table(accepted, f"{out}/fact_invoice",
                        ["status"] if partition_by_status else None)
@@ -378,9 +372,8 @@ def load_approval_fact(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write the SLO fact and its quarantine; return the written fact."""
     out = _out(spark, out_dir, tables_dir, "load_approval_fact")
     accepted, rejected = L.approval_fact(read_approval_log(spark, tables_dir,
-                                                           with_defaults=True))
-    if strict:
-        _strict_check("fact_slo_log", rejected)
+                                                           with_defaults=True),
+                                         **_load_options(f"{out}/fact_slo_log", strict))
     write_table(rejected, f"{out}/fact_slo_log_quarantine")
     return write_table(accepted, f"{out}/fact_slo_log")
 

@@ -108,13 +108,12 @@ def monthly_volume_bridge(invoices: DataFrame) -> DataFrame:
     """
     monthly = period_over_period(monthly_volume(invoices), "month",
                                  ["invoice_count", "total_amount"])
-    change = F.col("invoice_count") - F.col("prev_invoice_count")
     return (monthly.select(
         "month", "invoice_count", "total_amount",
         F.col("prev_invoice_count").alias("prev_month_count"),
         F.col("prev_total_amount").alias("prev_month_amount"),
-        change.alias("count_change"),
-        round_half_up(F.lit(100.0) * change / F.col("prev_invoice_count"), 1).alias("pct_change"))
+        F.col("invoice_count_change").alias("count_change"),
+        F.col("invoice_count_change_pct").alias("pct_change"))
         .orderBy(F.col("month").asc_nulls_first()))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens.functions import is_open, strict_amount
+from ledgerlens.operators.skew import salted_join
 from ledgerlens.operators.versions import latest_per_key
 from ledgerlens.plans import loads as L
 from ledgerlens.session import job_dir
@@ -105,17 +106,19 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     invoice, accepted or not, so an older record arriving late never
     replaces a newer one; ``fact_invoice`` holds the same invoices converted
     and checked, with an ``accepted`` flag, so a rejected newer version
-    removes the invoice from the fact. A micro-batch rewrites only the
+    removes the invoice from the fact. Vendors are checked when the fact is
+    read, so a changed vendor master also reaches invoices that no later
+    record touches. A micro-batch rewrites only the
     buckets it touches: it writes their new contents to a staging folder,
     appends its rejects to ``quarantine``, then swaps the staged buckets
-    in. A batch replayed after a stop reuses its committed staging copy, or
+    in. The next batch reuses the staging folder. A batch replayed after a stop reuses its committed staging copy, or
     recomputes it from tables it has not yet changed. ``buckets`` must stay
     the same for the life of a table; size it so one bucket is a modest
     share of the table (thousands at large scale).
     """
     out = out_dir or job_dir(spark, "stream_invoice_feed_ingest", tables_dir, source_version(spark, tables_dir, "invoice_feed"))
     versions_dir, fact_dir = f"{out}/versions", f"{out}/fact_invoice"
-    staging_dir, quarantine_dir = f"{out}/staging", f"{out}/quarantine"
+    stage, quarantine_dir = f"{out}/staging", f"{out}/quarantine"
     vendors_accepted, _ = L.vendor_dimension(read_vendor_master(spark, tables_dir,
                                                                 with_defaults=True))
     vendor_path = f"{out}/dim_vendor"
@@ -128,7 +131,12 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
                 .select("record_id", F.col("raw_invoice_id").alias("invoice_id"),
                         F.explode("reasons").alias("reason")))
 
-    def stage_batch(batch: DataFrame, batch_id: int, stage: str) -> None:
+    def is_staged(batch_id: int) -> bool:
+        return all(committed(spark, f"{stage}/{name}")
+                   and not spark.read.parquet(f"{stage}/{name}").where(F.col("batch_id") == batch_id).isEmpty()
+                   for name in ("versions", "fact"))
+
+    def stage_batch(batch: DataFrame, batch_id: int) -> None:
         known = spark.read.parquet(vendor_path)
         newest = (latest_per_key(batch.where(F.col("invoice_id").isNotNull()), ["invoice_id"],
                                  [F.col(c) for c in VERSION])
@@ -140,25 +148,25 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
                    .where(F.col("bucket").isin(touched)))
             merged = latest_per_key(old.select(*newest.columns).unionByName(newest),
                                     ["invoice_id"], [F.col(c) for c in VERSION])
-        merged.write.mode("overwrite").parquet(f"{stage}/versions")
-        staged = spark.read.parquet(f"{stage}/versions")
+        merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{stage}/versions")
+        staged = spark.read.parquet(f"{stage}/versions").drop("batch_id")
         checked = L.invoice_fact_checks(staged.drop("bucket"), known).withColumn(
             "bucket", _bucket(buckets)).persist()
         batch_rejects = rejects(checked.join(newest.select("record_id"), "record_id",
                                              "left_semi"))
         unkeyed = rejects(L.invoice_fact_checks(batch.where(F.col("invoice_id").isNull()), known))
         write_batch(batch_rejects.unionByName(unkeyed), quarantine_dir, batch_id)
-        (checked.select(*S.INVOICE_COLUMNS, (F.size("reasons") == 0).alias("accepted"), "bucket")
+        valid = F.size(F.array_remove("reasons", "orphan_vendor")) == 0
+        (checked.select(*S.INVOICE_COLUMNS, valid.alias("accepted"), "bucket", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").parquet(f"{stage}/fact"))
         checked.unpersist()
         newest.unpersist()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{staging_dir}/batch_id={batch_id}"
-        if not (committed(spark, f"{stage}/versions") and committed(spark, f"{stage}/fact")):
-            stage_batch(batch, batch_id, stage)
+        if not is_staged(batch_id):
+            stage_batch(batch, batch_id)
         for name, target in (("versions", versions_dir), ("fact", fact_dir)):
-            (spark.read.parquet(f"{stage}/{name}").write.mode("overwrite")
+            (spark.read.parquet(f"{stage}/{name}").drop("batch_id").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
 
     query = (feed.writeStream.foreachBatch(sink)
@@ -167,5 +175,6 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     run_available(query)
     if not path_exists(spark, fact_dir):
         return spark.createDataFrame([], S.INVOICES)
-    return (spark.read.parquet(fact_dir).where(F.col("accepted"))
-            .select(*S.INVOICE_COLUMNS))
+    known = vendors_accepted.select("vendor_id", F.lit(True).alias("known"))
+    return (salted_join(spark.read.parquet(fact_dir).where(F.col("accepted")), known, "vendor_id", "left")
+            .where("vendor_id is null or known").select(*S.INVOICE_COLUMNS))

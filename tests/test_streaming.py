@@ -146,3 +146,16 @@ def test_a_replaced_file_is_read_afresh(spark, staged, scratch):
         spark.read.parquet(f"{src}/approval_log.parquet").limit(rows).coalesce(1).write.parquet(f"{scratch}/r{rows}")
         shutil.copy(glob.glob(f"{scratch}/r{rows}/part-*")[0], f"{tables}/approval_log.parquet")
         assert SA.stream_slo_compliance(spark, tables).agg(F.sum("total_processes")).first()[0] == rows
+
+
+def test_ingest_follows_a_changed_vendor_master(spark, staged, scratch):
+    src, tables, feed_files, _ = staged
+    _deliver(feed_files, tables, "invoice_feed")
+    before = SF.stream_invoice_feed_ingest(spark, tables, f"{scratch}/ingest").count()
+    master = spark.read.parquet(f"{src}/vendor_master.parquet").where("crc32(vendor_id) % 2 = 0")
+    master.coalesce(1).write.parquet(f"{scratch}/fewer")
+    shutil.copy(glob.glob(f"{scratch}/fewer/part-*")[0], f"{tables}/vendor_master.parquet")
+    after = SF.stream_invoice_feed_ingest(spark, tables, f"{scratch}/ingest")
+    want, _ = L.invoice_fact(read_invoice_feed(spark, src), L.vendor_dimension(master)[0].select("vendor_id"))
+    assert _rows(after) == _rows(want)
+    assert after.count() < before

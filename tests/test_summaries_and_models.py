@@ -162,7 +162,7 @@ def test_payment_run_forecast_matches_brute_force(spark, data_root):
             late[r["vendor_id"]].append((r["paid_date"] - r["due_date"]).days)
     overall = median([(r["paid_date"] - r["due_date"]).days for r in paid])
     monday = as_of - dt.timedelta(days=as_of.weekday())
-    weeks = defaultdict(lambda: [0, Decimal("0.00")])
+    weeks = {monday + dt.timedelta(days=7 * i): [0, Decimal("0.00")] for i in range(13)}
     for r in inv:
         if r["status"] is None or r["status"] in ("Paid", "Rejected") or r["due_date"] is None:
             continue
@@ -174,4 +174,4 @@ def test_payment_run_forecast_matches_brute_force(spark, data_root):
             weeks[week][1] += r["amount_usd"] or Decimal("0.00")
     got = {r["week_start"]: [r["invoices"], r["expected_payments"]]
            for r in jobs.payment_run_forecast(spark, tables, as_of=as_of).collect()}
-    assert got == dict(weeks)
+    assert got == weeks

@@ -10,10 +10,11 @@ once. The tree is never built whole:
    a group, so they travel as one slice of word fingerprints.
 2. Groups that lie within one document cannot repeat across documents and are
    dropped before any text is cut up.
-3. A group too large for one task's memory gets longer prefixes: its suffixes
-   are dealt out one by one under their full length.
-4. Each group's subtree is built in sorted order with the shared length of
-   neighbours. Nodes that reach ``length`` words are repeats; the smallest
+3. A group too large for one task's memory gets prefixes as long as its
+   suffixes, so every leaf is a group of its own. The smallest document of a
+   leaf is a partial aggregate, and no task receives all copies of a passage.
+4. Every other group's subtree is built in sorted order with the shared length
+   of neighbours. Nodes that reach ``length`` words are repeats; the smallest
    document below such a node keeps its words.
 
 Rows arrive sorted by document, so a task holds only suffixes it has not seen
@@ -30,11 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import text as tx
+from ledgerlens.operators.skew import salted_join
+from ledgerlens.session import ensure_checkpoint_dir
 
 _RUNS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("prefix", pa.int64()),
                    ("start", pa.int32()), ("suffixes", pa.int32())])
 _SLICES = pa.schema([("prefix", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()),
                      ("start", pa.int32()), ("words", pa.binary())])
+_LEAVES = pa.schema([("leaf", pa.int64()), ("check", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()),
+                     ("start", pa.int32())])
 _REPEATS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -74,25 +79,30 @@ def _emit_runs(length: int, prefix: int):
 
 def _cut_slices(length: int):
     """Slices of 32-bit word fingerprints for the runs listed beside each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i, raw in enumerate(tx.texts(b.column("text"))):
+                short = (_words(raw) >> np.uint64(32)).astype("<u4")
+                runs = b.column("runs")[i].as_py()
+                n = len(runs)
+                yield tx.batch(_SLICES, [r["prefix"] for r in runs],
+                               pa.array([b.column("doc_id")[i].as_py()] * n, pa.int64()),
+                               [b.column("text_key")[i].as_py()] * n, [r["start"] for r in runs],
+                               [short[r["start"]:r["start"] + r["suffixes"] + length - 1].tobytes() for r in runs])
+    return run
+
+
+def _cut_leaves(length: int):
+    """Two fingerprints of every whole suffix in the runs listed beside each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i, raw in enumerate(tx.texts(b.column("text"))):
                 words = _words(raw)
-                short = (words >> np.uint64(32)).astype("<u4")
-                full = tx.gram_hashes(words, length)
-                keys, starts, slices = [], [], []
-                for r in b.column("runs")[i].as_py():
-                    first, count = r["start"], r["suffixes"]
-                    if first + count > len(full):
-                        continue
-                    for at in range(first, first + count) if r["large"] else [first]:
-                        size = length if r["large"] else count + length - 1
-                        keys.append(int(tx.signed(full[at:at + 1])[0]) if r["large"] else r["prefix"])
-                        starts.append(at)
-                        slices.append(short[at:at + size].tobytes())
-                n = len(keys)
-                yield tx.batch(_SLICES, keys, pa.array([b.column("doc_id")[i].as_py()] * n, pa.int64()),
-                               [b.column("text_key")[i].as_py()] * n, starts, slices)
+                at = np.concatenate([np.arange(r["start"], r["start"] + r["suffixes"]) for r in b.column("runs")[i].as_py()])
+                of = pa.array(np.full(len(at), i))
+                yield tx.batch(_LEAVES, tx.signed(tx.gram_hashes(words, length)[at]),
+                               tx.signed(tx.gram_hashes(tx.mix(words), length)[at]), b.column("doc_id").take(of),
+                               b.column("text_key").take(of), at.astype(np.int32))
     return run
 
 
@@ -148,17 +158,31 @@ def _build_subtrees(length: int):
 
 def repeated_passages(texts: DataFrame, length: int = 50, prefix: int = 10, group_rows: int = 20_000) -> DataFrame:
     """Word ranges (start, end) of ``texts`` (doc_id, text_key, text) that a smaller doc_id also has."""
+    ensure_checkpoint_dir(texts.sparkSession)
     runs = (texts.mapInArrow(_emit_runs(length, prefix),
                              "doc_id long, text_key long, prefix long, start int, suffixes int"))
     groups = (runs.groupBy("prefix").agg(F.count("*").alias("rows"), F.min("doc_id").alias("low"),
                                          F.max("doc_id").alias("high"))
-              .where("low < high").select("prefix", (F.col("rows") > group_rows).alias("large")))
-    wanted = (runs.join(groups, "prefix").groupBy("doc_id", "text_key")
-              .agg(F.collect_set(F.struct("prefix", "start", "suffixes", "large")).alias("runs")))
-    slices = (texts.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "runs")
-              .mapInArrow(_cut_slices(length), "prefix long, doc_id long, text_key long, start int, words binary"))
-    return (slices.repartition("prefix").sortWithinPartitions("prefix", "doc_id")
-            .mapInArrow(_build_subtrees(length), "doc_id long, text_key long, start int, end int"))
+              .where("low < high").select("prefix", (F.col("rows") > group_rows).alias("large")).checkpoint())
+
+    def with_runs(chosen: DataFrame) -> DataFrame:
+        wanted = (runs.join(chosen.select("prefix"), "prefix").groupBy("doc_id", "text_key")
+                  .agg(F.collect_set(F.struct("prefix", "start", "suffixes")).alias("runs")))
+        return texts.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "runs")
+
+    slices = with_runs(groups.where("not large")).mapInArrow(
+        _cut_slices(length), "prefix long, doc_id long, text_key long, start int, words binary")
+    repeats = (slices.repartition("prefix").sortWithinPartitions("prefix", "doc_id")
+               .mapInArrow(_build_subtrees(length), "doc_id long, text_key long, start int, end int"))
+    large = groups.where("large")
+    if large.isEmpty():
+        return repeats
+    leaves = with_runs(large).mapInArrow(
+        _cut_leaves(length), "leaf long, check long, doc_id long, text_key long, start int").checkpoint()
+    first = (leaves.groupBy("leaf", F.col("check").alias("of_check"))
+             .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high"))
+    return repeats.unionByName(salted_join(leaves, first, "leaf").where("check = of_check and doc_id > low")
+                               .select("doc_id", "text_key", "start", (F.col("start") + length).alias("end")))
 
 
 def cut_words(raw: np.ndarray, ranges: list[tuple[int, int]]) -> tuple[bytes, int, int]:

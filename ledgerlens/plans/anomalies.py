@@ -65,36 +65,41 @@ def approval_outliers(approvals: DataFrame, sigmas: int = 3) -> DataFrame:
                     "group_stddev"))
 
 
-BUCKET_DAYS = 8
+#: Dates are compared within buckets of 2 ** 3 = 8 days.
+BUCKET_BITS = 3
 
 
 def duplicate_payment_candidates(invoices: DataFrame, max_days: int = 7) -> DataFrame:
     """Pairs of invoices that look like one bill entered twice.
 
     Same vendor, same non-zero amount, invoice dates at most ``max_days``
-    apart, different ids, neither Rejected. Dates are cut into buckets wider
-    than ``max_days``; each row meets the other side's rows of its own and
-    the two neighbouring buckets through an equi-join, so only invoices
-    close in time are ever compared.
+    apart, different ids, neither Rejected. Only amounts that a vendor billed
+    more than once are looked at further. Their dates are cut into buckets
+    wider than ``max_days``, so the later invoice of a pair lies in the
+    earlier one's bucket or the next: each invoice meets two buckets through
+    an equi-join, and only invoices close in time are ever compared.
     """
-    assert BUCKET_DAYS > max_days
-    rows = invoices.where(
+    assert 2 ** BUCKET_BITS > max_days
+    # A day that is never null needs no further filter, so both sides of the join share one scan.
+    bill = ["vendor_id", "amount_usd"]
+    rows = (invoices.where(
         F.col("invoice_id").isNotNull() & F.col("vendor_id").isNotNull()
         & F.col("invoice_date").isNotNull() & F.col("amount_usd").isNotNull()
         & (F.col("amount_usd") != 0)
         & F.coalesce(F.col("status") != "Rejected", F.lit(True)))
-    day = F.datediff(F.col("invoice_date"), F.lit("1970-01-01").cast("date"))
-    left = rows.select(F.col("invoice_id").alias("invoice_id_a"), "vendor_id", "amount_usd",
-                       day.alias("day_a"), F.floor(day / BUCKET_DAYS).alias("bucket"))
-    right = rows.select(F.col("invoice_id").alias("invoice_id_b"), "vendor_id", "amount_usd",
-                        day.alias("day_b"),
-                        F.explode(F.array(*[F.floor(day / BUCKET_DAYS) + k for k in (-1, 0, 1)]))
-                        .alias("bucket"))
-    apart = F.abs(F.col("day_a") - F.col("day_b"))
-    pairs = (left.join(right, ["vendor_id", "amount_usd", "bucket"])
-             .where((F.col("invoice_id_a") < F.col("invoice_id_b")) & (apart <= max_days))
-             .select("invoice_id_a", "invoice_id_b", "vendor_id", "amount_usd",
-                     apart.cast("int").alias("days_apart")))
+        .select("invoice_id", *bill,
+                F.coalesce(F.unix_date("invoice_date"), F.lit(0)).alias("day")))
+    several = rows.groupBy(*bill).count().where("count > 1").select(*bill)
+    rows = rows.distinct().join(several, bill, "left_semi")
+    bucket = F.shiftright("day", BUCKET_BITS)
+    earlier = rows.select(F.col("invoice_id").alias("id_a"), *bill, F.col("day").alias("day_a"), bucket.alias("bucket"))
+    later = rows.select(F.col("invoice_id").alias("id_b"), *bill, F.col("day").alias("day_b"),
+                        F.explode(F.array(bucket - 1, bucket)).alias("bucket"))
+    apart = F.col("day_b") - F.col("day_a")
+    pairs = (earlier.join(later, [*bill, "bucket"])
+             .where((F.col("id_a") != F.col("id_b")) & apart.between(0, max_days))
+             .select(F.least("id_a", "id_b").alias("invoice_id_a"), F.greatest("id_a", "id_b").alias("invoice_id_b"),
+                     *bill, apart.alias("days_apart")))
     pick = F.min_by(F.struct("vendor_id", "amount_usd"),
                     F.struct("days_apart", "vendor_id", "amount_usd"))
     return (pairs.groupBy("invoice_id_a", "invoice_id_b")

@@ -39,8 +39,16 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return url_filter.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+    """Allow or block every page by its URL, learning from the pages whose document is labelled poor or toxic.
+
+    The last number in a page's path is the id of its document.
+    """
+    pages = _table(spark, tables_dir, "pages")
+    document = F.regexp_extract(url_filter.url_parts()[1], r"(\d+)\D*$", 1).try_cast("long")
+    labels = (_table(spark, tables_dir, "labels").groupBy("doc_id")
+              .agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")).where("unwanted is not null"))
+    labelled = pages.select("url", document.alias("doc_id")).join(labels, "doc_id")
+    return url_filter.judge(pages, URL_RULES, labelled)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

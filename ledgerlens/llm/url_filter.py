@@ -1,9 +1,10 @@
-"""URL filtering by host and path lists, extended by association rules mined from them.
+"""URL filtering by host and path lists, extended by association rules mined from labelled URLs.
 
-Listed rules decide the URLs they cover. Those decisions are labels: Spark's
-FP-growth finds combinations of URL tokens that go with ``block`` often enough
-(support) and almost always (confidence), and these rules judge the URLs that
-no listed rule covers.
+Listed rules decide the URLs they cover. For all others, Spark's FP-growth
+finds combinations of URL tokens that go with unwanted pages often enough
+(support) and almost always (confidence). What is unwanted comes from labels of
+the pages themselves: the lists' own decisions would only teach the tokens that
+the lists test, such as a top-level domain, and block every page that has them.
 """
 
 from __future__ import annotations
@@ -42,14 +43,14 @@ def mine(labelled: DataFrame, min_support: float, min_confidence: float) -> Data
             .select(F.array_sort("antecedent").alias("antecedent"), "confidence", "support"))
 
 
-def judge(pages: DataFrame, rules: dict[str, str], min_support: float = 0.02,
+def judge(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, min_support: float = 0.02,
           min_confidence: float = 0.9) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``mined`` (the deciding token set) per row.
 
     ``rules`` maps ``host/path`` to allow or block: a rule covers its host and
     all subdomains where the path starts with the rule's, and the longest one
-    wins. Elsewhere a page is blocked if a mined rule's tokens are all in its
-    URL, else allowed. Null and malformed URLs have no tokens and are allowed.
+    wins. Elsewhere a page is blocked if all tokens of a rule mined from
+    ``labelled`` (``url``, and ``unwanted`` as a boolean) are in its URL, else allowed. Null and malformed URLs have no tokens and are allowed.
     """
     host, path = url_parts()
     longest_first = sorted(rules, key=lambda r: (-len(r), r))
@@ -57,9 +58,9 @@ def judge(pages: DataFrame, rules: dict[str, str], min_support: float = 0.02,
     urls = (pages.select("page_id", host.alias("host"), path.alias("path"))
             .withColumn("rule", pick(str).cast("string")).withColumn("listed", pick(rules.get).cast("string"))
             .withColumn("tokens", tokens()))
-    blocked = F.when(F.col("listed") == "block", F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
-    found = mine(urls.where("listed is not null").select(F.concat("tokens", blocked).alias("items")),
-                 min_support, min_confidence)
+    blocked = F.when(F.col("unwanted"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
+    found = mine(labelled.select(host.alias("host"), path.alias("path"), "unwanted")
+                 .select(F.concat(tokens(), blocked).alias("items")), min_support, min_confidence)
     # The index files each rule under one token; URLs that differ only in numbers are matched once.
     index = found.withColumn("token", F.element_at("antecedent", 1))
     kinds = urls.where("listed is null").select("tokens").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, quality_rules, url_filter
+from ledgerlens.llm import mixing, quality_rules, queries, url_filter
 
 
 def test_counts(spark):
@@ -48,9 +48,21 @@ def test_listed_and_mined_url_rules(spark):
             ("https://c.org/casino/10", "c.org", "/casino/10", None, "block"),
             ("https://c.org/news/10", "c.org", "/news/10", None, "allow")]
     pages = spark.createDataFrame([(i, u[0], 1) for i, u in enumerate(urls)], "page_id long, url string, host int")
-    got = url_filter.judge(pages, rules, min_support=0.1, min_confidence=0.9).orderBy("page_id").collect()
+    labelled = pages.where("url is not null").select("url", F.contains("url", F.lit("casino")).alias("unwanted"))
+    got = url_filter.judge(pages, rules, labelled, min_support=0.1, min_confidence=0.9).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == [u[1:] for u in urls]
-    assert url_filter.judge(pages.limit(0), rules).count() == 0
+    assert url_filter.judge(pages.limit(0), rules, labelled.limit(0)).count() == 0
+
+
+def test_listed_rules_do_not_spread_to_clean_pages(spark, scratch):
+    # Made-up pages: those below /es are on the block list, and only the casino's documents are poor.
+    hosts = {"shop.net/es": 1, "shop.net/de": 1, "casino.org/de": 0, "news.org/de": 1}
+    rows = [(i, f"https://{host}/{i}.html?page=7", good) for i, (host, good) in enumerate([*hosts.items()] * 20)]
+    spark.createDataFrame(rows, "page_id long, url string, good int").write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame([(i, good, 0) for i, _, good in rows if i % 3], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    verdicts = {r.page_id: r.verdict for r in queries.page_verdicts(spark, str(scratch)).collect()}
+    assert verdicts == {i: "block" if "/es/" in url or "casino" in url else "allow" for i, url, _ in rows}
 
 
 def _water_fill(sizes, weights, percent, most):

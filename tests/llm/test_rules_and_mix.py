@@ -32,6 +32,23 @@ def test_template_lines_go_and_copies_stay(spark, prose):
     assert cleaned.where("doc_id = 3").first().text == rows[3][1].removeprefix(menu + "\n")
 
 
+def test_template_lines_are_counted_by_document(spark, prose):
+    def page(i: int, *lines: str) -> str:
+        return "\n".join([*lines, *(prose(12, 1000 * i + k) for k in range(4))])
+
+    def edited(i: int) -> str:
+        words = prose(300, 5).split()
+        words[i * 7] = f"edit{i}"
+        return "\n" * (i % 9) + "\n".join(" ".join(words[k:k + 10]) for k in range(0, 300, 10))
+
+    rows = [(i, page(i, "Home About Contact"), "fixed layout") for i in range(30)]
+    rows += [(100 + i, page(100 + i, *["so it goes"] * 30 * (i == 0)), "refrain") for i in range(30)]
+    rows += [(500 + i, edited(i), "near copies") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = quality_rules.judge(docs, max_documents=6, max_repeat_percent=100).where("size(template_lines) > 0").collect()
+    assert {r.doc_id: r.template_lines for r in got} == {i: [0] for i in range(30)}
+
+
 def test_rules_take_odd_rows(odd, nothing):
     assert quality_rules.judge(odd).count() == odd.count()
     assert quality_rules.judge(nothing).count() == 0

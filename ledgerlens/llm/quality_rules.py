@@ -1,8 +1,10 @@
 """Quality rules: per-document counts, and lines that many documents of one host share.
 
 A line is template text when more than ``max_documents`` distinct documents of
-its host carry it. Template lines are removed, and a document that is left with
-too small a share of its words is rejected.
+its host carry it, and at least ``min_host_percent`` of all its distinct
+documents: in a large host, ordinary short sentences also recur. Template lines
+are removed, and a document that is left with too small a share of its words is
+rejected.
 
 Copies must not make their own content look like a template, so near copies
 count as one document. Each text has ``BANDS`` keys, each made of ``ROWS``
@@ -90,7 +92,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                        tx.lists(hashes, pa.int64()), tx.lists(sizes, pa.int32()), tx.lists(keys, pa.int64()))
 
 
-def _templates(measured: DataFrame, max_documents: int) -> DataFrame:
+def _templates(measured: DataFrame, max_documents: int, min_host_percent: int) -> DataFrame:
     """``host`` and ``hash`` of each template line."""
     texts = measured.groupBy("host", "text_key").agg(F.first("content_keys").alias("content_keys"),
                                                      F.first("line_hashes").alias("line_hashes")).checkpoint()
@@ -100,12 +102,15 @@ def _templates(measured: DataFrame, max_documents: int) -> DataFrame:
               .agg(F.max(F.struct("count", "key")).alias("most")).select("host", "text_key", "most.key"))
     texts = (texts.join(copies, ["host", "text_key"], "left")
              .select("host", F.coalesce("key", "text_key").alias("document"), "line_hashes"))
-    return (texts.select("host", "document", F.explode("line_hashes").alias("hash")).distinct()
-            .groupBy("host", "hash").count().where(F.col("count") > max_documents).select("host", "hash"))
+    documents = texts.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    held = (texts.select("host", "document", F.explode("line_hashes").alias("hash")).distinct()
+            .groupBy("host", "hash").count().where(F.col("count") > max_documents))
+    return (held.join(documents, "host").where(100 * F.col("count") >= min_host_percent * F.col("documents"))
+            .select("host", "hash"))
 
 
-def judge(docs: DataFrame, host: str = "source", max_documents: int = 20, min_left_percent: int = 30,
-          min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", max_documents: int = 20, min_host_percent: int = 5,
+          min_left_percent: int = 30, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
     """Counts and verdict for each row of ``docs`` (``doc_id``, ``text`` and the host column).
 
     Returns doc_id, text_key (a hash of the text, so that rows which share an
@@ -120,7 +125,7 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = 20, min_le
                              F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("line", "of"))
              .select("doc_id", "text_key", "host", "line", F.col("of.line_hashes").alias("hash"),
                      F.col("of.line_words").alias("words")).where("words > 0"))
-    removed = (lines.join(_templates(measured, max_documents), ["host", "hash"])
+    removed = (lines.join(_templates(measured, max_documents, min_host_percent), ["host", "hash"])
                .groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
                .agg(F.collect_set(F.struct("line", "words")).alias("removed")))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["words"])

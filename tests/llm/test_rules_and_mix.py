@@ -43,6 +43,7 @@ def test_template_lines_are_counted_by_document(spark, prose):
 
     rows = [(i, page(i, "Home About Contact"), "fixed layout") for i in range(30)]
     rows += [(100 + i, page(100 + i, *["so it goes"] * 30 * (i == 0)), "refrain") for i in range(30)]
+    rows += [(200 + i, page(200 + i, *["It rained."] * (i < 8)), "large") for i in range(200)]
     rows += [(500 + i, edited(i), "near copies") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = quality_rules.judge(docs, max_documents=6, max_repeat_percent=100).where("size(template_lines) > 0").collect()

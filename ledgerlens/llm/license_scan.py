@@ -6,6 +6,11 @@ template whole. Template and window then share at least a quarter of their
 word pairs, and with ``BANDS`` bands of one MinHash value each they agree in some
 band with a probability above 1 - 0.75 ** BANDS (over 0.99999). Retrieved templates
 are verified by counting their word pairs in the window.
+
+Some notices differ in a single word, such as a version, ``Lesser`` or
+``NonCommercial``. A window must therefore hold all word pairs that set a
+template apart from the similar wordings of other licences. Two licences that
+are both stated in one window are both found.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from ledgerlens.llm.license_texts import TEMPLATES
 
 BANDS = 40
 SMALLEST = 8
+SIMILAR_PERCENT = 80
 _FACTORS = tx.mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -36,15 +42,18 @@ class TemplateIndex:
     """Templates by size class with their MinHash values."""
 
     def __init__(self, templates: dict[str, list[str]]):
-        self.classes: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
-        for name, wordings in templates.items():
-            for wording in wordings:
-                pairs = np.unique(word_pairs(np.frombuffer(wording.encode(), np.uint8)))
-                size = SMALLEST
-                while size < len(pairs):
-                    size *= 2
-                values = (pairs * _FACTORS[:, None]).min(axis=1)
-                self.classes.setdefault(size, []).append((name, pairs, values))
+        self.classes: dict[int, list[tuple[str, np.ndarray, np.ndarray, np.ndarray]]] = {}
+        known = [(name, np.unique(word_pairs(np.frombuffer(wording.encode(), np.uint8))))
+                 for name, wordings in templates.items() for wording in wordings]
+        for name, pairs in known:
+            size = SMALLEST
+            while size < len(pairs):
+                size *= 2
+            values = (pairs * _FACTORS[:, None]).min(axis=1)
+            apart = [np.setdiff1d(pairs, other) for of, other in known if of != name]
+            needed = [x for x in apart if 100 * (len(pairs) - len(x)) >= SIMILAR_PERCENT * len(pairs)]
+            needed = np.unique(np.concatenate([pairs[:0], *needed]))
+            self.classes.setdefault(size, []).append((name, pairs, values, needed))
 
     def find(self, raw: np.ndarray, percent: int) -> dict[str, tuple[int, int]]:
         """Licence to (percent of a wording's word pairs found, first word of that window)."""
@@ -63,11 +72,12 @@ class TemplateIndex:
         size = SMALLEST
         while True:
             windows = np.minimum(blocks, np.concatenate([blocks[:, 1:], blocks[:, -1:]], axis=1))
-            for name, wanted, values in self.classes.get(size, ()):
+            for name, wanted, values, needed in self.classes.get(size, ()):
                 for k in np.flatnonzero((windows == values[:, None]).any(axis=0)):
                     window = pairs[k * size:(k + 2) * size]
                     share = 100 * int(np.isin(wanted, window).sum()) // len(wanted)
-                    if share >= percent and (share, -k * size) > (best.get(name, (0, 0))[0], -best.get(name, (0, 0))[1]):
+                    if share >= percent and np.isin(needed, window).all() and (
+                            (share, -k * size) > (best.get(name, (0, 0))[0], -best.get(name, (0, 0))[1])):
                         best[name] = (share, int(k) * size)
             if size >= max(self.classes):
                 return best

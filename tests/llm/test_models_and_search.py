@@ -55,6 +55,22 @@ def test_licences_are_found_anywhere(spark, prose, odd, nothing):
     assert license_scan.scan(odd).isEmpty() and license_scan.scan(nothing).isEmpty()
 
 
+def test_notices_that_differ_in_one_word_are_told_apart(spark, prose):
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version.")
+    notices = {"CC-BY-4.0": creative.format(""), "CC-BY-NC-4.0": creative.format("-NonCommercial"),
+               "CC-BY-SA-4.0": creative.format("-ShareAlike"), "CC-BY-NC-SA-4.0": creative.format("-NonCommercial-ShareAlike"),
+               "GPL-2.0": gnu.format("", 2), "GPL-3.0": gnu.format("", 3), "LGPL-2.1": gnu.format("Lesser ", 2.1),
+               "LGPL-3.0": gnu.format("Lesser ", 3), "AGPL-3.0": gnu.format("Affero ", 3)}
+    rows = [(i, f"{prose(50 + i, i)} {text} {prose(90, i)}") for i, text in enumerate(notices.values())]
+    rows.append((100, "Released under the MIT License. Licensed under CC BY 4.0."))
+    got = sorted((r.doc_id, r.license) for r in
+                 license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [*enumerate(notices), (100, "CC-BY-4.0"), (100, "MIT")]
+
+
 def test_edited_benchmark_passages_are_found(spark, prose, odd, nothing):
     rng, rows = random.Random(1), []
     items = [(i, prose(25, 900 + i)) for i in range(12)] + [(90, None), (91, "tiny"), (None, prose(30, 1))]

@@ -4,8 +4,10 @@ Texts are read as words of letters and digits, A-Z as a-z. Windows twice as
 long as a template's size class, at half overlap, hold any occurrence of the
 template whole. Template and window then share at least a quarter of their
 word pairs, and with ``BANDS`` bands of one MinHash value each they agree in some
-band with a probability above 1 - 0.75 ** BANDS (over 0.99999). Retrieved templates
-are verified by counting their word pairs in the window.
+band with a probability above 1 - 0.75 ** BANDS (over 0.99999). Templates of fewer
+than ``SMALLEST`` / 2 word pairs share less than that, so they are looked up by
+the pairs themselves. Retrieved templates are verified by counting their word
+pairs in the window.
 
 Some notices differ in a single word, such as a version, ``Lesser`` or
 ``NonCommercial``. A window must therefore hold all word pairs that set a
@@ -73,7 +75,12 @@ class TemplateIndex:
         while True:
             windows = np.minimum(blocks, np.concatenate([blocks[:, 1:], blocks[:, -1:]], axis=1))
             for name, wanted, values, needed in self.classes.get(size, ()):
-                for k in np.flatnonzero((windows == values[:, None]).any(axis=0)):
+                if 2 * len(wanted) < SMALLEST:
+                    block = np.flatnonzero(np.isin(pairs, wanted)) // size
+                    found = np.unique(np.concatenate([block, np.maximum(block - 1, 0)]))
+                else:
+                    found = np.flatnonzero((windows == values[:, None]).any(axis=0))
+                for k in found:
                     window = pairs[k * size:(k + 2) * size]
                     share = 100 * int(np.isin(wanted, window).sum()) // len(wanted)
                     if share >= percent and np.isin(needed, window).all() and (

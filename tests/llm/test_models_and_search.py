@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,12 @@ def test_notices_that_differ_in_one_word_are_told_apart(spark, prose):
     assert got == [*enumerate(notices), (100, "CC-BY-4.0"), (100, "MIT")]
 
 
+def test_very_short_statements_are_never_missed(prose):
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    texts = (f"{prose(20 + i % 16, i)} All rights reserved. {prose(30, -i)}" for i in range(14_000, 14_100))
+    assert all("Proprietary" in index.find(np.frombuffer(text.encode(), np.uint8), 90) for text in texts)
+
+
 def test_edited_benchmark_passages_are_found(spark, prose, odd, nothing):
     rng, rows = random.Random(1), []
     items = [(i, prose(25, 900 + i)) for i in range(12)] + [(90, None), (91, "tiny"), (None, prose(30, 1))]

@@ -5,10 +5,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontaminate, language_id, license_scan, mixing, ngram_join, quality_model, quality_rules,
+from ledgerlens.llm import (bpe, collocations, decontaminate, language_id, license_scan, mixing, ngram_join, quality_model, quality_rules,
                             substring_dedup, url_filter, warc)
 from ledgerlens.session import ensure_checkpoint_dir, shared_dir
 
@@ -95,3 +98,21 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words to take from every document so that sources meet their target weights."""
     return mixing.mix(_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text that they decode to.
+
+    ``tokenizer_file`` is read by the driver; by default it is the word-level file in ``$TOKENIZER_DIR``.
+    """
+    definition = Path(tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json").read_text("utf-8")
+    coded = bpe.decode(bpe.encode(_table(spark, tables_dir, "documents"), definition), definition)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 word phrases of each language that hold together best."""
+    return collocations.mine(_table(spark, tables_dir, "documents"))

@@ -131,3 +131,13 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
     flat = np.concatenate(values) if values else np.zeros(0)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, kind))
+
+
+def pieces(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text between each start and end, as a string column."""
+    sizes = ends - starts
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets),
+                                            pa.py_buffer(np.ascontiguousarray(raw[at]))).cast(pa.string())

@@ -27,7 +27,7 @@ from ledgerlens.session import ensure_checkpoint_dir
 #: Letters are counted by their code modulo this; letters that share a count only weaken the pruning.
 LETTERS = 32
 #: Words compared at a leaf, and comparisons held in memory at once.
-LEAF, CHUNK = 128, 1 << 20
+LEAF, CHUNK = 32, 1 << 20
 SLICE_BYTES = 4 << 20
 _COUNTED = pa.schema([("word", pa.string()), ("n", pa.int64())])
 _PLACED = pa.schema([("length", pa.int32()), ("cell", pa.int32()), ("kind", pa.int32()), ("word", pa.string()),
@@ -51,12 +51,16 @@ def _count(shortest: int):
     return run
 
 
-def _distinct(raw: np.ndarray, shortest: int) -> pa.RecordBatch:
-    # U+00C0 to U+00FF are the two-byte characters that begin with 0xC3.
-    accented = raw == 0xC3
+def only_letters(raw: np.ndarray) -> np.ndarray:
+    """A text's bytes with A-Z as a-z and a space for each byte that is not of a-z or U+00C0 to U+00FF."""
+    accented = raw == 0xC3  # the first of two bytes
     letter = accented | np.concatenate([[False], accented[:-1]])
     raw = tx.LOWER[raw]
-    raw = np.where(letter | ((raw >= 97) & (raw <= 122)), raw, np.uint8(32))
+    return np.where(letter | ((raw >= 97) & (raw <= 122)), raw, np.uint8(32))
+
+
+def _distinct(raw: np.ndarray, shortest: int) -> pa.RecordBatch:
+    raw = only_letters(raw)
     starts, ends = tx.word_spans(raw)
     doubled = np.concatenate([[0], np.cumsum(raw == 0xC3)])
     long = ends - starts - (doubled[ends] - doubled[starts]) >= shortest
@@ -75,64 +79,63 @@ def count_words(docs: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame
 
 
 class Words:
-    """Words of one length with their codes, letter counts and a bitmap of these."""
+    """Words of one length: their codes, and their letter counts in 64 bits.
+
+    A letter has one bit for being there and one for being there twice. Between
+    words, no more of these bits differ than letter counts do.
+    """
 
     def __init__(self, words: list[str], length: int):
         self.codes = np.array(words, f"<U{length}").view(np.uint32).reshape(len(words), length)
-        self.counts = np.zeros((len(words), LETTERS), np.int16)
+        counts = np.zeros((len(words), LETTERS), np.int32)
         rows = np.arange(len(words))
         for letters in self.codes.T:
-            self.counts[rows, letters % LETTERS] += 1
-        # Two bits a letter, set for one and for two or more: bitmaps differ in no more bits than counts do.
-        once, twice = (np.packbits(self.counts >= k, axis=1).view(np.uint32)[:, 0].astype(np.uint64) for k in (1, 2))
-        self.bits = once | twice << np.uint64(32)
+            counts[rows, letters % LETTERS] += 1
+        once, twice = (np.packbits(counts >= k, axis=1).view(np.uint32)[:, 0].astype(np.uint64) for k in (1, 2))
+        self.counts = once | twice << np.uint64(LETTERS)
 
 
 class KdTree:
-    """Boxes of points, halved at the letter that splits them most evenly.
+    """Letter counts split again and again by the count that halves them most evenly.
 
-    With ``open_boxes`` the leaves divide the whole space, so that any later
-    point lies in exactly one; otherwise boxes fit the points closely.
+    A node's box is kept as the bits that all its points share and those that
+    any has. With ``open_boxes`` these follow from the splits alone, so the leaves
+    divide the whole space and any later point lies in exactly one.
     """
 
     def __init__(self, points: np.ndarray, leaf: int, open_boxes: bool = False):
-        wide = np.iinfo(np.int16).max // 2
         self.leaves: list[np.ndarray] = []
-        self.nodes: list[tuple[np.ndarray, np.ndarray, int, int]] = []  # low, high, right child or 0, leaf number
-        waiting = [(np.arange(len(points)), np.full(LETTERS, -wide, np.int16), np.full(LETTERS, wide, np.int16), -1)]
+        self.nodes: list[tuple[np.uint64, np.uint64, int, int]] = []  # in all, in any, right child, leaf number
+        bit = np.uint64(1) << np.arange(64, dtype=np.uint64)
+        waiting = [(np.arange(len(points)), np.uint64(0), ~np.uint64(0), -1)]
         while waiting:
-            rows, low, high, parent = waiting.pop()
+            rows, in_all, in_any, parent = waiting.pop()
+            number = len(self.nodes)
             if parent >= 0:
-                self.nodes[parent] = (*self.nodes[parent][:2], len(self.nodes), -1)
+                self.nodes[parent] = (*self.nodes[parent][:2], number, -1)
             here = points[rows]
             if not open_boxes and len(rows):
-                low, high = here.min(axis=0), here.max(axis=0)
-            number = len(self.nodes)
-            below = np.zeros(0, bool)
+                in_all, in_any = np.bitwise_and.reduce(here), np.bitwise_or.reduce(here)
+            split = None
             if len(rows) > leaf:
-                middle = np.median(here, axis=0).astype(np.int16)
-                middle = np.where(middle == here.max(axis=0), middle - 1, middle)
-                halves = np.abs(2 * (here <= middle).sum(axis=0) - len(rows))
-                letter = int(halves.argmin())
-                below = here[:, letter] <= middle[letter]
-            if below.any():
-                left_high, right_low = high.copy(), low.copy()
-                left_high[letter], right_low[letter] = middle[letter], middle[letter] + 1
-                self.nodes.append((low, high, 0, -1))
-                waiting += [(rows[~below], right_low, high, number), (rows[below], low, left_high, -1)]
-            else:
-                self.nodes.append((low, high, 0, len(self.leaves)))
+                set_bits = np.unpackbits(here.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
+                split = bit[np.abs(2 * set_bits.astype(np.int64) - len(rows)).argmin()]
+                right = (here & split) != 0
+            if split is None or right.all() or not right.any():
+                self.nodes.append((in_all, in_any, 0, len(self.leaves)))
                 self.leaves.append(rows)
+            else:
+                self.nodes.append((in_all, in_any, 0, -1))
+                waiting += [(rows[right], in_all | split, in_any, number), (rows[~right], in_all, in_any & ~split, -1)]
 
     def reach(self, points: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows of ``points`` whose distance to its box is within the limit."""
         waiting = [(0, np.arange(len(points)))]
         while waiting:
             number, rows = waiting.pop()
-            low, high, right, leaf = self.nodes[number]
+            in_all, in_any, right, leaf = self.nodes[number]
             here = points[rows]
-            gaps = np.maximum(low - here, 0) + np.maximum(here - high, 0)
-            rows = rows[gaps.sum(axis=1, dtype=np.int32) <= distance]
+            rows = rows[np.bitwise_count((in_all & ~here) | (here & ~in_any)) <= distance]
             if not len(rows):
                 continue
             if leaf >= 0:
@@ -153,7 +156,7 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _place(trees: dict[int, KdTree]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = KdTree(np.zeros((0, LETTERS), np.int16), 1, open_boxes=True)
+        whole = KdTree(np.zeros(0, np.uint64), 1, open_boxes=True)
         for b in batches:
             lengths = b.column("length").to_numpy()
             for length in np.unique(lengths):
@@ -220,7 +223,7 @@ def _pairs(tree: KdTree, points: Words, own: pa.Table, asked: Words, rows: pa.Ta
     for leaf, near in tree.reach(asked.counts, distance):
         here = tree.leaves[leaf]
         for part in np.array_split(near, 1 + len(near) * len(here) // CHUNK):
-            i, j = np.nonzero(np.bitwise_count(asked.bits[part][:, None] ^ points.bits[here]) <= distance)
+            i, j = np.nonzero(np.bitwise_count(asked.counts[part][:, None] ^ points.counts[here]) <= distance)
             i, j = part[i], here[j]
             if within:
                 i, j = i[i < j], j[i < j]

@@ -4,20 +4,21 @@ The corpus is a weighted de Bruijn graph: nodes are runs of ``longest - 1``
 words, edges are runs of ``longest`` words with their number of occurrences, and
 neighbouring edges overlap in a node.
 
-1. A phrase can be frequent only if its neighbouring words are. Hashed cells
-   count all words and word pairs; the set of full cells has a fixed size. Pieces
-   are cut where a word or pair is in no full cell, which hides no frequent phrase.
-2. Every word then starts exactly one edge, shorter where its piece ends. Each
-   task joins edges that always follow one another into one path with one count.
+1. Hashed cells count the words and word pairs of all rows, then the longer
+   phrases made of frequent pairs. A phrase outside the full cells is rare for
+   certain, and the set of full cells has a fixed size however large the corpus.
+2. Every word starts exactly one edge, which ends early where its piece ends or
+   where one more word would make it rare. Each task joins edges that always
+   follow one another into one path with one count.
 3. The edges are summed. A shorter phrase occurs as often as the edges that begin
-   with it: the flow out of its node plus the pieces that end there. The empty phrase
+   with it: the flow out of its node plus the edges that end there. The empty phrase
    so counts all words.
 4. Cuts, scores and containment need frequent phrases only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +58,20 @@ class Words:
         #: Whether each word's piece goes on with the next word.
         self.goes_on = np.append(breaks[self.ends[:-1]] == breaks[self.starts[1:]], False)[:len(self.starts)]
 
-    def cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """Cells of all words, and of all pairs of each word with the next (meaningless at a piece's end)."""
-        after = np.append(self.hashes[1:], np.uint64(0))[:len(self.hashes)]
-        return tx.buckets(self.hashes, CELL_BITS), tx.buckets(tx.mix(self.hashes) + after, CELL_BITS)
+    def phrases(self, longest: int, chosen: Callable) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For 1, 2 ... words: size, first words, hashes and cells of the phrases inside pieces.
+
+        Only phrases for which ``chosen(size, places, cells)`` is true are returned and made longer.
+        """
+        places, hashes = np.arange(len(self.starts)), np.zeros(len(self.starts), np.uint64)
+        for size in range(1, longest + 1):
+            hashes = tx.mix(hashes + self.hashes[places + size - 1] + np.uint64(size))
+            cells = tx.buckets(hashes, CELL_BITS)
+            keep = chosen(size, places, cells)
+            places, hashes = places[keep], hashes[keep]
+            yield size, places, hashes, cells[keep]
+            go_on = self.goes_on[places + size - 1]
+            places, hashes = places[go_on], hashes[go_on]
 
 
 def hash_text(value: str) -> int:
@@ -78,16 +89,44 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
                 yield Words(b.slice(low, high - low))
 
 
-def _count_cells(least: int):
+class FullCells:
+    """The cells in which phrases may be frequent, as bits."""
+
+    def __init__(self, blocks: dict[int, bytes]):
+        bits = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+        for block, marks in blocks.items():
+            bits[block] = np.frombuffer(marks, np.uint8)
+        self.bits = bits.ravel()
+
+    def hold(self, cells: np.ndarray) -> np.ndarray:
+        return (self.bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _pair_cells(words: Words) -> np.ndarray:
+    """Cells of all words and pairs."""
+    return np.concatenate([cells for *_, cells in words.phrases(2, lambda size, places, cells: slice(None))])
+
+
+def _longer_cells(words: Words, full: FullCells, longest: int) -> np.ndarray:
+    """Cells of the phrases of 3 words or more whose pairs are all in full cells."""
+    frequent = np.zeros(len(words.starts), bool)
+    for size, places, _, cells in words.phrases(2, lambda size, places, cells: full.hold(cells)):
+        frequent[places] = size == 2
+    last_pair = lambda size, places, cells: frequent[places + max(size - 2, 0)]
+    return np.concatenate([cells[:0 if size < 3 else None] for size, *_, cells in words.phrases(longest, last_pair)])
+
+
+def _count_cells(least: int, longest: int, blocks: dict[int, bytes] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = FullCells(blocks) if blocks is not None else None
         counts = np.zeros(1 << CELL_BITS, np.uint16)
         for words in _slices(batches):
-            single, pair = words.cells()
-            cells, n = np.unique(np.concatenate([single, pair[words.goes_on]]), return_counts=True)
+            cells, n = np.unique(_pair_cells(words) if full is None else _longer_cells(words, full, longest),
+                                 return_counts=True)
             counts[cells] = np.minimum(counts[cells] + n, least)
         found = np.flatnonzero(counts)
-        blocks, starts = np.unique(found >> BLOCK_BITS, return_index=True)
-        for block, at in zip(blocks, np.split(found, starts[1:]), strict=False):  # no words give one empty part
+        at_block, starts = np.unique(found >> BLOCK_BITS, return_index=True)
+        for block, at in zip(at_block, np.split(found, starts[1:]), strict=False):  # no words give one empty part
             yield tx.batch(_SKETCH, [block], [(at & ((1 << BLOCK_BITS) - 1)).astype(np.uint16).tobytes()],
                            [counts[at].tobytes()])
     return run
@@ -108,35 +147,25 @@ def _full_cells(least: int):
     return run
 
 
-def _emit_paths(full: dict[int, bytes], longest: int):
+def _emit_paths(short: dict[int, bytes], long: dict[int, bytes], longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-        for block, marks in full.items():
-            bits[block] = np.frombuffer(marks, np.uint8)
-        bits = bits.ravel()
-        is_full = lambda cells: (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+        full = FullCells(short), FullCells(long)
         for words in _slices(batches):
-            count = len(words.starts)
-            if count:
-                single, pair = map(is_full, words.cells())
-                follows = words.goes_on & pair & single & np.append(single[1:], False)
-                yield from _paths(words, single, follows, longest)
+            if len(words.starts):
+                yield _paths(words, full, longest)
     return run
 
 
-def _paths(words: Words, single: np.ndarray, follows: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    count, places = len(single), np.arange(len(single))
-    stops = np.flatnonzero(~follows)  # the last word is always one
-    room = stops[np.searchsorted(stops, places)] - places + 1
-    size = np.where(single, np.minimum(room, longest), 0)
-    edge = np.zeros(count, np.uint64)
-    for i in range(longest):
-        inside = np.flatnonzero(size > i)
-        edge[inside] = tx.mix(edge[inside] + words.hashes[inside + i] + np.uint64(i))
-    edge[size == 0] = words.lang[size == 0]  # words that begin no frequent phrase count for their language only
+def _paths(words: Words, full: tuple[FullCells, FullCells], longest: int) -> pa.RecordBatch:
+    count = len(words.starts)
+    # Words that begin no frequent phrase count for their language only.
+    size, edge = np.zeros(count, np.int64), words.lang.astype(np.uint64)
+    for length, places, hashes, _ in words.phrases(longest, lambda k, places, cells: full[k > 2].hold(cells)):
+        size[places], edge[places] = length, hashes
     _, first, kind, n = np.unique(edge, return_index=True, return_inverse=True, return_counts=True)
-    # Edges follow one another on an unbranched path if all their occurrences do.
-    joined = np.flatnonzero(follows[:-1])
+    # Edges follow one another on an unbranched path if all their occurrences do. Only its last ones may be short.
+    whole = (size[:-1] == longest) & (size[1:] == longest)
+    joined = np.flatnonzero(words.goes_on[:-1] & (size[1:] > 0) & (whole | (size[1:] == size[:-1] - 1)))
     links, times = np.unique(kind[joined] * np.int64(len(n)) + kind[joined + 1], return_counts=True)
     a, b = links // len(n), links % len(n)
     alone = (times == n[a]) & (times == n[b]) & (a != b)
@@ -149,7 +178,7 @@ def _paths(words: Words, single: np.ndarray, follows: np.ndarray, longest: int)
     blank = size[start] == 0
     path = tx.pieces(words.raw, np.where(blank, 0, words.starts[start]),
                      np.where(blank, 0, words.ends[last + np.maximum(size[last], 1) - 1]))
-    yield tx.batch(_PATHS, words.langs.dictionary.take(pa.array(words.lang[start])), path,
+    return tx.batch(_PATHS, words.langs.dictionary.take(pa.array(words.lang[start])), path,
                    (last - start + 1).astype(np.int32), n[heads])
 
 
@@ -161,17 +190,21 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     if not 0 < least < 1 << 16:
         raise ValueError("least must be between 1 and 65535")
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    full = (docs.mapInArrow(_count_cells(least), "block int, cells binary, counts binary")
-            .repartition("block").sortWithinPartitions("block")
-            .mapInArrow(_full_cells(least), "block int, full binary"))
-    full = {r.block: bytes(r.full) for r in full.toLocalIterator()}  # 2 ** CELL_BITS bits in all
-    paths = docs.mapInArrow(_emit_paths(full, longest), "lang string, path string, edges int, n long")
-    words = F.split("path", " ")
-    edges = (paths.select("lang", "n", F.when(F.col("path") != "", words).otherwise(F.array()).alias("words"),
-                          F.explode(F.sequence(F.lit(1), "edges")).alias("at"))
-             .groupBy("lang", F.slice("words", F.col("at"), F.lit(longest)).alias("words")).agg(F.sum("n").alias("n")))
-    return (edges.select("lang", "words", "n", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("size"))
-            .groupBy("lang", F.array_join(F.slice("words", F.lit(1), F.col("size")), " ").alias("phrase"), "size")
+
+    def full_cells(pairs: dict[int, bytes] | None) -> dict[int, bytes]:
+        found = (docs.mapInArrow(_count_cells(least, longest, pairs), "block int, cells binary, counts binary")
+                 .repartition("block").sortWithinPartitions("block")
+                 .mapInArrow(_full_cells(least), "block int, full binary"))
+        return {r.block: bytes(r.full) for r in found.toLocalIterator()}  # 2 ** CELL_BITS bits in all
+
+    short = full_cells(None)
+    paths = docs.mapInArrow(_emit_paths(short, full_cells(short), longest), "lang string, path string, edges int, n long")
+    part = lambda text, start, size: F.array_join(F.slice(F.split(text, " "), start, size), " ")
+    edges = (paths.withColumn("at", F.explode(F.sequence(F.lit(1), "edges")))
+             .groupBy("lang", part("path", F.col("at"), F.lit(longest)).alias("edge")).agg(F.sum("n").alias("n")))
+    words = F.when(F.col("edge") == "", 0).otherwise(F.size(F.split("edge", " ")))
+    return (edges.withColumn("size", F.explode(F.sequence(F.lit(0), words)))
+            .groupBy("lang", part("edge", F.lit(1), F.col("size")).alias("phrase"), "size")
             .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
 
 

@@ -36,7 +36,7 @@ from ledgerlens.llm import text as tx
 #: Added to the code of a word's last symbol, so that no word begins another one.
 LAST = 0x10000
 #: Rows encoded together, and how many distinct words and token pairs a task remembers.
-SLICE_ROWS, KNOWN_WORDS, KNOWN_PAIRS = 1_000, 800_000, 1_000_000
+SLICE_ROWS, KNOWN_WORDS, KNOWN_PAIRS = 500, 200_000, 500_000
 NEVER = 1 << 60
 #: Stands for the token before a word's first one.
 START = 1 << 31

@@ -26,16 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import text as tx
+from ledgerlens.llm.cells import cells_of, count_cells
 from ledgerlens.session import ensure_checkpoint_dir
 
-#: Cells for words and word pairs: 2 ** CELL_BITS, sent in blocks of 2 ** BLOCK_BITS.
-CELL_BITS, BLOCK_BITS = 25, 16
 #: Bytes of text handled at once.
 SLICE_BYTES = 4 << 20
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _BLANKS = np.isin(np.arange(256), [0x20, 0x09])
-_SKETCH = pa.schema([("block", pa.int32()), ("cells", pa.binary()), ("counts", pa.binary())])
-_FULL = pa.schema([("block", pa.int32()), ("full", pa.binary())])
 _PATHS = pa.schema([("lang", pa.string()), ("path", pa.string()), ("edges", pa.int32()), ("n", pa.int64())])
 
 
@@ -66,7 +63,7 @@ class Words:
         places, hashes = np.arange(len(self.starts)), np.zeros(len(self.starts), np.uint64)
         for size in range(1, longest + 1):
             hashes = tx.mix(hashes + self.hashes[places + size - 1] + np.uint64(size))
-            cells = tx.buckets(hashes, CELL_BITS)
+            cells = cells_of(hashes)
             keep = chosen(size, places, cells)
             places, hashes = places[keep], hashes[keep]
             yield size, places, hashes, cells[keep]
@@ -79,24 +76,20 @@ def hash_text(value: str) -> int:
     return int(tx.word_hashes(raw, np.array([0]), np.array([len(raw)]))[0])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """The words of all rows, of about ``SLICE_BYTES`` at once (a longer text comes alone)."""
-    for b in batches:
-        sizes = np.cumsum([0 if t is None else len(t) for t in tx.texts(b.column("text"))])
-        cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=0)) if len(sizes) else []
-        for low, high in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
-            if high > low:
-                yield Words(b.slice(low, high - low))
+def _slices(b: pa.RecordBatch) -> Iterator[Words]:
+    """The words of a batch, of about ``SLICE_BYTES`` at once (a longer text comes alone)."""
+    sizes = np.cumsum([0 if t is None else len(t) for t in tx.texts(b.column("text"))])
+    cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=0)) if len(sizes) else []
+    for low, high in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
+        if high > low:
+            yield Words(b.slice(low, high - low))
 
 
 class FullCells:
     """The cells in which phrases may be frequent, as bits."""
 
-    def __init__(self, blocks: dict[int, bytes]):
-        bits = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-        for block, marks in blocks.items():
-            bits[block] = np.frombuffer(marks, np.uint8)
-        self.bits = bits.ravel()
+    def __init__(self, counts: np.ndarray, least: int):
+        self.bits = np.packbits(counts >= least)
 
     def hold(self, cells: np.ndarray) -> np.ndarray:
         return (self.bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
@@ -116,43 +109,10 @@ def _longer_cells(words: Words, full: FullCells, longest: int) -> np.ndarray:
     return np.concatenate([cells[:0 if size < 3 else None] for size, *_, cells in words.phrases(longest, last_pair)])
 
 
-def _count_cells(least: int, longest: int, blocks: dict[int, bytes] | None):
+def _emit_paths(full: tuple[FullCells, FullCells], longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        full = FullCells(blocks) if blocks is not None else None
-        counts = np.zeros(1 << CELL_BITS, np.uint16)
-        for words in _slices(batches):
-            cells, n = np.unique(_pair_cells(words) if full is None else _longer_cells(words, full, longest),
-                                 return_counts=True)
-            counts[cells] = np.minimum(counts[cells] + n, least)
-        found = np.flatnonzero(counts)
-        at_block, starts = np.unique(found >> BLOCK_BITS, return_index=True)
-        for block, at in zip(at_block, np.split(found, starts[1:]), strict=False):  # no words give one empty part
-            yield tx.batch(_SKETCH, [block], [(at & ((1 << BLOCK_BITS) - 1)).astype(np.uint16).tobytes()],
-                           [counts[at].tobytes()])
-    return run
-
-
-def _full_cells(least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, counts = None, np.zeros(1 << BLOCK_BITS, np.int64)
         for b in batches:
-            for new, cells, n in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                if new != block and block is not None:
-                    yield tx.batch(_FULL, [block], [np.packbits(counts >= least).tobytes()])
-                    counts[:] = 0
-                block = new
-                counts[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.uint16)
-        if block is not None:
-            yield tx.batch(_FULL, [block], [np.packbits(counts >= least).tobytes()])
-    return run
-
-
-def _emit_paths(short: dict[int, bytes], long: dict[int, bytes], longest: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        full = FullCells(short), FullCells(long)
-        for words in _slices(batches):
-            if len(words.starts):
-                yield _paths(words, full, longest)
+            yield from (_paths(words, full, longest) for words in _slices(b) if len(words.starts))
     return run
 
 
@@ -187,18 +147,12 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
 
     The phrase of size 0 counts all words of its language.
     """
-    if not 0 < least < 1 << 16:
-        raise ValueError("least must be between 1 and 65535")
+    if not 0 < least < 256:
+        raise ValueError("least must be between 1 and 255")
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-
-    def full_cells(pairs: dict[int, bytes] | None) -> dict[int, bytes]:
-        found = (docs.mapInArrow(_count_cells(least, longest, pairs), "block int, cells binary, counts binary")
-                 .repartition("block").sortWithinPartitions("block")
-                 .mapInArrow(_full_cells(least), "block int, full binary"))
-        return {r.block: bytes(r.full) for r in found.toLocalIterator()}  # 2 ** CELL_BITS bits in all
-
-    short = full_cells(None)
-    paths = docs.mapInArrow(_emit_paths(short, full_cells(short), longest), "lang string, path string, edges int, n long")
+    pairs = FullCells(count_cells(docs, lambda b: map(_pair_cells, _slices(b)), least), least)
+    longer = FullCells(count_cells(docs, lambda b: (_longer_cells(w, pairs, longest) for w in _slices(b)), least), least)
+    paths = docs.mapInArrow(_emit_paths((pairs, longer), longest), "lang string, path string, edges int, n long")
     part = lambda text, start, size: F.array_join(F.slice(F.split(text, " "), start, size), " ")
     edges = (paths.withColumn("at", F.explode(F.sequence(F.lit(1), "edges")))
              .groupBy("lang", part("path", F.col("at"), F.lit(longest)).alias("edge")).agg(F.sum("n").alias("n")))

@@ -2,8 +2,8 @@
 
 The join is exact. Two sets of similarity t or more must share a shingle among
 the first ``size - ceil(t * size) + 1`` of each, in any order common to all
-documents. Shingles found often in a bounded sample come last in that order,
-so phrases everybody uses do not bring documents together.
+documents. The order is by how many documents hold a shingle, counted over all
+of them in hashed cells, so documents meet at the rarest shingles they share.
 
 1. Documents with equal sets form one class; its smallest id stands for it.
 2. Classes that share a leading shingle meet in a tile, sorted by set size.
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import text as tx
+from ledgerlens.llm.cells import cells_of, count_cells
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import ensure_checkpoint_dir
 
@@ -75,15 +76,14 @@ def may_link(size_a: np.ndarray, size_b: np.ndarray, differ: np.ndarray, percent
     return (100 + percent) * (both - differ) >= 2 * percent * both
 
 
-def _sets(n: int, percent: int, common: np.ndarray):
+def _sets(n: int, percent: int, counts: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sizes, keys, checks, marks, wide, leading = [], [], [], [], [], []
             for raw in tx.texts(b.column("text")):
                 found = shingles(raw, n)
                 size = len(found)
-                late = common[np.searchsorted(common, found)] == found
-                ordered = np.concatenate([found[~late], found[late]])
+                ordered = found[np.argsort(counts[cells_of(found)], kind="stable")]
                 leading.append(tx.signed(ordered[:size + (-percent * size // 100) + 1 if size else 0]))
                 sizes.append(size)
                 keys.append(tx.mix(found).sum(dtype=np.uint64))
@@ -96,12 +96,10 @@ def _sets(n: int, percent: int, common: np.ndarray):
     return run
 
 
-def _sample_shingles(n: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("shingle", pa.int64())])
-        for b in batches:
-            for raw in tx.texts(b.column("text")):
-                yield tx.batch(schema, tx.signed(shingles(raw, n)))
+def _shingle_cells(n: int):
+    def run(b: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for rows in (b.slice(i, 500) for i in range(0, b.num_rows, 500)):
+            yield np.concatenate([cells_of(shingles(raw, n)) for raw in tx.texts(rows.column("text"))])
     return run
 
 
@@ -199,19 +197,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify(n, percent), "a long, b long")
 
 
-def common_shingles(docs: DataFrame, n: int, sample_docs: int, least: int = 3) -> np.ndarray:
-    """Shingles held by several different texts of a sample of at most about ``sample_docs`` rows."""
-    total = docs.count()
-    share = min(1.0, sample_docs / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates(["text"])
-    found = (chosen.select("text").mapInArrow(_sample_shingles(n), "shingle long").groupBy("shingle").count()
-             .where(F.col("count") >= least).select("shingle").toPandas()["shingle"])
-    # The last value ends the search for shingles beyond all others.
-    return np.append(np.sort(found.to_numpy(np.int64).view(np.uint64)), np.uint64(2**64 - 1))
-
-
-def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_docs: int = 20_000,
-                      block_rows: int = 4_096) -> DataFrame:
+def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: int = 4_096) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     Documents link when ``100 * shared >= percent * united`` over their sets of
@@ -219,12 +205,11 @@ def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, sample_doc
     by links. Texts with fewer than ``n`` words are one shingle; null and empty
     texts have none and link with nothing. Rows without an id stay alone with a
     null component; rows that repeat an id share the links of all their texts.
-    The sample only orders shingles, so it changes the speed and never the result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    common = common_shingles(docs, n, sample_docs)
-    sets = docs.mapInArrow(_sets(n, percent, common), "doc_id long, n_shingles long, set_key long, set_check long, "
+    counts = count_cells(docs, _shingle_cells(n))
+    sets = docs.mapInArrow(_sets(n, percent, counts), "doc_id long, n_shingles long, set_key long, set_check long, "
                            "signature binary, wide binary, leading array<long>").checkpoint()
     full = sets.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("set_key", "set_check", "n_shingles").agg(F.min("doc_id").alias("node"))

@@ -60,9 +60,9 @@ def test_phrases_match_a_direct_count(spark, chatter, top):
 
 def test_small_slices_give_the_same_phrases(spark, chatter, monkeypatch):
     docs = spark.createDataFrame(chatter, "text string, lang string").fillna("und").coalesce(1)
-    whole = list(collocations._slices(iter([docs.toArrow().to_batches()[0]])))
+    whole = list(collocations._slices(docs.toArrow().to_batches()[0]))
     monkeypatch.setattr(collocations, "SLICE_BYTES", 2_000)
-    parts = list(collocations._slices(iter([docs.toArrow().to_batches()[0]])))
+    parts = list(collocations._slices(docs.toArrow().to_batches()[0]))
     assert len(parts) > len(whole)
     assert sum(len(p.starts) for p in parts) == sum(len(p.starts) for p in whole)
 

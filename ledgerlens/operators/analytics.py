@@ -12,7 +12,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_start, quarter_start, ratio_pct
-from ledgerlens.operators.ranking import global_rank
+from ledgerlens.operators.ranking import computed_once, global_rank
 
 
 def bucketed_sum(df: DataFrame, keys: Sequence[str], value: Column | str,
@@ -103,9 +103,11 @@ def share_and_rank(df: DataFrame, measure: str, share_name: str, rank_name: str,
                    digits: int = 2) -> DataFrame:
     """Each row's exact share of the grand total of ``measure`` and its rank (gaps after ties).
 
-    The total is a scalar subquery and the rank is distributed
-    (``operators.ranking``), so neither moves all rows into one task.
+    ``df`` is computed once for the total and the rank. The total is a scalar
+    subquery and the rank is distributed (``operators.ranking``), so neither
+    moves all rows into one task.
     """
+    df = computed_once(df)
     total = df.agg(F.sum(measure).cast("decimal(35,2)")).scalar()
     shared = df.withColumn(share_name, ratio_pct(F.col(measure), total, digits))
     return global_rank(shared, measure, rank_name)

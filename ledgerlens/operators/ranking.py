@@ -7,9 +7,9 @@ ordered in its own task, and each row adds the count (or sum) of all rows in
 earlier buckets. Equal sort values always land in the same bucket, so ties
 are handled exactly.
 
-Extra work: one quantile pass and one count pass over the input, each a
-partial aggregate; the per-bucket table has at most ``buckets + 1`` rows and
-is broadcast.
+The input is written to the checkpoint folder once, since the quantiles, the
+counts and the result all read it. The per-bucket table has at most
+``buckets + 1`` rows and is broadcast.
 """
 
 from __future__ import annotations
@@ -20,10 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 128
 _ACCURACY = 10000
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and read back from the checkpoint folder by every later step."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _count_below(key: Column, bounds: Column, lo: int, hi: int) -> Column:
     """Number of ascending ``bounds`` strictly below ``key``, known to lie in [lo, hi].
 

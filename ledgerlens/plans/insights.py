@@ -25,7 +25,7 @@ from ledgerlens.functions import (
     round_half_up,
 )
 from ledgerlens.operators.analytics import bucketed_sum, period_over_period
-from ledgerlens.operators.ranking import global_rank, global_row_number
+from ledgerlens.operators.ranking import computed_once, global_rank, global_row_number
 from ledgerlens.plans.governance import unique_vendor_rows
 from ledgerlens.plans.reports import (
     AGING_BUCKETS,
@@ -440,8 +440,8 @@ def invoice_cycle_time(invoices: DataFrame) -> DataFrame:
 def vendor_exposure_rank(invoices: DataFrame,
                          as_of: dt.date | str | None = None) -> DataFrame:
     """Vendors ranked by open exposure, with their share of all open exposure."""
-    per_vendor = (open_invoices(invoices).groupBy("vendor_id")
-                  .agg(F.sum("amount_usd").cast(S.MONEY_SUM).alias("total_exposure_usd")))
+    per_vendor = computed_once(open_invoices(invoices).groupBy("vendor_id")
+                               .agg(F.sum("amount_usd").cast(S.MONEY_SUM).alias("total_exposure_usd")))
     shared = share_of_total(per_vendor, "total_exposure_usd", per_vendor)
     ranked = global_rank(shared, "total_exposure_usd", "exposure_rank")
     return ranked.select("vendor_id", "total_exposure_usd",
@@ -543,7 +543,7 @@ def volume_value_bridge(invoices: DataFrame) -> DataFrame:
 def top_discount_targets(invoices: DataFrame, vendors: DataFrame, top: int = 10,
                          discount_rate: Decimal = DISCOUNT_RATE) -> DataFrame:
     """The largest discount-eligible vendor groups by paid spend (ties at the cut kept)."""
-    groups = vendor_group_spend(invoices, vendors)
+    groups = computed_once(vendor_group_spend(invoices, vendors))
     shared = share_of_total(groups, "total_spend_usd", groups)
     eligible = shared.where(F.col("is_discounting_eligible"))
     ranked = global_rank(eligible, "total_spend_usd", "spend_rank")
@@ -557,7 +557,7 @@ def top_discount_targets(invoices: DataFrame, vendors: DataFrame, top: int = 10,
 
 def vendor_concentration_curve(invoices: DataFrame, core_pct: int = 80) -> DataFrame:
     """Pareto curve of paid spend: position, cumulative share, and the 80% core."""
-    per_vendor = (
+    per_vendor = computed_once(
         invoices.where((F.col("status") == "Paid") & F.col("vendor_id").isNotNull()
                        & F.col("amount_usd").isNotNull())
         .groupBy("vendor_id").agg(F.sum("amount_usd").cast(S.MONEY_SUM).alias("spend")))

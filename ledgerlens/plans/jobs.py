@@ -21,6 +21,7 @@ from ledgerlens.plans import insights as I
 from ledgerlens.plans import lifecycle as LC
 from ledgerlens.plans import loads as L
 from ledgerlens.plans import models as M
+from ledgerlens.plans import payables as P
 from ledgerlens.plans import reports as R
 from ledgerlens.plans import summaries as SM
 from ledgerlens.session import job_dir
@@ -649,3 +650,20 @@ def vendor_payment_segments(spark: SparkSession, tables_dir: str, segments: int
     """Vendor behaviour segments by spend, volume, days to pay and early payment."""
     return M.vendor_payment_segments(read_invoices(spark, tables_dir),
                                      read_vendor_master(spark, tables_dir), segments)
+
+
+def load_invoice_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each invoice with the vendor terms in force on its date; return the table."""
+    out = _out(spark, out_dir, tables_dir, "load_invoice_terms")
+    return write_table(P.invoice_terms(read_invoices(spark, tables_dir), read_vendor_master(spark, tables_dir)),
+                       f"{out}/invoice_terms")
+
+
+def credit_memo_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open credit memos set against the vendor's open invoices, and what stays owed or unused."""
+    return P.credit_memo_allocation(read_invoices(spark, tables_dir))
+
+
+def time_to_payment_curve(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Share of invoices still unpaid after each number of days, per vendor segment."""
+    return P.time_to_payment_curve(read_invoices(spark, tables_dir), read_vendor_master(spark, tables_dir), as_of)

@@ -84,12 +84,13 @@ def first_event_state(events: DataFrame) -> DataFrame:
 
 def stream_breach_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """One alert per process whose earliest logged event breaches its SLO.
+    """Append one alert per process whose earliest logged event breaches its SLO; return the alert table.
 
     Each micro-batch logs the earliest event of every process it touched, and
-    the newest entry of a process decides. An earlier event that arrives in a
-    later file is thus judged like any other, and no process alerts twice. A
-    replayed batch rewrites only its own folder.
+    the newest entry of a process decides. Once all waiting files are read, the
+    processes found in breach that have no alert yet are appended to ``alerts``.
+    An alert is never changed or repeated, also not after a stop: a replayed
+    batch and an unfinished append rewrite only their own folder.
     """
     out = out_dir or job_dir(spark, "stream_breach_alerts", tables_dir,
                              source_version(spark, tables_dir, "approval_log"))
@@ -107,4 +108,12 @@ def stream_breach_alerts(spark: SparkSession, tables_dir: str, out_dir: str | No
         return spark.createDataFrame([], events.select(*ALERT_COLUMNS).schema)
     newest = (read_batches(spark, first_events).groupBy("process_id")
               .agg(F.max_by(F.struct(*ALERT_COLUMNS), "batch_id").alias("r")))
-    return newest.select("r.*").where(~meets_slo())
+    due = newest.select("r.*").where(~meets_slo())
+    shape = events.select(*ALERT_COLUMNS).schema.add("batch_id", "int")  # an unfinished append has no files yet
+    alerts, number = read_batches(spark, f"{out}/alerts", shape), 0
+    if alerts is not None:
+        due = due.join(alerts, "process_id", "left_anti")
+        number = alerts.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+    if alerts is None or not due.isEmpty():
+        write_batch(due.select(*ALERT_COLUMNS), f"{out}/alerts", number)
+    return read_batches(spark, f"{out}/alerts", shape).select(*ALERT_COLUMNS)

@@ -8,6 +8,7 @@ neither loses nor doubles rows, and readers take every committed folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -28,7 +29,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str | None = None,
+def read_batches(spark: SparkSession, folder: str, schema: StructType | str | None = None,
                  before: int | None = None) -> DataFrame | None:
     """All batch folders written so far (optionally only those before a batch id)."""
     if not path_exists(spark, folder):

@@ -24,7 +24,7 @@ FOLDERS = ["odd", "sf0.001"]
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else round(v, 9)
     if isinstance(v, Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:

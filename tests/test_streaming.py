@@ -40,7 +40,7 @@ def _deliver(files, tables_dir, name):
     target = f"{tables_dir}/{name}.parquet"
     os.makedirs(target, exist_ok=True)
     for i, f in files:
-        shutil.copy(f, f"{target}/part-{i:05d}.parquet")
+        shutil.copyfile(f, f"{target}/part-{i:05d}.parquet")
 
 
 def _rows(df):
@@ -53,7 +53,7 @@ def staged(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.01")
     tables = f"{scratch}/tables"
     os.makedirs(tables)
-    shutil.copy(f"{src}/vendor_master.parquet", f"{tables}/vendor_master.parquet")
+    shutil.copyfile(f"{src}/vendor_master.parquet", f"{tables}/vendor_master.parquet")
     feed_files = _split(spark, src, "invoice_feed", "record_id", 4, scratch)
     log_files = _split(spark, src, "approval_log", "logged_at", 3, scratch)
     return src, tables, list(enumerate(feed_files)), list(enumerate(log_files))
@@ -144,7 +144,7 @@ def test_a_replaced_file_is_read_afresh(spark, staged, scratch):
     src, tables, *_ = staged
     for rows in (200, 900):
         spark.read.parquet(f"{src}/approval_log.parquet").limit(rows).coalesce(1).write.parquet(f"{scratch}/r{rows}")
-        shutil.copy(glob.glob(f"{scratch}/r{rows}/part-*")[0], f"{tables}/approval_log.parquet")
+        shutil.copyfile(glob.glob(f"{scratch}/r{rows}/part-*")[0], f"{tables}/approval_log.parquet")
         assert SA.stream_slo_compliance(spark, tables).agg(F.sum("total_processes")).first()[0] == rows
 
 
@@ -154,7 +154,7 @@ def test_ingest_follows_a_changed_vendor_master(spark, staged, scratch):
     before = SF.stream_invoice_feed_ingest(spark, tables, f"{scratch}/ingest").count()
     master = spark.read.parquet(f"{src}/vendor_master.parquet").where("crc32(vendor_id) % 2 = 0")
     master.coalesce(1).write.parquet(f"{scratch}/fewer")
-    shutil.copy(glob.glob(f"{scratch}/fewer/part-*")[0], f"{tables}/vendor_master.parquet")
+    shutil.copyfile(glob.glob(f"{scratch}/fewer/part-*")[0], f"{tables}/vendor_master.parquet")
     after = SF.stream_invoice_feed_ingest(spark, tables, f"{scratch}/ingest")
     want, _ = L.invoice_fact(read_invoice_feed(spark, src), L.vendor_dimension(master)[0].select("vendor_id"))
     assert _rows(after) == _rows(want)

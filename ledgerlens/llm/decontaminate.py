@@ -154,6 +154,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80, edit_
 
 
 def drop_quoting(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs`` whose text quotes no benchmark item."""
-    quoting = find_passages(docs, benchmark, **limits).select("doc_id").distinct()
-    return docs.join(quoting, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose text quotes no benchmark item, whatever their ids."""
+    text_key = F.xxhash64("text").alias("doc_id")
+    quoting = find_passages(docs.select(text_key, "text"), benchmark, **limits).select("doc_id").distinct()
+    return docs.join(quoting.withColumnRenamed("doc_id", "_key"), F.xxhash64(docs["text"]) == F.col("_key"), "left_anti")

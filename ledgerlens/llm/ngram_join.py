@@ -248,6 +248,17 @@ def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, block_rows
 
 
 def keep_one(docs: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs`` without those that belong to a class under a smaller id."""
-    copies = duplicate_classes(docs, **limits).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each class of near duplicates: the one with the smallest id.
+
+    Texts are told apart by a hash, so rows that repeat an id or have none are
+    judged like any others; those without an id give way to those with one. Rows
+    with equal texts are copies, also where these hold no words.
+    """
+    text_key = F.xxhash64("text")
+    classes = duplicate_classes(docs.select(text_key.alias("doc_id"), "text"), **limits)
+    ids = docs.groupBy(text_key.alias("doc_id")).agg(F.min(F.col("doc_id").cast("long")).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", F.col("doc_id").alias("key")))
+    kept = (classes.select("doc_id", "component_id").distinct().join(ids, "doc_id").groupBy("component_id")
+            .agg(first.alias("first")).select(F.col("first.id").alias("_id"), F.col("first.key").alias("_key")))
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")))
+            .dropDuplicates(["_id", "_key"]).select(*docs.columns))

@@ -86,4 +86,4 @@ def test_join_of_nothing_and_one_row_stays(odd, nothing):
     assert ngram_join.duplicate_classes(nothing).count() == 0
     kept = ngram_join.keep_one(odd)
     assert kept.columns == odd.columns
-    assert {r.doc_id for r in kept.select("doc_id").collect()} == {None, 1, 3, 4, 5, 6, 7, 8, 9}
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {1, 3, 4, 5, 6, 7, 8, 9}

@@ -250,15 +250,18 @@ def duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, block_rows
 def keep_one(docs: DataFrame, **limits) -> DataFrame:
     """One row of ``docs`` for each class of near duplicates: the one with the smallest id.
 
-    Texts are told apart by a hash, so rows that repeat an id or have none are
-    judged like any others; those without an id give way to those with one. Rows
-    with equal texts are copies, also where these hold no words.
+    Rows whose id is missing or repeated are told apart by a hash of their text.
+    Of those with equal texts one is compared, and it gives way to rows with an
+    id of their own.
     """
-    text_key = F.xxhash64("text")
-    classes = duplicate_classes(docs.select(text_key.alias("doc_id"), "text"), **limits)
-    ids = docs.groupBy(text_key.alias("doc_id")).agg(F.min(F.col("doc_id").cast("long")).alias("id"))
-    first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", F.col("doc_id").alias("key")))
-    kept = (classes.select("doc_id", "component_id").distinct().join(ids, "doc_id").groupBy("component_id")
-            .agg(first.alias("first")).select(F.col("first.id").alias("_id"), F.col("first.key").alias("_key")))
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")))
-            .dropDuplicates(["_id", "_key"]).select(*docs.columns))
+    shared = (docs.groupBy(F.col("doc_id").alias("_shared")).count().where("count > 1 or _shared is null")
+              .select("_shared", F.lit(True).alias("_is_shared")))
+    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
+    if not shared.isEmpty():
+        keyed = keyed.join(shared, docs["doc_id"].eqNullSafe(F.col("_shared")), "left")
+        by_text = F.xxhash64("text").bitwiseAND((1 << 61) - 1) + F.lit(1 << 62)
+        keyed = (keyed.where("_is_shared is null")
+                 .unionByName(keyed.where("_is_shared").withColumn("_key", by_text).dropDuplicates(["_key"])))
+    copies = (duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text"), **limits)
+              .where("component_id < doc_id").select(F.col("doc_id").alias("_key")).distinct())
+    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)

@@ -42,11 +42,12 @@ def test_stages_on_odd_rows(spark, tables, prose):
     assert clean.count() == docs.count() - 4
     single = stages["near duplicates"](spark, clean, tables)
     assert sum(r.text.startswith(prose(120, 5)) for r in single.collect()) == 1
-    assert ids(single) == sorted([*range(1, 21), 6, 40, None, 50, 52], key=str)
+    others = [i for i in range(1, 21) if i != 5]  # 5 and its copies share an id or have none, so 30 stays for them
+    assert ids(single) == sorted([*others, 30, 6, 40, None, 50, 52], key=str)
     cut = stages["repeated passages"](spark, single, tables)
     assert {r.doc_id for r in cut.collect() if prose(70, 800) in r.text} == {50}
     safe = stages["benchmark passages"](spark, cut, tables)
-    assert ids(safe) == sorted([*range(1, 21), 6, 50, 52], key=str)
+    assert ids(safe) == sorted([*others, 30, 6, 50, 52], key=str)
     assert safe.columns == docs.columns
     mixed = stages["source mix"](spark, safe, tables)
     assert mixed.columns == [*docs.columns, "taken"]

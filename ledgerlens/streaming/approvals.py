@@ -109,7 +109,7 @@ def stream_breach_alerts(spark: SparkSession, tables_dir: str, out_dir: str | No
     newest = (read_batches(spark, first_events).groupBy("process_id")
               .agg(F.max_by(F.struct(*ALERT_COLUMNS), "batch_id").alias("r")))
     due = newest.select("r.*").where(~meets_slo())
-    shape = events.select(*ALERT_COLUMNS).schema.add("batch_id", "int")  # an unfinished append has no files yet
+    shape = events.select(*ALERT_COLUMNS).schema.add("batch_id", "integer")  # an unfinished append has no files yet
     alerts, number = read_batches(spark, f"{out}/alerts", shape), 0
     if alerts is not None:
         due = due.join(alerts, "process_id", "left_anti")

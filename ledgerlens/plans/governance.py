@@ -276,3 +276,35 @@ def lookalike_vendors(vendors: DataFrame) -> DataFrame:
               .where(F.col("group_size") >= 2))
     return salted_join(ids, groups, "normalized_name").select(
         "vendor_id", "normalized_name", "group_id", "group_size")
+
+
+def vendor_name_typos(vendors: DataFrame) -> DataFrame:
+    """Pairs of vendor names that one typing error turns into each other, borne by different vendor ids.
+
+    An error inserts, removes or replaces one character, or swaps two
+    neighbours; case and white space are folded first. Every name is listed whole
+    and once without each of its characters, and names with a text in common meet:
+    a whole name and a shortened one differ by a missing character, two shortened
+    at the same place by a replaced one, and two shortened by the same character
+    at neighbouring places by a swap. So only real matches are ever paired up.
+    """
+    named = (vendors.where(F.col("vendor_id").isNotNull() & F.col("vendor_name").isNotNull())
+             .select("vendor_id", normalized_name().alias("name")).where("name != ''"))
+    names = (named.distinct().groupBy("name")
+             .agg(F.count(F.lit(1)).alias("vendors"), F.min("vendor_id").alias("vendor_id")))
+    at = F.col("at")
+    texts = (names.select("name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("at"))
+             .select("name", "at", F.when(at > 0, F.substring("name", at, F.lit(1))).alias("gone"),
+                     F.when(at == 0, F.col("name"))
+                     .otherwise(F.concat(F.substring("name", F.lit(1), at - 1), F.substring("name", at + 1, F.length("name"))))
+                     .alias("text")))
+    a, b = texts.alias("a"), texts.alias("b")
+    one_error = ((F.col("a.at") == F.col("b.at")) | (F.least("a.at", "b.at") == 0)
+                 | ((F.abs(F.col("a.at") - F.col("b.at")) == 1) & (F.col("a.gone") == F.col("b.gone"))))
+    pairs = (a.join(b, (F.col("a.text") == F.col("b.text")) & (F.col("a.name") < F.col("b.name")) & one_error)
+             .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")).distinct())
+    side = lambda s: names.select(F.col("name").alias(f"name_{s}"), F.col("vendors").alias(f"vendors_{s}"),
+                                  F.col("vendor_id").alias(f"vendor_id_{s}"))
+    return (pairs.join(side("a"), "name_a").join(side("b"), "name_b")
+            .where("vendors_a > 1 or vendors_b > 1 or vendor_id_a != vendor_id_b")
+            .select("name_a", "name_b", "vendors_a", "vendors_b", "vendor_id_a", "vendor_id_b"))

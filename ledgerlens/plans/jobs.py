@@ -27,6 +27,7 @@ from ledgerlens.plans import summaries as SM
 from ledgerlens.session import job_dir
 from ledgerlens.streaming import approvals as ST_APPROVALS
 from ledgerlens.streaming import feed as ST_FEED
+from ledgerlens.streaming import reports as ST_REPORTS
 from ledgerlens.sources import (
     read_approval_invoices,
     read_approval_log,
@@ -203,6 +204,11 @@ def lookalike_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.lookalike_vendors(read_vendor_master(spark, tables_dir))
 
 
+def vendor_name_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor names that differ by one typing error, borne by different vendor ids."""
+    return G.vendor_name_typos(read_vendor_master(spark, tables_dir))
+
+
 def vendor_master_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor id, each record that changes an attribute of the previous one."""
     return G.vendor_master_changes(read_vendor_master(spark, tables_dir))
@@ -621,6 +627,12 @@ def stream_open_exposure(spark: SparkSession, tables_dir: str,
     return ST_FEED.stream_open_exposure(spark, tables_dir, out_dir)
 
 
+def refresh_reports_from_feed(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """Bring the six invoice reports up to date with the feed records received since the last run."""
+    return ST_REPORTS.refresh_reports_from_feed(spark, tables_dir, as_of, out_dir)
+
+
 # Predictive jobs.
 
 def slo_breach_model(spark: SparkSession, tables_dir: str,

@@ -106,15 +106,18 @@ def monthly_volume_bridge(invoices: DataFrame) -> DataFrame:
     The lag runs over one row per month, so its single window partition
     stays as small as the calendar, whatever the invoice volume.
     """
-    monthly = period_over_period(monthly_volume(invoices), "month",
-                                 ["invoice_count", "total_amount"])
-    return (monthly.select(
+    return volume_bridge(monthly_volume(invoices)).orderBy(F.col("month").asc_nulls_first())
+
+
+def volume_bridge(volume: DataFrame) -> DataFrame:
+    """The bridge from one row of count and value per month."""
+    monthly = period_over_period(volume, "month", ["invoice_count", "total_amount"])
+    return monthly.select(
         "month", "invoice_count", "total_amount",
         F.col("prev_invoice_count").alias("prev_month_count"),
         F.col("prev_total_amount").alias("prev_month_amount"),
         F.col("invoice_count_change").alias("count_change"),
         F.col("invoice_count_change_pct").alias("pct_change"))
-        .orderBy(F.col("month").asc_nulls_first()))
 
 
 def paid_spend_by_vendor_id(invoices: DataFrame) -> DataFrame:
@@ -140,7 +143,11 @@ def vendor_group_spend(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     A vendor id held by k master rows counts its invoices k times, and
     look-alike vendors under different ids merge into one group.
     """
-    per_id = paid_spend_by_vendor_id(invoices)
+    return group_spend(paid_spend_by_vendor_id(invoices), vendors)
+
+
+def group_spend(per_id: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Spend per vendor group from one row of ``_count`` and ``_spend`` per vendor id."""
     v = vendors.select("vendor_id", *VENDOR_GROUP)
     return (per_id.join(v, "vendor_id")
             .groupBy(*VENDOR_GROUP)
@@ -162,15 +169,19 @@ def share_of_total(df: DataFrame, value: str, total_df: DataFrame, digits: int =
 def vendor_spend_concentration(invoices: DataFrame, vendors: DataFrame,
                                discount_rate: Decimal = DISCOUNT_RATE) -> DataFrame:
     """Paid spend, share of total, rank and discount opportunity per vendor group."""
-    groups = vendor_group_spend(invoices, vendors)
+    return (spend_concentration(vendor_group_spend(invoices, vendors), discount_rate)
+            .orderBy(F.col("total_spend_usd").desc_nulls_last()))
+
+
+def spend_concentration(groups: DataFrame, discount_rate: Decimal = DISCOUNT_RATE) -> DataFrame:
+    """Share, rank and discount opportunity from one row of spend per vendor group."""
     ranked = share_and_rank(groups, "total_spend_usd", "spend_share_pct", "spend_rank")
-    return (ranked.select(
+    return ranked.select(
         *VENDOR_GROUP[:4], "payment_terms_days", "invoice_count", "total_spend_usd",
         "spend_share_pct",
         "spend_rank",
         F.round(F.col("total_spend_usd") * F.lit(discount_rate), 2).cast(S.MONEY_SUM)
         .alias("potential_2pct_saving"))
-        .orderBy(F.col("total_spend_usd").desc_nulls_last()))
 
 
 def platform_exception_rate(invoices: DataFrame,
@@ -187,10 +198,14 @@ def platform_exception_rate(invoices: DataFrame,
                 F.count_if(status == "Rejected").alias("rejected_count"),
                 F.count_if((status == "Pending") & (F.col("due_date") < as_of_date(as_of)))
                 .alias("overdue_count")))
+    return with_exception_rate(out).orderBy(F.col("exception_rate_pct").desc_nulls_last())
+
+
+def with_exception_rate(counts: DataFrame) -> DataFrame:
+    """Add the share of disputed and rejected invoices to counts per platform."""
     rate = round_half_up(F.lit(100.0) * (F.col("disputed_count") + F.col("rejected_count"))
                          / F.col("total_invoices"), 1)
-    return (out.withColumn("exception_rate_pct", rate)
-            .orderBy(F.col("exception_rate_pct").desc_nulls_last()))
+    return counts.withColumn("exception_rate_pct", rate)
 
 
 def slo_breaches(approvals: DataFrame) -> DataFrame:
@@ -230,14 +245,17 @@ def cumulative_spend(invoices: DataFrame) -> DataFrame:
     ``ytd_spend_by_region`` for the resetting one. Each window partition is
     one region's quarters.
     """
-    out = running_total(quarterly_paid_spend(invoices), "quarterly_spend", "quarter",
-                        ["region"], "cumulative_spend_ytd")
-    return (out.select("quarter", "region", "quarterly_spend",
-                       F.col("cumulative_spend_ytd").cast(S.MONEY_SUM_OF_SUMS)
-                       .alias("cumulative_spend_ytd"))
+    return (accumulated_spend(quarterly_paid_spend(invoices))
             .orderBy(F.col("quarter").asc_nulls_first(), F.col("region").asc_nulls_first()))
 
 
+def accumulated_spend(quarterly: DataFrame) -> DataFrame:
+    """Running total per region from one row of spend per quarter and region."""
+    out = running_total(quarterly, "quarterly_spend", "quarter", ["region"], "cumulative_spend_ytd")
+    return out.select("quarter", "region", "quarterly_spend",
+                      F.col("cumulative_spend_ytd").cast(S.MONEY_SUM_OF_SUMS).alias("cumulative_spend_ytd"))
+
+
 SEGMENT = ["category", "region", "is_discounting_eligible"]
 
 
@@ -260,6 +278,11 @@ def payment_behaviour(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
                    F.sum(days.cast("long")).alias("_days_sum"),
                    F.count(days).alias("_days_n"),
                    F.count_if(early).alias("_early")))
+    return segment_behaviour(per_id, vendors).orderBy(F.col("avg_days_to_pay").asc_nulls_first())
+
+
+def segment_behaviour(per_id: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Averages and rates per vendor segment from one row of sums and counts per vendor id."""
     v = vendors.select("vendor_id", *SEGMENT, "payment_terms_days")
     terms = F.col("payment_terms_days").cast("long")
     joined = per_id.join(v, "vendor_id")
@@ -271,10 +294,9 @@ def payment_behaviour(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
                 F.sum(F.when(terms.isNotNull(), F.col("_n"))).alias("_tn"),
                 F.sum("_early").alias("_early")))
     avg_days = round_half_up(F.try_divide(F.col("_ds").cast("double"), F.col("_dn")), 1)
-    return (out.select(
+    return out.select(
         *SEGMENT, "payment_count",
         avg_days.alias("avg_days_to_pay"),
         round_half_up(F.try_divide(F.col("_ts").cast("double"), F.col("_tn")), 0).alias("avg_terms_days"),
         round_half_up(F.lit(100.0) * F.col("_early") / F.col("payment_count"), 1)
         .alias("early_payment_rate_pct"))
-        .orderBy(F.col("avg_days_to_pay").asc_nulls_first()))

@@ -49,7 +49,8 @@ class Words:
         self.starts, self.ends = tx.word_spans(self.raw, _BLANKS | _BREAKS)
         self.langs = rows.column("lang").dictionary_encode()
         self.lang = self.langs.indices.to_numpy()[np.searchsorted(ends_of_text, self.starts, "right")]
-        salts = np.array([hash_text(x) for x in self.langs.dictionary.to_pylist()], np.uint64)
+        # Mixed once more than words are, so that "en" in Spanish text is not taken for "es" in English text.
+        salts = tx.mix(np.array([hash_text(x) for x in self.langs.dictionary.to_pylist()], np.uint64))
         self.hashes = tx.mix(tx.word_hashes(self.raw, self.starts, self.ends) ^ salts[self.lang])
         breaks = np.concatenate([[0], np.cumsum(_BREAKS[self.raw])])
         #: Whether each word's piece goes on with the next word.

@@ -58,6 +58,12 @@ def test_phrases_match_a_direct_count(spark, chatter, top):
     assert sorted(tuple(r) for r in got) == _direct(chatter, 4, 10, top)
 
 
+def test_words_that_are_also_names_of_languages_count_for_their_own_language(spark):
+    rows = [("vive en. casa", "es")] * 12 + [("that es. house", "en")] * 15 + [("en la. en", "es")] * 11
+    got = collocations.mine(spark.createDataFrame(rows, "text string, lang string").coalesce(1), least=10).collect()
+    assert sorted(tuple(r) for r in got) == _direct(rows, 4, 10, 2_000)
+
+
 def test_small_slices_give_the_same_phrases(spark, chatter, monkeypatch):
     docs = spark.createDataFrame(chatter, "text string, lang string").fillna("und").coalesce(1)
     whole = list(collocations._slices(docs.toArrow().to_batches()[0]))

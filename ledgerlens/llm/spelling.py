@@ -1,12 +1,16 @@
 """Group spelling variants: words one edit apart, found with k-d trees over their letter counts.
 
-One inserted, deleted or replaced letter changes a word's letter counts by at
-most two in all. The distinct words of each length lie in a space of letter
-counts, split by a k-d tree into cells. A word is looked up in the cells of its
-own length within distance two and in those of the next length within distance
-one, so every length pair is searched once. Each cell is one unit of work: its
-words form a k-d tree of their own, whose boxes prune the search, and the order
-of letters is verified for the words that remain.
+One inserted, deleted or replaced letter leaves one half of a word as it is and
+changes the letter counts of the other by at most two in all. The distinct words
+of each length therefore lie in two spaces, one for each half that may be kept,
+and k-d trees over the letter counts of both halves split these into cells. A
+word is looked up in the cells of its own length within distance two and in those
+of the next length within distance one, so every length pair is searched once.
+Trees split by the kept half as long as they can. Its counts must agree, so a word
+seldom reaches a second cell, however many words and cells there are.
+
+Each cell is one unit of work: its words form a k-d tree of their own, whose boxes
+prune the search, and the order of letters is verified for the words that remain.
 
 The upper tree is built from a bounded sample of words. It only decides where a
 word is compared; all words are, and the sample never changes the result.
@@ -14,6 +18,7 @@ word is compared; all words are, and the sample never changes the result.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +32,18 @@ from ledgerlens.session import ensure_checkpoint_dir
 #: Letters are counted by their code modulo this; letters that share a count only weaken the pruning.
 LETTERS = 32
 #: Words compared at a leaf, and comparisons held in memory at once.
-LEAF, CHUNK = 32, 1 << 20
+LEAF, CHUNK = 128, 1 << 20
+#: Rows placed or searched at once, as each walk through a tree has a cost of its own.
+ROWS = 200_000
 SLICE_BYTES = 4 << 20
 _COUNTED = pa.schema([("word", pa.string()), ("n", pa.int64())])
-_PLACED = pa.schema([("length", pa.int32()), ("cell", pa.int32()), ("kind", pa.int32()), ("word", pa.string()),
-                     ("n", pa.int64())])
+_PLACED = pa.schema([("length", pa.int32()), ("kept", pa.int32()), ("cell", pa.int32()), ("kind", pa.int32()),
+                     ("word", pa.string()), ("n", pa.int64())])
 _PAIRS = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())])
 #: How a word takes part in a cell: it lies there, or is looked up from another cell or from the length below.
 OWN, SAME_LENGTH, SHORTER = 0, 1, 2
+#: Which half of a word an edit leaves as it is.
+FIRST, LAST = 0, 1
 
 
 def _count(shortest: int):
@@ -79,35 +88,43 @@ def count_words(docs: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame
 
 
 class Words:
-    """Words of one length: their codes, and their letter counts in 64 bits.
+    """Words of one length: their codes, and the letter counts of a kept half and of the rest in 64 bits each.
 
-    A letter has one bit for being there and one for being there twice. Between
-    words, no more of these bits differ than letter counts do.
+    The halves are those of words of length ``whole``, which may be one letter
+    longer. A letter has one bit for being there and one for being there twice.
+    Between words, no more of these bits differ than letter counts do.
     """
 
-    def __init__(self, words: list[str], length: int):
+    def __init__(self, words: list[str], length: int, whole: int, kept: int):
         self.codes = np.array(words, f"<U{length}").view(np.uint32).reshape(len(words), length)
-        counts = np.zeros((len(words), LETTERS), np.int32)
-        rows = np.arange(len(words))
-        for letters in self.codes.T:
-            counts[rows, letters % LETTERS] += 1
-        once, twice = (np.packbits(counts >= k, axis=1).view(np.uint32)[:, 0].astype(np.uint64) for k in (1, 2))
-        self.counts = once | twice << np.uint64(LETTERS)
+        cut = whole // 2 if kept == FIRST else length - (whole - whole // 2)
+        halves = [self.codes[:, :cut], self.codes[:, cut:]]
+        self.counts = np.stack([_letter_counts(half) for half in (halves if kept == FIRST else halves[::-1])], axis=1)
+
+
+def _letter_counts(codes: np.ndarray) -> np.ndarray:
+    counts = np.zeros((len(codes), LETTERS), np.uint8)
+    rows = np.arange(len(codes))
+    for letters in codes.T:
+        at = rows, letters % LETTERS
+        counts[at] = np.minimum(counts[at] + 1, 2)
+    once, twice = (np.packbits(counts >= k, axis=1).view(np.uint32)[:, 0].astype(np.uint64) for k in (1, 2))
+    return once | twice << np.uint64(LETTERS)
 
 
 class KdTree:
     """Letter counts split again and again by the count that halves them most evenly.
 
-    A node's box is kept as the bits that all its points share and those that
-    any has. With ``open_boxes`` these follow from the splits alone, so the leaves
-    divide the whole space and any later point lies in exactly one.
+    Counts of the kept half come first, while one of them splits off a
+    sixteenth. A node's box is kept as the bits that all its points share and
+    those that any has. With ``open_boxes`` these follow from the splits alone, so
+    the leaves divide the whole space and any later point lies in exactly one.
     """
 
     def __init__(self, points: np.ndarray, leaf: int, open_boxes: bool = False):
         self.leaves: list[np.ndarray] = []
-        self.nodes: list[tuple[np.uint64, np.uint64, int, int]] = []  # in all, in any, right child, leaf number
-        bit = np.uint64(1) << np.arange(64, dtype=np.uint64)
-        waiting = [(np.arange(len(points)), np.uint64(0), ~np.uint64(0), -1)]
+        self.nodes: list[tuple[np.ndarray, np.ndarray, int, int]] = []  # in all, in any, right child, leaf number
+        waiting = [(np.arange(len(points)), np.zeros(2, np.uint64), ~np.zeros(2, np.uint64), -1)]
         while waiting:
             rows, in_all, in_any, parent = waiting.pop()
             number = len(self.nodes)
@@ -116,12 +133,11 @@ class KdTree:
             here = points[rows]
             if not open_boxes and len(rows):
                 in_all, in_any = np.bitwise_and.reduce(here), np.bitwise_or.reduce(here)
-            split = None
+            right = np.zeros(len(rows), bool)
             if len(rows) > leaf:
-                set_bits = np.unpackbits(here.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
-                split = bit[np.abs(2 * set_bits.astype(np.int64) - len(rows)).argmin()]
-                right = (here & split) != 0
-            if split is None or right.all() or not right.any():
+                split = _most_even(here)
+                right = (here & split).any(axis=1)
+            if right.all() or not right.any():
                 self.nodes.append((in_all, in_any, 0, len(self.leaves)))
                 self.leaves.append(rows)
             else:
@@ -129,13 +145,14 @@ class KdTree:
                 waiting += [(rows[right], in_all | split, in_any, number), (rows[~right], in_all, in_any & ~split, -1)]
 
     def reach(self, points: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the rows of ``points`` whose distance to its box is within the limit."""
+        """Each leaf with the rows of ``points`` that its box may hold once the rest changes by ``distance``."""
         waiting = [(0, np.arange(len(points)))]
         while waiting:
             number, rows = waiting.pop()
             in_all, in_any, right, leaf = self.nodes[number]
-            here = points[rows]
-            rows = rows[np.bitwise_count((in_all & ~here) | (here & ~in_any)) <= distance]
+            for half, most in enumerate((0, distance)):
+                here = points[rows, half]
+                rows = rows[np.bitwise_count((in_all[half] & ~here) | (here & ~in_any[half])) <= most]
             if not len(rows):
                 continue
             if leaf >= 0:
@@ -144,6 +161,16 @@ class KdTree:
                 waiting += [(right, rows), (number + 1, rows)]
 
 
+def _most_even(points: np.ndarray) -> np.ndarray:
+    """The bit to split points by."""
+    bits = np.unpackbits(np.ascontiguousarray(points).view(np.uint8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    smaller = np.minimum(bits, len(points) - bits).reshape(2, 64)
+    half = 0 if smaller[0].max() * 16 >= len(points) else smaller.max(axis=1).argmax()
+    split = np.zeros(2, np.uint64)
+    split[half] = np.uint64(1) << np.uint64(smaller[half].argmax())
+    return split
+
+
 def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether each row of ``b`` is the same row of ``a`` with one letter replaced, or inserted if ``b`` is longer."""
     if a.shape[1] == b.shape[1]:
@@ -154,84 +181,105 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ahead + behind >= a.shape[1]
 
 
-def _place(trees: dict[int, KdTree]):
+def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``ROWS``."""
+    waiting, size = [], 0
+    for b in batches:
+        waiting.append(b)
+        size += b.num_rows
+        if size >= ROWS:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, size = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _place(trees: dict[tuple[int, int], KdTree]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = KdTree(np.zeros(0, np.uint64), 1, open_boxes=True)
-        for b in batches:
-            lengths = b.column("length").to_numpy()
-            for length in np.unique(lengths):
+        whole = KdTree(np.zeros((0, 2), np.uint64), 1, open_boxes=True)
+        for b in _larger(batches):
+            lengths, found = b.column("length").to_numpy(), []
+            for length, kept in itertools.product(map(int, np.unique(lengths)), (FIRST, LAST)):
                 rows = np.flatnonzero(lengths == length)
-                part = b.take(pa.array(rows))
-                words = Words(part.column("word").to_pylist(), int(length))
-                own = np.zeros(len(rows), np.int32)
-                tree = trees.get(int(length), whole)
-                for cell, here in tree.reach(words.counts, 0):
+                words = b.column("word").take(pa.array(rows)).to_pylist()
+                counts = Words(words, length, length, kept).counts
+                own = np.zeros(len(words), np.int32)
+                tree = trees.get((length, kept), whole)
+                for cell, here in tree.reach(counts, 0):
                     own[here] = cell
-                found = [(length, own, OWN, np.arange(len(rows)))]
+                    found.append((length, kept, cell, OWN, rows[here]))
                 # Of two words in different cells of one length, the one in the later cell is looked up.
-                found += [(length, cell, SAME_LENGTH, here[own[here] > cell]) for cell, here in tree.reach(words.counts, 2)]
-                found += [(length + 1, cell, SHORTER, here)
-                          for cell, here in trees.get(int(length) + 1, whole).reach(words.counts, 1)]
-                for to, cell, kind, here in found:
-                    if len(here):
-                        fill = lambda value, size=len(here): np.broadcast_to(np.int32(value), size)
-                        yield tx.batch(_PLACED, fill(to), cell if kind == OWN else fill(cell), fill(kind),
-                                       part.column("word").take(pa.array(here)), part.column("n").take(pa.array(here)))
+                found += [(length, kept, cell, SAME_LENGTH, rows[here[own[here] > cell]])
+                          for cell, here in tree.reach(counts, 2)]
+                counts = Words(words, length, length + 1, kept).counts
+                found += [(length + 1, kept, cell, SHORTER, rows[here])
+                          for cell, here in trees.get((length + 1, kept), whole).reach(counts, 1)]
+            if found:
+                *keys, rows = zip(*found, strict=True)
+                keys = np.repeat(np.array(keys, np.int32), [len(r) for r in rows], axis=1)
+                rows = pa.array(np.concatenate(rows))
+                yield tx.batch(_PLACED, *keys, b.column("word").take(rows), b.column("n").take(rows))
     return run
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of near words, both ways round; rows come sorted by cell, its own words first."""
-    at, parts, tree, points, own = None, [], None, None, None
-    for b in batches:
-        keys = np.stack([b.column(c).to_numpy() for c in ("length", "cell", "kind")])
+    at, parts, cell_words = None, [], None
+    for b in _larger(batches):
+        keys = np.stack([b.column(c).to_numpy() for c in ("length", "kept", "cell", "kind")])
         cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
         for low, high in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
             if high == low:
                 continue
-            length, cell, kind = map(int, keys[:, low])
+            length, kept, cell, kind = map(int, keys[:, low])
             rows = b.slice(low, high - low)
-            if (length, cell) != at:
+            if (length, kept, cell) != at:
                 if parts:
-                    yield from _own_pairs(parts, at[0])
-                at, parts, tree = (length, cell), [], None
+                    yield from _own_pairs(*_index(parts, *at[:2]), at[1])
+                at, parts, cell_words = (length, kept, cell), [], None
             if kind == OWN:
                 parts.append(rows)
                 continue
-            if not parts and tree is None:
+            if parts:
+                cell_words, parts = _index(parts, length, kept), []
+                yield from _own_pairs(*cell_words, kept)
+            if cell_words is None:
                 continue  # no word of that length lies here
-            if tree is None:
-                yield from _own_pairs(parts, length)
-                own = pa.Table.from_batches(parts).combine_chunks()
-                points = Words(own.column("word").to_pylist(), length)
-                tree, parts = KdTree(points.counts, LEAF), []
-            asked = Words(rows.column("word").to_pylist(), length - (kind == SHORTER))
-            yield from _pairs(tree, points, own, asked, rows, 1 if kind == SHORTER else 2)
+            asked = Words(rows.column("word").to_pylist(), length - (kind == SHORTER), length, kept)
+            yield from _pairs(*cell_words, asked, rows, kept, 1 if kind == SHORTER else 2)
     if parts:
-        yield from _own_pairs(parts, at[0])
+        yield from _own_pairs(*_index(parts, *at[:2]), at[1])
 
 
-def _own_pairs(parts: list[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _index(parts: list[pa.RecordBatch], length: int, kept: int) -> tuple[KdTree, Words, pa.Table]:
     own = pa.Table.from_batches(parts).combine_chunks()
-    points = Words(own.column("word").to_pylist(), length)
-    yield from _pairs(KdTree(points.counts, LEAF), points, own, points, own, 2, within=True)
+    points = Words(own.column("word").to_pylist(), length, length, kept)
+    return KdTree(points.counts, LEAF), points, own
+
 
+def _own_pairs(tree: KdTree, points: Words, own: pa.Table, kept: int) -> Iterator[pa.RecordBatch]:
+    return _pairs(tree, points, own, points, own, kept, 2, within=True)
 
-def _pairs(tree: KdTree, points: Words, own: pa.Table, asked: Words, rows: pa.Table | pa.RecordBatch, distance: int,
-           within: bool = False) -> Iterator[pa.RecordBatch]:
+
+def _pairs(tree: KdTree, points: Words, own: pa.Table, asked: Words, rows: pa.Table | pa.RecordBatch, kept: int,
+           distance: int, within: bool = False) -> Iterator[pa.RecordBatch]:
     left, right = [], []
+    half = points.codes.shape[1] // 2
     for leaf, near in tree.reach(asked.counts, distance):
         here = tree.leaves[leaf]
         for part in np.array_split(near, 1 + len(near) * len(here) // CHUNK):
-            i, j = np.nonzero(np.bitwise_count(asked.counts[part][:, None] ^ points.counts[here]) <= distance)
+            i, j = np.nonzero(asked.counts[part, 0][:, None] == points.counts[here, 0])
             i, j = part[i], here[j]
+            close = np.bitwise_count(asked.counts[i, 1] ^ points.counts[j, 1]) <= distance
             if within:
-                i, j = i[i < j], j[i < j]
-            good = one_edit(asked.codes[i], points.codes[j])
-            left.append(i[good])
-            right.append(j[good])
+                close &= i < j
+            left.append(i[close])
+            right.append(j[close])
     if left:
-        i, j = pa.array(np.concatenate(left)), pa.array(np.concatenate(right))
+        i, j = np.concatenate(left), np.concatenate(right)
+        good = np.concatenate([_keeps(asked.codes[i[k:k + CHUNK]], points.codes[j[k:k + CHUNK]], half, kept)
+                               for k in range(0, max(len(i), 1), CHUNK)])
+        i, j = pa.array(i[good]), pa.array(j[good])
         a, b = (pa.table({c: t.column(c) for c in ("word", "n")}).take(k).combine_chunks().to_batches()
                 for t, k in ((pa.table(rows.columns, rows.schema.names), i), (own, j)))
         for x, y in zip(a, b, strict=True):
@@ -239,16 +287,23 @@ def _pairs(tree: KdTree, points: Words, own: pa.Table, asked: Words, rows: pa.Ta
             yield tx.batch(_PAIRS, y.column("word"), x.column("word"), x.column("n"))
 
 
+def _keeps(a: np.ndarray, b: np.ndarray, half: int, kept: int) -> np.ndarray:
+    """Whether one edit leads from a to b and is to be found by this half; if both halves may be kept, by the first."""
+    return one_edit(a, b) & ((a[:, :half] == b[:, :half]).all(axis=1) == (kept == FIRST))
+
+
 def near_words(words: DataFrame, cell_rows: int = 20_000, sample_words: int = 200_000) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all pairs of distinct ``words`` (word, n) one edit apart, both ways round."""
     words = words.select("word", "n", F.length("word").alias("length"))
     total = words.count()
     share = min(1.0, sample_words / max(total, 1))
-    sample = words.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()
-    trees = {int(length): KdTree(Words(list(part["word"]), int(length)).counts, max(1, int(cell_rows * share)), True)
-             for length, part in sample.groupby("length")}
-    return (words.mapInArrow(_place(trees), "length int, cell int, kind int, word string, n long")
-            .repartition("length", "cell").sortWithinPartitions("length", "cell", "kind")
+    sample = words.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))).toArrow().to_pandas()
+    trees = {(int(length), kept): KdTree(Words(list(part["word"]), int(length), int(length), kept).counts,
+                                         max(1, int(cell_rows * share)), True)
+             for length, part in sample.groupby("length") for kept in (FIRST, LAST)}
+    cells = sum(len(tree.leaves) for tree in trees.values())
+    return (words.mapInArrow(_place(trees), "length int, kept int, cell int, kind int, word string, n long")
+            .repartition(max(cells, 1), "length", "kept", "cell").sortWithinPartitions("length", "kept", "cell", "kind")
             .mapInArrow(_search, "word string, near string, near_n long"))
 
 

@@ -42,6 +42,17 @@ def test_variants_match_a_comparison_of_all_words(spark, cell_rows, monkeypatch)
     assert sorted((tuple(r) for r in spelling.group_variants(table).collect()), key=lambda r: r[0]) == _direct(words)
 
 
+def test_words_are_compared_in_few_places_however_many_cells_there_are(spark, monkeypatch):
+    def placed(batches):
+        yield from (b.select(["word", "word", "n"]).rename_columns(["word", "near", "near_n"]) for b in batches)
+
+    monkeypatch.setattr(spelling, "_search", placed)
+    rng = random.Random(5)
+    words = {"".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(9, 10))) for _ in range(4_000)}
+    table = spark.createDataFrame([(w, 3) for w in words], "word string, n long")
+    assert spelling.near_words(table, cell_rows=50).count() < 6 * len(words)
+
+
 def test_words_are_counted_over_all_rows(spark, odd, nothing):
     rows = [("Straße strasse STRASSE, Éclair's éclair", 1), ("straße日本éclair x×÷ab", 2), (None, 3), ("", 4), ("four", 5)]
     docs = spark.createDataFrame(rows, "text string, word int")

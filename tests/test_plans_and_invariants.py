@@ -41,6 +41,11 @@ def test_aging_scan_is_pruned_and_filtered(spark, tables):
     assert "ReadSchema: struct<vendor_id:string,due_date:date,amount_usd:decimal(15,2),status:string>" in plan
 
 
+def test_late_payment_scoring_joins_open_invoices_only(spark, tables):
+    scans = [line for line in _plan(jobs.late_payment_model(spark, tables)).splitlines() if "invoices.parquet" in line]
+    assert scans and all("IsNotNull(status)" in line for line in scans)
+
+
 def test_vendor_ranking_has_no_single_partition_window_over_vendors(spark, tables):
     groups = R.vendor_group_spend(read_invoices(spark, tables), read_vendor_master(spark, tables))
     df = global_rank(groups, "total_spend_usd", "spend_rank")
